@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.numbers import flag, sigmoid
 from lapledger.operators.scaling import Scaler
-from lapledger.sources.tables import small_frame
+from lapledger.sources.tables import read_table, small_frame
 
 INTERCEPT = "intercept"
 
@@ -32,7 +32,7 @@ class LinearModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LinearModel:
         """The model that ``save`` left in ``folder``."""
-        saved = spark.read.schema(_SAVED_SCHEMA).parquet(folder).first()
+        saved = read_table(spark, folder, _SAVED_SCHEMA).first()
         return cls.from_weights(saved.features, [*saved.coefficients, saved.intercept])
 
     def save(self, spark: SparkSession, folder: str) -> None:

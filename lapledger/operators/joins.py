@@ -1,32 +1,43 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows.
 
-Races, drivers and constructors all grow with the data, so nothing here forces a broadcast. Spark
-broadcasts a side that it finds small enough and otherwise shuffles both and splits oversized
-partitions. It splits them only if both sides come straight from a shuffle and no later step leans
-on the join's partitioning. A join on the plain keys of an aggregate breaks that condition without
-a sign; the joins here use a key of their own, which always meets it.
+Races, drivers and constructors all grow with the data, so nothing is broadcast unless Spark has
+measured it, a count has checked it or a limit bounds it. Otherwise both sides are shuffled and
+Spark splits oversized partitions. It splits them only if both sides come straight from a shuffle
+and no later step leans on the join's partitioning. A join on the plain keys of an aggregate breaks
+that condition without a sign; a join on a key of its own always meets it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# This many keys of a few numbers each take about as much room as Spark broadcasts by itself.
+MAX_BROADCAST_KEYS = 200_000
+
 _JOIN_KEY = "_join_key"
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", hot: bool = True) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key.
 
-    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. If no key of ``rows`` is ``hot``, the join
+    shares its shuffles with the steps before and after it that use the same keys.
     """
+    if not hot:
+        return rows.join(table, list(keys), how)
     own_key = F.col(keys[0]).alias(_JOIN_KEY)
     return rows.select("*", own_key).join(table.select("*", own_key), [*keys, _JOIN_KEY], how).drop(_JOIN_KEY)
 
 
-def having_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``other``. Its repeats are merged before they are shuffled."""
-    return lookup(rows, other.select(*keys).distinct(), keys, "semi")
+def lookup_large(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", hot: bool = True
+) -> DataFrame:
+    """A ``lookup`` in a table about as long as ``rows``, which is never worth a broadcast.
+
+    Spark goes by file size, and a table of small numbers is twenty times larger in memory.
+    """
+    return lookup(rows, table.hint("merge"), keys, how, hot)
 
 
 def lookup_for_few(few_rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -35,11 +46,14 @@ def lookup_for_few(few_rows: DataFrame, table: DataFrame, keys: Sequence[str]) -
     return few_rows.join(F.broadcast(wanted), list(keys), "left")
 
 
-def with_group_aggregates(rows: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
-    """Put aggregates of each row's group beside it; null keys form a group like any other.
+def having_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``other``. Its repeats are merged before they are shuffled."""
+    return lookup(rows, other.select(*keys).distinct(), keys, "semi")
+
+
+def broadcast_if_few(keys: DataFrame, most: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Count stored ``keys`` and mark them for broadcast if they are few.
 
-    A window would gather each group in one task. Here groups are combined before the shuffle.
+    A large table that is filtered by the keys of a small delivery is then scanned but not shuffled.
     """
-    group = F.struct(*by).alias(_JOIN_KEY)
-    summary = rows.groupBy(*by).agg(*(value.alias(name) for name, value in aggregates.items()))
-    return rows.select("*", group).join(summary.select(group, *aggregates), _JOIN_KEY, "left").drop(_JOIN_KEY)
+    return F.broadcast(keys) if keys.count() <= most else keys

@@ -5,16 +5,12 @@ into slices of even size, work inside each slice, and hand only a summary from s
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapledger.sources.folders import checkpointed
-from lapledger.sources.tables import small_frame
-
-# A group of this many rows is no burden for one task, however small the table is.
-BLOCK_ROWS = 20_000
+from lapledger.operators.skew import LIGHT_GROUP_ROWS
+from lapledger.sources.folders import checkpointed, partition_count
 
 _SLICE = "_slice"
 _GROUP = "_group"
@@ -27,13 +23,13 @@ Order = Sequence[str | Column]
 def with_row_numbers(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
     """Number all rows from 0 by ``order``. Returns them, still sorted, and how many there are."""
     sliced = checkpointed(_sorted_slices(rows, order).withColumn(name, F.monotonically_increasing_id()))
-    slices = sorted(sliced.groupBy(_SLICE).agg(F.min(name), F.count("*")).collect())
-    starts = [0, *accumulate(size for _, _, size in slices)]
-    shifts = [(slice_no, start - first_id) for (slice_no, first_id, _), start in zip(slices, starts)]
-    # One row per shuffle partition, whatever the size of the data.
-    shift_table = F.broadcast(small_frame(rows.sparkSession, shifts, f"{_SLICE} int, _shift bigint"))
-    numbered = sliced.join(shift_table, _SLICE).withColumn(name, F.col(name) + F.col("_shift"))
-    return numbered.drop(_SLICE, "_shift"), starts[-1]
+    # The ids already count up inside a slice, so each slice needs just one number to shift them by.
+    shifts, total = {}, 0
+    for slice_no, first_id, size in sorted(sliced.groupBy(_SLICE).agg(F.min(name), F.count("*")).collect()):
+        shifts[slice_no] = total - first_id
+        total += size
+    by_slice = ", ".join(f"{shifts.get(slice_no, 0)}L" for slice_no in range(max(shifts, default=0) + 1))
+    return sliced.withColumn(name, F.col(name) + F.expr(f"array({by_slice})[{_SLICE}]")).drop(_SLICE), total
 
 
 def first_rows(rows: DataFrame, order: Order, limit: int, name: str) -> DataFrame:
@@ -48,63 +44,58 @@ def with_running_totals(rows: DataFrame, by: Sequence[str], order: Order, column
     """
     grouped = rows.withColumn(_GROUP, F.struct(*by) if by else F.lit(0))
     sliced = checkpointed(_sorted_slices(grouped, [*by, *order]))
-
-    # These two windows see one row per slice of a group.
-    all_slices = Window.partitionBy(_GROUP)
-    earlier_slices = all_slices.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    slice_sums = sliced.groupBy(_GROUP, _SLICE).agg(*(F.sum(column).alias(column) for column in columns))
-    handed_over = slice_sums.select(
-        _GROUP,
-        _SLICE,
-        *(F.coalesce(F.sum(column).over(earlier_slices), F.lit(0)).alias(f"running_{column}") for column in columns),
-        *(F.sum(column).over(all_slices).alias(f"total_{column}") for column in columns),
-    )
-
-    so_far = Window.partitionBy(_GROUP, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    own_slice = Window.partitionBy(_GROUP, _SLICE)
+    if partition_count(sliced) > 1:
+        started = sliced.join(_handed_over(sliced, columns), [_GROUP, _SLICE])
+    else:
+        totals = {f"total_{column}": F.sum(column).over(own_slice) for column in columns}
+        started = sliced.withColumns({f"running_{column}": F.lit(0) for column in columns} | totals)
+
+    so_far = own_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {f"running_{column}": F.col(f"running_{column}") + F.sum(column).over(so_far) for column in columns}
-    return sliced.join(handed_over, [_GROUP, _SLICE]).withColumns(running).drop(_GROUP, _SLICE)
-
-
-def has_oversized_group(rows: DataFrame, by: Sequence[str]) -> bool:
-    """Whether one group alone is larger than a task's even share of the rows."""
-    largest, total = rows.groupBy(*by).count().agg(F.max("count"), F.sum("count")).first()
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return largest is not None and largest > max(BLOCK_ROWS, total / tasks)
+    return started.withColumns(running).drop(_GROUP, _SLICE)
 
 
 def with_lags(
-    rows: DataFrame, by: Sequence[str], order: Order, lags: Mapping[str, tuple[str, int]], default=None
-) -> DataFrame:
-    """Add values of earlier rows in the group. ``lags`` maps a new name to (column, rows back).
-
-    Each group goes through one task; ``with_lags_in_blocks`` is for groups too large for that.
-    """
-    window = Window.partitionBy(*by).orderBy(*order)
-    return rows.withColumns({name: F.lag(column, back, default).over(window) for name, (column, back) in lags.items()})
-
-
-def with_lags_in_blocks(
     rows: DataFrame,
     by: Sequence[str],
     order: Order,
     lags: Mapping[str, tuple[str, int]],
-    default=None,
-    block_rows: int = BLOCK_ROWS,
+    default: object = None,
+    hot: bool = True,
+    block_rows: int = LIGHT_GROUP_ROWS,
 ) -> DataFrame:
-    """The result of ``with_lags`` for groups of any size, at the price of one more sort.
+    """Add values of earlier rows in the group. ``lags`` maps a new name to (column, rows back).
 
-    The sorted rows are cut into blocks, and the last rows of a block are lent to the next one.
+    If a group may be ``hot``, the sorted rows are cut into blocks first, and the last rows of a
+    block are lent to the next one. That costs one more sort.
     """
+    if not hot:
+        window = Window.partitionBy(*by).orderBy(*order)
+        return rows.withColumns({name: F.lag(*lag, default).over(window) for name, lag in lags.items()})
+
     reach = max(back for _, back in lags.values())
-    block_rows = max(block_rows, reach)
     numbered, _ = with_row_numbers(rows, [*by, *order], _POSITION)
     own_block = F.expr(f"{_POSITION} div {block_rows}")
     last_borrower = F.expr(f"({_POSITION} + {reach}) div {block_rows}")
     lent = numbered.withColumn(_BLOCK, F.explode(F.sequence(own_block, last_borrower)))
-    lagged = with_lags(lent, [*by, _BLOCK], [_POSITION], lags, default)
+    lagged = with_lags(lent, [*by, _BLOCK], [_POSITION], lags, default, hot=False)
     return lagged.where(F.col(_BLOCK) == own_block).drop(_BLOCK, _POSITION)
 
 
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Spark samples the slice limits anew for each plan, so checkpoint this before using it twice."""
     return rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(_SLICE, F.spark_partition_id())
+
+
+def _handed_over(sliced: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per slice of a group, the sums of its earlier slices and of all. The windows see a row per slice."""
+    all_slices = Window.partitionBy(_GROUP)
+    earlier_slices = all_slices.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    slice_sums = sliced.groupBy(_GROUP, _SLICE).agg(*(F.sum(column).alias(column) for column in columns))
+    return slice_sums.select(
+        _GROUP,
+        _SLICE,
+        *(F.coalesce(F.sum(column).over(earlier_slices), F.lit(0)).alias(f"running_{column}") for column in columns),
+        *(F.sum(column).over(all_slices).alias(f"total_{column}") for column in columns),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql.types import NumericType, StringType
 from lapledger.functions.numbers import bin_number
 from lapledger.functions.text import has_marker
 from lapledger.operators.batches import aggregate_batches
-from lapledger.operators.joins import with_group_aggregates
+from lapledger.operators.groups import with_group_aggregates
 from lapledger.sources.tables import small_frame
 
 
@@ -61,8 +61,8 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 10) -> DataF
 
     Values are counted first, so that ranges and bins both come from the one shuffle of the counts.
     """
-    values = F.array(*(F.col(name).cast("double") for name in columns))
-    counts = rows.select(F.posexplode(values).alias("column_no", "value")).dropna().groupBy("column_no", "value").count()
+    values = F.posexplode(F.array(*(F.col(name).cast("double") for name in columns))).alias("column_no", "value")
+    counts = rows.select(values).dropna().groupBy("column_no", "value").count()
     widening = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
     ranges = {"low": F.min("value") - widening, "high": F.max("value") + widening, "size": F.sum("count")}
     ranged = with_group_aggregates(counts, ["column_no"], ranges)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.numbers import EDGE_TOLERANCE
-from lapledger.operators.joins import with_group_aggregates
+from lapledger.operators.groups import with_group_aggregates
 from lapledger.operators.ordering import with_running_totals
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}

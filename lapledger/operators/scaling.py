@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.operators.joins import with_group_aggregates
+from lapledger.operators.groups import with_group_aggregates
 
 
 def min_max_by_group(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -3,10 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapledger.operators.scaling import Scaler
 from lapledger.plans.common import ENTRY, in_training_years, with_time_split
-from lapledger.plans.constructors.steps import scale_by_season, season_panel
+from lapledger.plans.constructors.steps import (
+    champions,
+    entry_results,
+    in_study_years,
+    result_features,
+    scale_by_season,
+    season_panel,
+    with_entry_facts,
+    with_history,
+)
 from lapledger.sources.folders import checkpointed
 from lapledger.sources.raw import RawTables
 
@@ -24,7 +34,7 @@ PREDICTIVE_FEATURES = (
     "lag2_pst",
 )
 # The features on which classifiers and penalties are compared.
-SELECTION_FEATURES = ("race_count", "lag1_avg", "lag1_ptc", "lag1_pst", "lag2_pst", "avg_fastestspeed", "avg_fastestlap")
+SELECTION_FEATURES = (*EXPLANATORY_FEATURES, "lag1_ptc", "lag1_pst", "lag2_pst", "avg_fastestspeed", "avg_fastestlap")
 
 
 def model_ready(panel: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -33,8 +43,13 @@ def model_ready(panel: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def explanatory_entries(raw: RawTables) -> DataFrame:
-    """Each entry with its label and the two scaled features of the explanatory model."""
-    return model_ready(season_panel(raw).select(*ENTRY, *EXPLANATORY_FEATURES, LABEL), EXPLANATORY_FEATURES)
+    """Each entry with its label and the two scaled features of the explanatory model.
+
+    These need no season positions, so unlike the whole panel they shuffle only the leaders' standings.
+    """
+    entries = with_history(result_features(entry_results(raw).where(in_study_years())), ["lag1_avg"])
+    scaled = model_ready(entries.select(*ENTRY, *EXPLANATORY_FEATURES), EXPLANATORY_FEATURES)
+    return with_entry_facts(scaled, champions(raw).select(*ENTRY, F.lit(1).alias(LABEL))).fillna({LABEL: 0})
 
 
 def selection_entries(raw: RawTables) -> DataFrame:

@@ -1,16 +1,19 @@
 """Choosing a classifier of champions and its penalty, and probing the one that was chosen."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.learning.explanation import dependence_grid, partial_dependence
 from lapledger.learning.joint_fit import HINGE, LOGISTIC, Candidate, TrainingSet
 from lapledger.learning.kernel import LANDMARKS, default_gamma, radial_feature_map
 from lapledger.learning.linear import LinearModel
-from lapledger.learning.validation import assess, cross_validate, search_report
+from lapledger.learning.validation import Assessment, assess, cross_validate, search_report
 from lapledger.operators.scaling import Scaler
 from lapledger.operators.splits import with_contiguous_folds
 from lapledger.plans.champion.inputs import EXPLANATORY_FEATURES, LABEL, SELECTION_FEATURES, selection_entries
 from lapledger.plans.common import in_test_years, in_training_years
+from lapledger.session import run_together, shuffle_partitions
 from lapledger.sources.folders import checkpointed
 from lapledger.sources.raw import RawTables
 from lapledger.sources.tables import small_frame
@@ -42,7 +45,9 @@ def champion_kernel_svm_search(spark: SparkSession, data_dir: str, landmarks: in
     training = _era_folds(selection_entries(RawTables(spark, data_dir)))
     gamma = default_gamma(training, SELECTION_FEATURES)
     feature_map = radial_feature_map(training, SELECTION_FEATURES, gamma, landmarks)
-    return search_report(spark, cross_validate(_training_set(training, feature_map=feature_map), HINGE, C_VALUES))
+    # A row is small but costly to map, so Spark's choice of partitions by bytes would use too few.
+    mapped = _training_set(training.repartition(shuffle_partitions(spark)), feature_map=feature_map)
+    return search_report(spark, cross_validate(mapped, HINGE, C_VALUES))
 
 
 def champion_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +55,11 @@ def champion_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = checkpointed(selection_entries(RawTables(spark, data_dir)))
     training, test = _era_folds(entries), entries.where(in_test_years())
     scaler = Scaler.standardising(training, SELECTION_FEATURES)
-    svm = assess(_training_set(training), TrainingSet(test, SELECTION_FEATURES, LABEL), HINGE, SVM_C)
-    scaled_test = TrainingSet(scaler.apply(test), SELECTION_FEATURES, LABEL)
-    logistic = assess(_training_set(scaler.apply(training)), scaled_test, LOGISTIC, LOGISTIC_C)
+    svm, logistic = run_together(
+        spark,
+        lambda: _assess(training, test, HINGE, SVM_C),
+        lambda: _assess(scaler.apply(training), scaler.apply(test), LOGISTIC, LOGISTIC_C),
+    )
 
     svm_wins = (svm.test_accuracy or 0.0) > (logistic.test_accuracy or 0.0)
     schema = (
@@ -68,7 +75,8 @@ def champion_partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame
     scaler = Scaler.standardising(training, SELECTION_FEATURES)
     (weights,) = TrainingSet(scaler.apply(training), SELECTION_FEATURES, LABEL).fit([Candidate(LOGISTIC, LOGISTIC_C)])
     model = LinearModel.from_weights(SELECTION_FEATURES, weights).on_unscaled(scaler)
-    return partial_dependence(training, model, {name: dependence_grid(training, name) for name in EXPLANATORY_FEATURES})
+    grids = run_together(spark, *(partial(dependence_grid, training, name) for name in EXPLANATORY_FEATURES))
+    return partial_dependence(training, model, dict(zip(EXPLANATORY_FEATURES, grids, strict=True)))
 
 
 def _era_folds(entries: DataFrame) -> DataFrame:
@@ -76,5 +84,9 @@ def _era_folds(entries: DataFrame) -> DataFrame:
     return with_contiguous_folds(entries.where(in_training_years()), ["race_year", "series_id", "constructor_id"])
 
 
+def _assess(training: DataFrame, test: DataFrame, loss: str, c_value: float) -> Assessment:
+    return assess(_training_set(training), TrainingSet(test, SELECTION_FEATURES, LABEL), loss, c_value)
+
+
 def _training_set(rows: DataFrame, **options) -> TrainingSet:
     return TrainingSet(rows, SELECTION_FEATURES, LABEL, fold="fold_no", **options)

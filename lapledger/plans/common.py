@@ -20,6 +20,7 @@ CAREER_ORDER = ("race_date", "result_id")
 # Models learn from the years up to 2010 and are tested on 2011 to 2017.
 FIRST_YEAR = 1950
 LAST_TRAINING_YEAR = 2010
+FIRST_TEST_YEAR = 2011
 LAST_TEST_YEAR = 2017
 
 # Codes for "no classified finish": 999 in tables, 20 where a model needs a plausible place.
@@ -44,9 +45,9 @@ def typed_results(results: DataFrame) -> DataFrame:
     return results.withColumns({name: to_number(F.col(name), data_type) for name, data_type in TEXT_NUMBERS.items()})
 
 
-def with_race(rows: DataFrame, raw: RawTables, *columns: str, how: str = "inner") -> DataFrame:
+def with_race(rows: DataFrame, raw: RawTables, *columns: str, how: str = "inner", hot: bool = True) -> DataFrame:
     """Add columns of each row's race. Rows of unknown races are left out unless ``how`` is ``left``."""
-    return lookup(rows, raw.races.select("race_id", *columns), ["race_id"], how)
+    return lookup(rows, raw.races.select("race_id", *columns), ["race_id"], how, hot)
 
 
 def with_constructor_ref(rows: DataFrame, raw: RawTables, how: str = "left") -> DataFrame:
@@ -79,7 +80,7 @@ def in_training_years() -> Column:
 
 def in_test_years() -> Column:
     """Whether ``race_year`` is one that models are tested on."""
-    return F.col("race_year").between(LAST_TRAINING_YEAR + 1, LAST_TEST_YEAR)
+    return F.col("race_year").between(FIRST_TEST_YEAR, LAST_TEST_YEAR)
 
 
 def with_time_split(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.profiling import histograms
 from lapledger.plans.common import CONSTRUCTOR_IN_RACE, ENTRY, with_constructor_ref
-from lapledger.plans.constructors.steps import final_standings, scale_by_season, season_panel
+from lapledger.plans.constructors.steps import champions, scale_by_season, season_panel
 from lapledger.sources.raw import RawTables
 
 PLOTTED_FEATURES = (
@@ -22,7 +22,7 @@ PLOTTED_FEATURES = (
 def season_champions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find who leads each season's last standings. A season can have no champion or several."""
     raw = RawTables(spark, data_dir)
-    return with_constructor_ref(_champions(raw), raw).select(*ENTRY, "constructor_ref", "last_round", "points", "wins")
+    return with_constructor_ref(champions(raw), raw).select(*ENTRY, "constructor_ref", "last_round", "points", "wins")
 
 
 def latest_champions(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -30,7 +30,7 @@ def latest_champions(spark: SparkSession, data_dir: str, count: int = 5) -> Data
     raw = RawTables(spark, data_dir)
     recency = F.row_number().over(Window.partitionBy("series_id").orderBy(F.desc("race_year"), "constructor_id"))
     # Spark applies the limit per task before the shuffle, so a large series is never gathered.
-    latest = _champions(raw).withColumn("recency", recency).where(F.col("recency") <= count)
+    latest = champions(raw).withColumn("recency", recency).where(F.col("recency") <= count)
     return with_constructor_ref(latest, raw).select(
         "series_id", "recency", "race_year", "constructor_id", "constructor_ref"
     )
@@ -39,7 +39,7 @@ def latest_champions(spark: SparkSession, data_dir: str, count: int = 5) -> Data
 def constructor_title_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the championships won under each constructor handle."""
     raw = RawTables(spark, data_dir)
-    return _count_by_handle(_champions(raw), raw, "title_count")
+    return _count_by_handle(champions(raw), raw, "title_count")
 
 
 def constructor_single_win_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,13 +58,6 @@ def constructor_feature_histograms(spark: SparkSession, data_dir: str) -> DataFr
     return bins.select(parts[0].alias("scaling"), parts[1].alias("feature"), *bins.columns[1:])
 
 
-def _champions(raw: RawTables) -> DataFrame:
-    leaders = final_standings(raw).where("standing_position = 1")
-    return leaders.groupBy(*ENTRY).agg(
-        F.max("race_round").alias("last_round"), F.max("points").alias("points"), F.max("wins").alias("wins")
-    )
-
-
 def _count_by_handle(rows: DataFrame, raw: RawTables, name: str) -> DataFrame:
     """Count per id first, so that the join sees one row per constructor. Unknown ids are left out."""
     counts = with_constructor_ref(rows.groupBy("constructor_id").count(), raw, "inner")

@@ -9,22 +9,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.numbers import differs
-from lapledger.operators.joins import having_match, lookup
-from lapledger.plans.common import ENTRY, FIRST_LOAD_END, SEASON, recorded_before, typed_results, with_race
+from lapledger.operators.joins import broadcast_if_few, having_match, lookup
+from lapledger.plans.common import ENTRY, FIRST_LOAD_END, SEASON, recorded_before, with_race
 from lapledger.plans.constructors.steps import (
+    CIRCUIT_COLUMNS,
     FEATURE_COLUMNS,
-    LAGS,
+    HISTORY,
+    entry_results,
     in_study_years,
-    result_features,
     season_features,
-    widen_panel,
+    with_entry_facts,
     with_history,
-    with_season_outcome,
 )
 from lapledger.sources.folders import checkpointed, join_path, output_folder
 from lapledger.sources.keyed_table import KeyedTable
 from lapledger.sources.raw import RawTables
 
+# The values that a delivery of results can change, and those of them that the report shows.
+_MOVABLE = tuple(name for name in FEATURE_COLUMNS if name not in (*ENTRY, "constructor_ref", *CIRCUIT_COLUMNS))
 _REPORTED = ("race_count", "unique_drivers", "avgpoints_c", "lag1_avg", "lag2_avg")
 
 
@@ -40,18 +42,15 @@ def merge_results(store: KeyedTable, raw: RawTables, delivered: DataFrame) -> Da
     twice however often it comes. Their constructors' later entries then get their lags repaired.
     Only rows that come out different are written, and those are returned.
     """
-    touched = with_race(delivered.select("race_id", "constructor_id").distinct(), raw, *SEASON)
-    touched = checkpointed(touched.where(in_study_years()).select(*ENTRY).distinct())
-    races = having_match(raw.races.select("race_id", *SEASON), touched, SEASON)
-    results = lookup(lookup(typed_results(raw.results), races, ["race_id"], "inner"), touched, ENTRY, "semi")
-    renewed = with_season_outcome(result_features(results), raw)
+    entries = with_race(delivered, raw, *SEASON).where(in_study_years()).select(*ENTRY).distinct()
+    touched = broadcast_if_few(checkpointed(entries))
+    seasons = raw.replacing(races=having_match(raw.races, touched, SEASON))
+    renewed = season_features(seasons, lookup(entry_results(seasons), touched, ENTRY, "semi"))
 
-    compared = [name for name in (*renewed.columns, *LAGS) if name not in ENTRY]
-    histories = having_match(store.read(), touched, ["series_id", "constructor_id"])
-    untouched = lookup(histories, touched, ENTRY, "anti").select(*renewed.columns)
-    before = histories.select(*ENTRY, F.struct(*compared).alias("before"))
-    changed = lookup(with_history(renewed.unionByName(untouched)), before, ENTRY).where(_moved(compared))
-    return store.upsert(widen_panel(changed, raw).select(*FEATURE_COLUMNS))
+    histories = having_match(store.read(), touched, HISTORY)
+    repaired = with_history(renewed.unionByName(lookup(histories, touched, ENTRY, "anti")))
+    before = histories.select(*ENTRY, F.struct(*_MOVABLE).alias("before"))
+    return store.upsert(with_entry_facts(repaired, before).where(_moved(_MOVABLE)).drop("before"))
 
 
 def constructor_features_refresh(
@@ -63,12 +62,12 @@ def constructor_features_refresh(
     """
     raw, store = RawTables(spark, data_dir), feature_store(spark, out_dir)
     if store.version() < 0:
-        store.replace(season_features(raw.with_results(raw.results.where(recorded_before(first_load_end)))))
+        store.replace(season_features(raw.replacing(results=raw.results.where(recorded_before(first_load_end)))))
     merge_results(store, raw, raw.results.where(~recorded_before(first_load_end)))
 
     first_load = store.read(version=0).select(*ENTRY, F.struct(*_REPORTED).alias("before"))
     change_kind = F.when(F.isnull("before"), "inserted").when(_moved(_REPORTED), "updated").otherwise("kept")
-    return lookup(store.read(), first_load, ENTRY).select(*ENTRY, *_REPORTED, change_kind.alias("change_kind"))
+    return with_entry_facts(store.read(), first_load).select(*ENTRY, *_REPORTED, change_kind.alias("change_kind"))
 
 
 def _moved(columns: Sequence[str]) -> Column:

@@ -1,13 +1,14 @@
 """The steps from raw results and standings to one row of features per constructor and season."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.numbers import flag
 from lapledger.functions.text import without_marker
-from lapledger.operators.joins import having_match, lookup
+from lapledger.operators.groups import latest_in_group, pivot_mean
+from lapledger.operators.joins import having_match, lookup, lookup_large
 from lapledger.operators.ordering import with_lags
 from lapledger.operators.scaling import min_max_by_group
 from lapledger.plans.common import (
@@ -27,8 +28,10 @@ ENGINE_FAILURE_STATUS = 5
 
 # The circuits that have a wins column in the feature table. A fixed list keeps its schema stable.
 FEATURE_CIRCUITS = (*range(1, 65), 68, 69, 70, 71, 73)
-CIRCUIT_COLUMNS = tuple(f"gp_{circuit}" for circuit in FEATURE_CIRCUITS)
+CIRCUIT_COLUMNS = {f"gp_{circuit}": circuit for circuit in FEATURE_CIRCUITS}
 
+# A history is one constructor's entries in one series.
+HISTORY = ("series_id", "constructor_id")
 # Each lag names a column and how many of the constructor's entries it looks back.
 LAGS = {
     "lag1_avg": ("avgpoints_c", 1),
@@ -112,47 +115,55 @@ def result_features(results: DataFrame) -> DataFrame:
     )
 
 
+def champions(raw: RawTables) -> DataFrame:
+    """The entries that lead the last round of their season that has standings, with its points and wins.
+
+    A race's other standings only show that it was ranked. They are merged into one row without a
+    constructor before anything is shuffled.
+    """
+    leader = F.when(F.col("standing_position") == 1, F.col("constructor_id")).alias("constructor_id")
+    totals = (F.max("points").alias("points"), F.max("wins").alias("wins"))
+    ranked = with_race(raw.constructor_standings.groupBy("race_id", leader).agg(*totals), raw, *SEASON, "race_round")
+    final_leaders = latest_in_group(ranked, SEASON, "race_round").where(F.isnotnull("constructor_id"))
+    return final_leaders.groupBy(*ENTRY).agg(F.max("race_round").alias("last_round"), *totals)
+
+
 def final_standings(raw: RawTables) -> DataFrame:
     """The standings of each season's last round that has any, copies included."""
-    ranked_races = having_match(raw.races, raw.constructor_standings, ["race_id"])
-    last_rounds = ranked_races.groupBy(*SEASON).agg(F.max("race_round").alias("race_round"))
-    finales = lookup(raw.races.select("race_id", *SEASON, "race_round"), last_rounds, [*SEASON, "race_round"], "semi")
+    races = raw.races.select("race_id", *SEASON, "race_round")
+    finales = latest_in_group(having_match(races, raw.constructor_standings, ["race_id"]), SEASON, "race_round")
     return lookup(raw.constructor_standings, finales, ["race_id"], "inner")
 
 
+def with_entry_facts(entries: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add the columns of ``facts``. Both sides have one row per entry, so no key can be hot."""
+    return lookup_large(entries, facts, ENTRY, hot=False)
+
+
 def with_season_outcome(entries: DataFrame, raw: RawTables) -> DataFrame:
-    """Add where the entry ended the season and whether that made it champion."""
-    outcomes = final_standings(raw).groupBy(*ENTRY).agg(
-        F.min("standing_position").alias("season_position"),
-        F.max(flag(F.col("standing_position") == 1)).alias("champion"),
-    )
-    return lookup(entries, outcomes, ENTRY).fillna({"champion": 0})
+    """Add where the entry ended the season and whether that made it champion.
+
+    If two races share the last round, the better standing counts, and none is better than leading.
+    """
+    position = F.col("standing_position")
+    best = F.when(F.bool_or(position == 1), 1).otherwise(F.min(position))
+    outcomes = final_standings(raw).groupBy(*ENTRY).agg(best.alias("season_position"))
+    return with_entry_facts(entries, outcomes).withColumn("champion", flag(F.col("season_position") == 1))
 
 
-def with_history(entries: DataFrame) -> DataFrame:
+def with_history(entries: DataFrame, lags: Iterable[str] = tuple(LAGS)) -> DataFrame:
     """Add values of the constructor's two entries before, skipping years it sat out.
 
     A constructor has one entry per series and year, so no window holds more rows than there are years.
     """
-    return with_lags(entries, ["series_id", "constructor_id"], ["race_year"], LAGS)
+    return with_lags(entries, HISTORY, ["race_year"], {name: LAGS[name] for name in lags}, hot=False)
 
 
-def with_circuit_wins(entries: DataFrame, raw: RawTables, circuits: Sequence[int] = FEATURE_CIRCUITS) -> DataFrame:
-    """Add ``gp_<circuit>``: season-to-date wins after racing there, averaged over the visits.
-
-    An entry sees few of the circuits, so its values travel as a map and spread into columns last.
-    """
-    standings = raw.constructor_standings.select(*CONSTRUCTOR_IN_RACE, "wins").distinct()
-    visits = with_race(standings, raw, *SEASON, "circuit_id")
-    wins = (
-        visits.where(in_study_years() & F.col("circuit_id").isin(*circuits))
-        .groupBy(*ENTRY, "circuit_id")
-        .agg(F.avg("wins").alias("wins"))
-        .groupBy(*ENTRY)
-        .agg(F.map_from_entries(F.collect_list(F.struct("circuit_id", "wins"))).alias("wins_at"))
-    )
-    spread = [f"wins_at[{circuit}] AS gp_{circuit}" for circuit in circuits]
-    return lookup(entries, wins, ENTRY).selectExpr("*", *spread).drop("wins_at")
+def with_circuit_wins(entries: DataFrame, raw: RawTables) -> DataFrame:
+    """Add ``gp_<circuit>``: season-to-date wins after racing there, averaged over the visits."""
+    standings = raw.constructor_standings.select(*CONSTRUCTOR_IN_RACE, "wins")
+    visits = with_race(standings, raw, *SEASON, "circuit_id").where(in_study_years()).distinct()
+    return with_entry_facts(entries, pivot_mean(visits, ENTRY, "circuit_id", "wins", CIRCUIT_COLUMNS))
 
 
 def season_panel(raw: RawTables, results: DataFrame | None = None) -> DataFrame:

@@ -3,26 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.operators.joins import with_group_aggregates
+from lapledger.operators.groups import with_group_aggregates
 from lapledger.operators.profiling import correlation_matrix, histograms, measure_columns, summary_statistics
 from lapledger.plans.common import UNCLASSIFIED
-from lapledger.plans.drivers.steps import add_names, impute, join_results, ranked_results
+from lapledger.plans.drivers.steps import READABLE_COLUMNS, impute, ranked_results
 from lapledger.sources.raw import RawTables
 
 RESULTS_VIEW = "prepared_driver_results"
 
 
-def register_results_view(spark: SparkSession, data_dir: str, name: str = RESULTS_VIEW) -> None:
+def register_results_view(raw: RawTables, name: str = RESULTS_VIEW) -> None:
     """Offer SQL users the ranked results, each beside its race's full distance and mean duration."""
     race_facts = {"max_race_laps": F.max("laps"), "avg_race_duration": F.avg("race_duration")}
-    rows = with_group_aggregates(ranked_results(RawTables(spark, data_dir)), ["race_id"], race_facts)
+    rows = with_group_aggregates(ranked_results(raw), ["race_id"], race_facts, raw.has_hot_race())
     filled = rows.withColumn("race_duration", F.coalesce("race_duration", "avg_race_duration"))
     filled.fillna({"finish_position": UNCLASSIFIED}).createOrReplaceTempView(name)
 
 
 def zero_point_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the results without points, to compare them with their race's distance and mean duration."""
-    register_results_view(spark, data_dir)
+    register_results_view(RawTables(spark, data_dir))
     return spark.sql(f"""
         SELECT result_id, race_id, driver_id, constructor_id, race_year, grid, finish_position,
                position_order, laps, race_duration, max_race_laps, avg_race_duration
@@ -51,5 +51,7 @@ def result_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _readable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readable table without its names, which are no measures and would cost three joins."""
     raw = RawTables(spark, data_dir)
-    return add_names(impute(join_results(raw)), raw)
+    filled = impute(ranked_results(raw), raw.has_hot_race())
+    return filled.select(*(name for name in READABLE_COLUMNS if name in filled.columns))

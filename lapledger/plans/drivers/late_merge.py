@@ -5,16 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.operators.joins import having_match, lookup
+from lapledger.operators.joins import broadcast_if_few, having_match, lookup, lookup_large
+from lapledger.operators.skew import hot_columns
 from lapledger.plans.common import FIRST_LOAD_END, recorded_before
-from lapledger.plans.drivers.steps import (
-    EARLIER_FINISHES,
-    FEATURE_COLUMNS,
-    GAP_CODES,
-    add_form,
-    join_results,
-    mean_durations,
-)
+from lapledger.plans.drivers.steps import EARLIER_FINISHES, FEATURE_COLUMNS, GAP_CODES, add_form, impute, join_results
 from lapledger.sources.folders import checkpointed, join_path, output_folder
 from lapledger.sources.keyed_table import KeyedTable
 from lapledger.sources.raw import RawTables
@@ -32,8 +26,8 @@ def feature_store(spark: SparkSession, out_dir: str | None) -> KeyedTable:
 
 def build_features(store: KeyedTable, raw: RawTables) -> int:
     """Fill ``store`` from all results in ``raw`` and return its version."""
-    rows = _coded_results(raw)
-    return store.replace(add_form(_renew_durations(rows, rows), careers=raw.results).select(*_STORED_COLUMNS))
+    imputed = impute(_timed_results(raw), raw.has_hot_race())
+    return store.replace(add_form(imputed, raw.has_hot_driver()).select(*_STORED_COLUMNS))
 
 
 def merge_results(store: KeyedTable, delivery: RawTables) -> DataFrame:
@@ -44,14 +38,17 @@ def merge_results(store: KeyedTable, delivery: RawTables) -> DataFrame:
     Results that the store already holds are ignored, which makes a repeated delivery harmless.
     """
     stored = store.read().withColumn("before", F.struct(*_REPAIRABLE))
-    new = checkpointed(lookup(_coded_results(delivery), stored.select("result_id"), ["result_id"], "anti"))
-    drivers = new.select("driver_id").distinct()
+    delivered = _timed_results(delivery).fillna(GAP_CODES)
+    new = checkpointed(lookup_large(delivered, stored.select("result_id"), ["result_id"], "anti", hot=False))
+    touched = broadcast_if_few(new.select("race_id", "driver_id"))
+    drivers = touched.select("driver_id").distinct()
 
     careers = new.unionByName(lookup(stored, drivers, ["driver_id"], "semi"), allowMissingColumns=True)
-    fields = having_match(stored, new, ["race_id"])
-    rivals = lookup(fields.where(F.isnull("timed_duration")), drivers, ["driver_id"], "anti")
-    affected = add_form(careers).unionByName(rivals)
-    repaired = _renew_durations(affected, new.unionByName(fields, allowMissingColumns=True))
+    careers = add_form(careers, hot_driver=bool(hot_columns(careers, ["driver_id"])))
+    same_races = having_match(stored, touched, ["race_id"])
+    untimed_rivals = lookup(same_races.where(F.isnull("timed_duration")), drivers, ["driver_id"], "anti")
+    whole_races = new.unionByName(same_races, allowMissingColumns=True)
+    repaired = _renew_durations(careers.unionByName(untimed_rivals), whole_races)
     changed = repaired.where(~F.struct(*_REPAIRABLE).eqNullSafe(F.col("before")))
     return store.upsert(changed.select(*_STORED_COLUMNS))
 
@@ -65,23 +62,23 @@ def driver_features_late_merge(
     """
     raw, store = RawTables(spark, data_dir), feature_store(spark, out_dir)
     if store.version() < 0:
-        build_features(store, raw.with_results(raw.results.where(recorded_before(first_load_end))))
-    merge_results(store, raw.with_results(raw.results.where(~recorded_before(first_load_end))))
+        build_features(store, raw.replacing(results=raw.results.where(recorded_before(first_load_end))))
+    merge_results(store, raw.replacing(results=raw.results.where(~recorded_before(first_load_end))))
 
     first_load = store.read(version=0).select("result_id", F.struct(*_REPAIRABLE).alias("before"))
-    change_kind = (
-        F.when(F.isnull("before"), "inserted").when(F.struct(*_REPAIRABLE) == F.col("before"), "kept").otherwise("updated")
-    )
-    return lookup(store.read(), first_load, ["result_id"]).select(
+    unchanged = F.struct(*_REPAIRABLE) == F.col("before")
+    change_kind = F.when(F.isnull("before"), "inserted").when(unchanged, "kept").otherwise("updated")
+    return lookup_large(store.read(), first_load, ["result_id"], hot=False).select(
         "result_id", "driver_id", "race_date", "finish_position", *_REPAIRABLE, change_kind.alias("change_kind")
     )
 
 
-def _coded_results(raw: RawTables) -> DataFrame:
-    return join_results(raw).fillna(GAP_CODES).withColumn("timed_duration", F.col("race_duration"))
+def _timed_results(raw: RawTables) -> DataFrame:
+    return join_results(raw).withColumn("timed_duration", F.col("race_duration"))
 
 
-def _renew_durations(rows: DataFrame, fields: DataFrame) -> DataFrame:
-    """Give the untimed ``rows`` the mean of their race, if ``fields`` holds the results of that race."""
-    means = lookup(rows, mean_durations(fields, "timed_duration"), ["race_id"])
-    return means.withColumn("race_duration", F.coalesce("timed_duration", "mean_duration", "race_duration"))
+def _renew_durations(rows: DataFrame, whole_races: DataFrame) -> DataFrame:
+    """Give the untimed ``rows`` the mean of their race, if it is among ``whole_races``."""
+    means = whole_races.groupBy("race_id").agg(F.avg("timed_duration").alias("mean_duration"))
+    duration = F.coalesce("timed_duration", "mean_duration", "race_duration")
+    return lookup(rows, means, ["race_id"]).withColumn("race_duration", duration)

@@ -94,9 +94,10 @@ WHERE points = 0
 ORDER BY race_id DESC, position_order
 """
 
+# The row of nulls counts for nothing, but keeps every measure listed when there are no results.
 _MEASURES = f"""
 SELECT result_id, column_name, x::DOUBLE AS x
-FROM ({DRIVER_RESULTS_READABLE}) UNPIVOT INCLUDE NULLS (x FOR column_name IN (
+FROM ({DRIVER_RESULTS_READABLE} UNION ALL BY NAME SELECT 0 AS result_id) UNPIVOT INCLUDE NULLS (x FOR column_name IN (
     race_year, race_round, grid, finish_position, position_order, points, laps, race_duration, fastest_lap,
     fastest_lap_rank, fastest_lap_speed, driver_st_position, driver_season_points, driver_season_wins,
     const_st_position, const_season_points, const_season_wins))

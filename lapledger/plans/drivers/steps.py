@@ -1,11 +1,17 @@
-"""The steps from raw results to the joined, imputed, readable and feature tables."""
+"""The steps from raw results to the joined, imputed, readable and feature tables.
+
+The joins are ordered so that neighbours share a shuffle: driver standings and pit stops both go by
+race and driver, and the races come last, where the race means need the same partitioning. If a
+check of the results finds a hot race or driver, each step takes a form that can be split instead.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.numbers import flag
-from lapledger.operators.joins import having_match, lookup
-from lapledger.operators.ordering import has_oversized_group, with_lags, with_lags_in_blocks
+from lapledger.operators.groups import fill_with_group_mean
+from lapledger.operators.joins import lookup_large
+from lapledger.operators.ordering import with_lags
 from lapledger.plans.common import (
     CAREER_ORDER,
     CONSTRUCTOR_IN_RACE,
@@ -70,30 +76,27 @@ GAP_CODES = {
 }
 
 
-def ranked_results(raw: RawTables, constructor_standing: bool = False) -> DataFrame:
-    """The typed results that have a race and both standings, with race and driver standing.
-
-    The constructor's standing only has to exist; its columns are read if ``constructor_standing``.
-    """
-    rows = with_race(typed_results(raw.results), raw, "race_year", "race_date")
-    rows = with_driver_standing(rows, raw).withColumnRenamed("millis", "race_duration")
-    if not constructor_standing:
-        return having_match(rows, raw.constructor_standings, CONSTRUCTOR_IN_RACE)
-    standings = _standings(raw.constructor_standings, CONSTRUCTOR_IN_RACE, CONSTRUCTOR_STANDING_COLUMNS)
-    return lookup(rows, standings, CONSTRUCTOR_IN_RACE, "inner")
-
-
-def with_driver_standing(rows: DataFrame, raw: RawTables) -> DataFrame:
-    """The rows whose driver has a standing after the race, with that standing."""
-    standings = _standings(raw.driver_standings, DRIVER_IN_RACE, DRIVER_STANDING_COLUMNS)
-    return lookup(rows, standings, DRIVER_IN_RACE, "inner")
+def ranked_results(raw: RawTables) -> DataFrame:
+    """The typed results that have a race and both standings, with the columns of all three."""
+    return _with_race_day(_with_standings(raw), raw)
 
 
 def join_results(raw: RawTables) -> DataFrame:
     """The joined table: each ranked result with its pit stop summary, gaps left as nulls."""
     stops = raw.pit_stops.select(*DRIVER_IN_RACE, "stop_no", "lap", "millis").distinct()
     pits = pit_totals(stops).withColumn("avg_pit_ms", mean_pit_time())
-    return lookup(ranked_results(raw, constructor_standing=True), pits, DRIVER_IN_RACE).select(*JOINED_COLUMNS)
+    rows = lookup_large(_with_standings(raw), pits, DRIVER_IN_RACE, hot=raw.has_hot_race())
+    return _with_race_day(rows, raw).select(*JOINED_COLUMNS)
+
+
+def distinct_standings(standings: DataFrame, keys: tuple[str, ...], names: tuple[str, ...]) -> DataFrame:
+    """One row per key, with position, points and wins under ``names``.
+
+    Rows with equal keys are copies, so any aggregate picks their value. Unlike ``distinct``, this
+    lets Spark skip the columns that a job does not use.
+    """
+    values = zip(("standing_position", "points", "wins"), names, strict=True)
+    return standings.groupBy(*keys).agg(*(F.max(column).alias(name) for column, name in values))
 
 
 def pit_totals(distinct_stops: DataFrame) -> DataFrame:
@@ -112,33 +115,27 @@ def mean_pit_time() -> Column:
     return F.round(F.try_divide(total, F.col("timed_stops"))).cast("bigint")
 
 
-def impute(joined: DataFrame) -> DataFrame:
+def impute(joined: DataFrame, hot_race: bool) -> DataFrame:
     """The imputed table: fixed codes for most gaps, the race's mean for a missing duration."""
-    rows = lookup(joined.fillna(GAP_CODES), mean_durations(joined, "race_duration"), ["race_id"])
-    return rows.withColumn("race_duration", F.coalesce("race_duration", "mean_duration")).select(*JOINED_COLUMNS)
+    codes = {name: code for name, code in GAP_CODES.items() if name in joined.columns}
+    return fill_with_group_mean(joined.fillna(codes), ["race_id"], "race_duration", hot_race)
 
 
-def mean_durations(rows: DataFrame, duration: str) -> DataFrame:
-    """``mean_duration`` for each race in which column ``duration`` has a value."""
-    return rows.where(F.isnotnull(duration)).groupBy("race_id").agg(F.avg(duration).alias("mean_duration"))
+def imputed_results(raw: RawTables) -> DataFrame:
+    """The imputed table straight from the raw tables."""
+    return impute(join_results(raw), raw.has_hot_race())
 
 
 def add_names(imputed: DataFrame, raw: RawTables) -> DataFrame:
     """The readable table: names in place of driver and constructor ids."""
-    named = with_entrant_names(with_race(imputed, raw, "race_name", "race_round", how="left"), raw)
-    return named.select(*READABLE_COLUMNS)
-
+    rows = with_race(imputed, raw, "race_name", "race_round", how="left", hot=raw.has_hot_race())
+    return with_entrant_names(rows, raw).select(*READABLE_COLUMNS)
 
-def add_form(rows: DataFrame, careers: DataFrame | None = None) -> DataFrame:
-    """Add the second-place label and each driver's three finishes before the row.
 
-    ``careers`` is a cheaper frame with about the same ``driver_id`` values as ``rows``. It only
-    serves to see whether one career is too long for one task, and never changes the result.
-    """
-    oversized = has_oversized_group(rows if careers is None else careers, ["driver_id"])
-    add_lags = with_lags_in_blocks if oversized else with_lags
+def add_form(rows: DataFrame, hot_driver: bool) -> DataFrame:
+    """Add the second-place label and each driver's three finishes before the row."""
     lags = {name: ("finish_position", back) for back, name in enumerate(EARLIER_FINISHES, start=1)}
-    history = add_lags(rows, ["driver_id"], CAREER_ORDER, lags, default=UNCLASSIFIED)
+    history = with_lags(rows, ["driver_id"], CAREER_ORDER, lags, UNCLASSIFIED, hot_driver)
     is_second = F.col("finish_position") == 2
     label = {"second_place": flag(is_second), "second_place_cat": F.when(is_second, "yes").otherwise("No")}
     return with_earlier_seconds(history.withColumns(label))
@@ -152,9 +149,18 @@ def with_earlier_seconds(rows: DataFrame) -> DataFrame:
 
 def form_features(raw: RawTables) -> DataFrame:
     """The feature table straight from the raw tables."""
-    return add_form(impute(join_results(raw)), careers=raw.results).select(*FEATURE_COLUMNS)
+    return add_form(imputed_results(raw), raw.has_hot_driver()).select(*FEATURE_COLUMNS)
+
+
+def _with_standings(raw: RawTables) -> DataFrame:
+    rows = typed_results(raw.results).withColumnRenamed("millis", "race_duration")
+    for standings, keys, names in (
+        (raw.constructor_standings, CONSTRUCTOR_IN_RACE, CONSTRUCTOR_STANDING_COLUMNS),
+        (raw.driver_standings, DRIVER_IN_RACE, DRIVER_STANDING_COLUMNS),
+    ):
+        rows = lookup_large(rows, distinct_standings(standings, keys, names), keys, "inner", raw.has_hot_race())
+    return rows
 
 
-def _standings(standings: DataFrame, keys: tuple[str, ...], names: tuple[str, ...]) -> DataFrame:
-    """Rows with equal keys are copies, so the distinct rows have unique keys."""
-    return standings.select(*keys, "standing_position", "points", "wins").toDF(*keys, *names).distinct()
+def _with_race_day(rows: DataFrame, raw: RawTables) -> DataFrame:
+    return with_race(rows, raw, "race_year", "race_round", "race_date", hot=raw.has_hot_race())

@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.plans.drivers.steps import FEATURE_COLUMNS, add_form, add_names, form_features, impute, join_results
+from lapledger.plans.drivers.steps import add_form, add_names, form_features, impute, imputed_results, join_results
+from lapledger.session import run_together
 from lapledger.sources.raw import RawTables
 from lapledger.sources.stages import Stages
 from lapledger.sources.tables import replace_table
@@ -28,13 +29,13 @@ def driver_results_joined(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def driver_results_imputed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the joined results with their gaps filled by fixed codes and race means, for modelling."""
-    return replace_table(impute(join_results(RawTables(spark, data_dir))), out_dir, IMPUTED_TABLE)
+    return replace_table(imputed_results(RawTables(spark, data_dir)), out_dir, IMPUTED_TABLE)
 
 
 def driver_results_readable(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the filled results with race, driver and constructor names, for analysts to explore."""
     raw = RawTables(spark, data_dir)
-    return replace_table(add_names(impute(join_results(raw)), raw), out_dir, READABLE_TABLE)
+    return replace_table(add_names(imputed_results(raw), raw), out_dir, READABLE_TABLE)
 
 
 def driver_form_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -50,9 +51,12 @@ def driver_tables_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     raw = RawTables(spark, data_dir)
     stages = Stages(raw, _INPUTS, out_dir)
     joined = stages.table(JOINED_TABLE, lambda: join_results(raw))
-    imputed = stages.table(IMPUTED_TABLE, lambda: impute(joined))
-    readable = stages.table(READABLE_TABLE, lambda: add_names(imputed, raw))
-    features = stages.table(FEATURE_TABLE, lambda: add_form(imputed).select(*FEATURE_COLUMNS))
+    imputed = stages.table(IMPUTED_TABLE, lambda: impute(joined, raw.has_hot_race()))
+    readable, features = run_together(
+        spark,
+        lambda: stages.table(READABLE_TABLE, lambda: add_names(imputed, raw)),
+        lambda: stages.table(FEATURE_TABLE, lambda: add_form(imputed, raw.has_hot_driver())),
+    )
 
     stored = {"joined": joined, "imputed": imputed, "readable": readable, "features": features}
     controls = (

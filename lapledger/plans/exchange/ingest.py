@@ -18,6 +18,7 @@ from lapledger.functions.text import (
     is_blank_field,
     matches,
 )
+from lapledger.session import run_together
 from lapledger.sources.csv_files import read_numbered_lines
 from lapledger.sources.folders import output_folder
 from lapledger.sources.raw import RawTables
@@ -62,9 +63,9 @@ _RACE_DATE = f"(?:{re.escape(MISSING_MARKER)}|(?:19|[2-9][0-9])[0-9]{{2}}-[0-9]{
 _INFERRED_TYPES = ["int", "bigint", "double", "string"]
 
 
-def delivered_lines(spark: SparkSession, data_dir: str, table: str, csv_dir: str | None) -> DataFrame:
+def delivered_lines(raw: RawTables, table: str, csv_dir: str | None) -> DataFrame:
     """The non-empty lines below the headers, from the files in ``csv_dir`` or else from a table of lines."""
-    lines = read_numbered_lines(spark, csv_dir) if csv_dir else RawTables(spark, data_dir).read(table)
+    lines = read_numbered_lines(raw.spark, csv_dir) if csv_dir else raw.read(table)
     return lines.where("line_no != 1 AND line_text != ''")
 
 
@@ -103,7 +104,7 @@ def results_csv_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
     """Store the good lines of delivered result files as typed rows and quarantine the others."""
-    parsed = parse_result_lines(delivered_lines(spark, data_dir, "result_lines", csv_dir))
+    parsed = parse_result_lines(delivered_lines(RawTables(spark, data_dir), "result_lines", csv_dir))
     return _store_by_verdict(parsed, out_dir, "delivered_results")
 
 
@@ -111,13 +112,14 @@ def races_csv_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
     """Store the good lines of delivered calendars as typed rows and quarantine the others."""
-    parsed = parse_race_lines(delivered_lines(spark, data_dir, "race_lines", csv_dir))
+    parsed = parse_race_lines(delivered_lines(RawTables(spark, data_dir), "race_lines", csv_dir))
     return _store_by_verdict(parsed, out_dir, "delivered_races")
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Infer each column's type per result file, with and without markers, to show what turns numbers into text."""
-    lines = delivered_lines(spark, data_dir, "result_lines", csv_dir).withColumn("fields", F.split("line_text", ","))
+    lines = delivered_lines(RawTables(spark, data_dir), "result_lines", csv_dir)
+    lines = lines.withColumn("fields", F.split("line_text", ","))
     complete = F.when(F.size("fields") == len(RESULT_FIELDS), F.col("fields"))
     text = F.col("text")
     width = (
@@ -146,7 +148,11 @@ def _is_ok() -> Column:
 def _store_by_verdict(parsed: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     """Write the typed table and its quarantine, and return every line's outcome as they hold it."""
     out_dir = output_folder(parsed.sparkSession, out_dir)
-    good = replace_table(parsed.where(_is_ok()).drop("line_no", "line_text"), out_dir, name)
+    good = parsed.where(_is_ok()).drop("line_no", "line_text")
     bad = parsed.where(~_is_ok()).select("line_id", "file_name", "line_no", "line_text", "verdict")
-    quarantined = replace_table(bad, out_dir, f"{name}_quarantine")
-    return good.unionByName(quarantined.drop("line_no", "line_text"), allowMissingColumns=True)
+    accepted, quarantined = run_together(
+        parsed.sparkSession,
+        lambda: replace_table(good, out_dir, name),
+        lambda: replace_table(bad, out_dir, f"{name}_quarantine"),
+    )
+    return accepted.unionByName(quarantined.drop("line_no", "line_text"), allowMissingColumns=True)

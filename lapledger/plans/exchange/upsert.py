@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lapledger.operators.joins import lookup
 from lapledger.plans.common import typed_results
 from lapledger.plans.exchange.ingest import OK, RESULT_FIELDS, delivered_lines, parse_result_lines
-from lapledger.sources.folders import join_path, output_folder
+from lapledger.sources.folders import checkpointed, join_path, output_folder
 from lapledger.sources.keyed_table import KeyedTable
 from lapledger.sources.raw import RawTables
 
@@ -28,17 +28,18 @@ def apply_lines(store: KeyedTable, lines: DataFrame) -> DataFrame:
     A line only replaces a row from an earlier line, so deliveries may come twice and in any order.
     """
     good = parse_result_lines(lines).where(F.col("verdict") == OK)
-    winners = good.groupBy("result_id").agg(F.max(F.struct("line_id", *RESULT_FIELDS)).alias("line")).select("line.*")
-    stored = store.read().selectExpr("result_id", "change_kind AS stored_kind", "line_id AS stored_line_id")
-    newer = lookup(winners, stored, ["result_id"]).where("stored_line_id IS NULL OR stored_line_id < line_id")
+    latest_line = F.max(F.struct("line_id", *RESULT_FIELDS)).alias("line")
+    winners = checkpointed(good.groupBy("result_id").agg(latest_line).select("line.*"))
+    stored = store.read(matching=winners).selectExpr("result_id", "change_kind AS stored_kind", "line_id AS stored_id")
+    newer = lookup(winners, stored, ["result_id"], hot=False).where("stored_id IS NULL OR stored_id < line_id")
     change_kind = F.when(F.col("stored_kind").isin("kept", "updated"), "updated").otherwise("inserted")
     return store.upsert(newer.select(*RESULT_FIELDS, change_kind.alias("change_kind"), "line_id"))
 
 
 def results_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all delivered result lines to the stored results, loading those first if the table is new."""
-    store = result_store(spark, out_dir)
+    raw, store = RawTables(spark, data_dir), result_store(spark, out_dir)
     if store.version() < 0:
-        load_results(store, RawTables(spark, data_dir).results)
-    apply_lines(store, delivered_lines(spark, data_dir, "result_lines", csv_dir=None))
+        load_results(store, raw.results)
+    apply_lines(store, delivered_lines(raw, "result_lines", csv_dir=None))
     return store.read()

@@ -9,8 +9,17 @@ from pyspark.sql import functions as F
 from lapledger.functions.numbers import recode
 from lapledger.learning.metrics import class_weighted_metrics, confusion_matrix, regression_metrics
 from lapledger.learning.residuals import smooth_residuals, with_line_residuals
-from lapledger.plans.common import BACK_OF_FIELD, UNCLASSIFIED, in_test_years, typed_results, with_race, with_time_split
-from lapledger.plans.drivers.steps import with_driver_standing
+from lapledger.operators.joins import lookup, lookup_large
+from lapledger.plans.common import (
+    BACK_OF_FIELD,
+    DRIVER_IN_RACE,
+    UNCLASSIFIED,
+    in_test_years,
+    typed_results,
+    with_race,
+    with_time_split,
+)
+from lapledger.plans.drivers.steps import DRIVER_STANDING_COLUMNS, distinct_standings
 from lapledger.plans.forecasts.calls import hit_rates, with_second_place_calls
 from lapledger.sources.folders import checkpointed
 from lapledger.sources.raw import RawTables
@@ -65,7 +74,11 @@ def _grid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _points_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both large tables are cut down to the test years before they meet."""
     raw = RawTables(spark, data_dir)
-    results = with_race(raw.results, raw, "race_year", "race_round").where(in_test_years() & (F.col("race_round") > 0))
+    races = raw.races.where(in_test_years() & (F.col("race_round") > 0)).select("race_id", "race_year", "race_round")
+    results, standings = (lookup(table, races, ["race_id"], "inner") for table in (raw.results, raw.driver_standings))
+    standings = distinct_standings(standings, DRIVER_IN_RACE, DRIVER_STANDING_COLUMNS)
     season_average = F.try_divide("driver_season_points", "race_round").alias("prediction")
-    return with_driver_standing(results, raw).select("result_id", "race_year", "points", season_average)
+    ranked = lookup_large(results, standings, DRIVER_IN_RACE, "inner")
+    return ranked.select("result_id", "race_year", "points", season_average)

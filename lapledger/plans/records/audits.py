@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.operators.joins import lookup
+from lapledger.operators.joins import lookup, lookup_large
 from lapledger.operators.profiling import missing_values
 from lapledger.plans.common import CONSTRUCTOR_IN_RACE, DRIVER_IN_RACE, with_race
 from lapledger.sources.raw import RawTables
@@ -30,12 +30,14 @@ NATURAL_KEYS = {
 }
 
 # Each gap that a result can have: the table that it points to, and by which columns.
-_GAPS = {
+_STANDING_GAPS = {
     "no_driver_standing": ("driver_standings", DRIVER_IN_RACE),
     "no_constructor_standing": ("constructor_standings", CONSTRUCTOR_IN_RACE),
-    "no_driver": ("drivers", ("driver_id",)),
-    "no_constructor": ("constructors", ("constructor_id",)),
-    "no_status": ("statuses", ("status_id",)),
+}
+_ID_GAPS = {
+    "no_driver": ("drivers", "driver_id"),
+    "no_constructor": ("constructors", "constructor_id"),
+    "no_status": ("statuses", "status_id"),
 }
 
 
@@ -47,17 +49,33 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per year how many results point to rows that do not exist, and how many the driver tables keep."""
+    """Show per year how many results point to rows that do not exist, and how many the driver tables keep.
+
+    Drivers, constructors and statuses are looked up once per year and id, not once per result.
+    """
     raw = RawTables(spark, data_dir)
     rows = with_race(raw.results, raw, "race_year", how="left")
-    for gap, (table, keys) in _GAPS.items():
-        rows = lookup(rows, raw.read(table).select(*keys).distinct().withColumn(gap, F.lit(False)), keys)
-    kept = F.isnotnull("race_year") & F.isnotnull("no_driver_standing") & F.isnotnull("no_constructor_standing")
-    return rows.groupBy("race_year").agg(
-        F.count("*").alias("result_count"),
-        *(F.count_if(F.isnull(gap)).alias(gap) for gap in _GAPS),
-        F.count_if(kept).alias("kept_count"),
+    for gap, (table, keys) in _STANDING_GAPS.items():
+        ranked = raw.read(table).select(*keys).distinct().withColumn(gap, F.lit(False))
+        rows = lookup_large(rows, ranked, keys, hot=raw.has_hot_race()).fillna({gap: True})
+    kept = F.isnotnull("race_year") & ~F.col("no_driver_standing") & ~F.col("no_constructor_standing")
+    tallies = {"result_count": F.lit(True), **{gap: F.col(gap) for gap in _STANDING_GAPS}, "kept_count": kept}
+
+    ids = F.posexplode(F.array(*(key for _, key in _ID_GAPS.values()))).alias("kind_no", "id")
+    counts = (F.count_if(condition).alias(name) for name, condition in tallies.items())
+    per_id = rows.select("*", ids).groupBy("race_year", "kind_no", "id").agg(*counts)
+    listed = (
+        raw.read(table).selectExpr(f"{kind_no} AS kind_no", f"{key} AS id", "true AS listed")
+        for kind_no, (table, key) in enumerate(_ID_GAPS.values())
     )
+    checked = lookup(per_id, reduce(DataFrame.union, listed), ["id", "kind_no"])
+
+    # Every result is in there once per kind of id, so the other counts come from the first kind alone.
+    totals = [f"sum(if(kind_no = 0, {name}, 0)) AS {name}" for name in tallies]
+    for kind_no, gap in enumerate(_ID_GAPS):
+        totals.append(f"sum(if(kind_no = {kind_no} AND listed IS NULL, result_count, 0)) AS {gap}")
+    report = checked.groupBy("race_year").agg(*map(F.expr, totals))
+    return report.select("race_year", "result_count", *_STANDING_GAPS, *_ID_GAPS, "kept_count")
 
 
 def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """How many races, entrants and retirements the records hold, exactly or by sketch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.operators.joins import lookup
@@ -44,16 +44,16 @@ def era_participation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("kind_no", "id")
         .agg(F.count_if(in_era).alias("in_era"), F.count("*").alias("ever"))
     )
-    periods = {f"{FIRST_CHAMPIONSHIP_YEAR}_{LAST_TRAINING_YEAR}": F.col("in_era"), "all": F.col("ever")}
-    counts = [
-        F.struct(
-            F.lit(era).alias("era"),
-            F.coalesce(F.sum(F.when(F.col("kind_no") == 0, seen)), F.lit(0)).alias("result_count"),
-            *(F.count_if((F.col("kind_no") == no) & (seen > 0)).alias(f"{kind}_count") for no, kind in enumerate(kinds)),
+
+    def counts(era: str, seen: Column) -> Column:
+        results = F.coalesce(F.sum(F.when(F.col("kind_no") == 0, seen)), F.lit(0))
+        distinct_ids = (
+            F.count_if((F.col("kind_no") == no) & (seen > 0)).alias(f"{kind}_count") for no, kind in enumerate(kinds)
         )
-        for era, seen in periods.items()
-    ]
-    return sightings.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+        return F.struct(F.lit(era).alias("era"), results.alias("result_count"), *distinct_ids)
+
+    eras = (counts(f"{FIRST_CHAMPIONSHIP_YEAR}_{LAST_TRAINING_YEAR}", F.col("in_era")), counts("all", F.col("ever")))
+    return sightings.agg(F.array(*eras).alias("eras")).select(F.inline("eras"))
 
 
 def approx_participation_counts(spark: SparkSession, data_dir: str) -> DataFrame:

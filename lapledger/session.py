@@ -1,17 +1,25 @@
 """The Spark session that the command line uses. Every job also accepts a session of your own."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins carry no hints: adaptive execution measures both sides, then broadcasts or splits.
+    # Adaptive execution measures the sides of a join, then broadcasts one or splits hot partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Spark drops a checkpoint once no DataFrame of this application refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs share most of their steps, so code generated for one is kept for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Noting each expression's call site and rendering each revised plan take longer than planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
@@ -21,3 +29,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object], at_once: int = 8) -> list:
+    """Submit independent steps side by side, so that a narrow one leaves no executor idle.
+
+    Returns their results in order. The steps keep the caller's job group and scheduler pool.
+    """
+    pool = ThreadPoolExecutor(at_once)
+    try:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lapledger.operators.joins import lookup, with_group_aggregates
+from lapledger.operators.groups import with_group_aggregates
+from lapledger.operators.joins import lookup
 from lapledger.operators.ordering import with_running_totals
-from lapledger.sources.folders import checkpointed
+from lapledger.sources.folders import checkpointed, escape_glob
 
 # Quotes are doubled and nothing is trimmed or escaped. A null and an empty text are both an empty field.
 _DIALECT = {
@@ -28,7 +29,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read what ``write_csv`` wrote. A header or value that does not fit ``schema`` is an error."""
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(folder)
+    return reader.csv(escape_glob(folder))
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,4 +52,5 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     pieces = with_group_aggregates(pieces, ["file_name"], {"before_file": F.expr("min(running_lines - lines)")})
     line_id = F.col("running_lines") - (F.col("last_read_no") - F.col("read_no"))
     line_no = (line_id - F.col("before_file")).cast("int")
-    return lookup(lines, pieces, piece).select(line_id.alias("line_id"), "file_name", line_no.alias("line_no"), "line_text")
+    numbered = lookup(lines, pieces, piece).withColumns({"line_id": line_id, "line_no": line_no})
+    return numbered.select("line_id", "file_name", "line_no", "line_text")

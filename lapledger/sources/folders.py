@@ -51,6 +51,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def partition_count(stored_rows: DataFrame) -> int:
+    """The number of partitions of checkpointed rows; asking runs no job."""
+    return stored_rows.rdd.getNumPartitions()
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match a glob pattern; meant for a handful of entries."""
     file_system, path = _resolve(spark, join_path(escape_glob(folder), pattern))
@@ -59,7 +64,7 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 def escape_glob(path: str) -> str:
     """``path`` as a glob pattern that matches only itself."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
 def exists(spark: SparkSession, location: str) -> bool:

@@ -13,9 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapledger.operators.joins import having_match, lookup
+from lapledger.errors import InputError
+from lapledger.operators.joins import broadcast_if_few, lookup
 from lapledger.sources.folders import create_marker, join_path, matching_paths
-from lapledger.sources.raw import InputError
+from lapledger.sources.tables import read_table
 
 # After this many upserts they are folded into a new full copy, which keeps reading cheap.
 MAX_OPEN_CHANGES = 16
@@ -44,13 +45,18 @@ class KeyedTable:
         return max((part.version for part in self._sealed_parts()), default=-1)
 
     def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows as of ``version`` (default: the latest), or just those with a key in ``matching``."""
+        """The rows as of ``version`` (default: the latest), or just those with a key in ``matching``.
+
+        ``matching`` must have unique keys. It is read more than once, so it should be checkpointed.
+        """
         parts = self._live_parts(version)
         if not parts:
             raise InputError(f"no finished table at {self.path}")
+        wanted = None if matching is None else broadcast_if_few(matching.select(*self.keys))
 
         def load(part: _Part) -> DataFrame:
-            return self._load(part) if matching is None else having_match(self._load(part), matching, self.keys)
+            rows = self._load(part)
+            return rows if wanted is None else lookup(rows, wanted, self.keys, "semi", hot=False).select(*rows.columns)
 
         base, *changes = parts
         if not changes:
@@ -60,7 +66,7 @@ class KeyedTable:
             versions = (load(part).withColumn("_version", F.lit(part.version)) for part in changes)
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
             latest = reduce(DataFrame.unionByName, versions).withColumn("_age", age).where("_age = 1")
-        untouched = lookup(load(base), latest.select(*self.keys), self.keys, "anti")
+        untouched = lookup(load(base), latest.select(*self.keys), self.keys, "anti", hot=False)
         return latest.select(*self._schema.names).unionByName(untouched)
 
     def replace(self, rows: DataFrame) -> int:
@@ -103,6 +109,6 @@ class KeyedTable:
         self._schema = rows.schema
 
     def _load(self, part: _Part) -> DataFrame:
-        if self._schema is None:
-            self._schema = self.spark.read.parquet(self._folder(part)).schema
-        return self.spark.read.schema(self._schema).parquet(self._folder(part))
+        rows = read_table(self.spark, self._folder(part), self._schema)
+        self._schema = rows.schema
+        return rows

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapledger.errors import InputError
+from lapledger.operators.skew import hot_columns
 from lapledger.sources.folders import exists, join_path
 from lapledger.sources.schemas import RAW_COLUMNS, raw_schema
-
-
-class InputError(ValueError):
-    """The input cannot be used; the message says what is wrong with it."""
+from lapledger.sources.tables import read_table
 
 
 def _table(name: str) -> property:
@@ -42,26 +42,38 @@ class RawTables:
     def read(self, table: str) -> DataFrame:
         """``table`` under its declared schema."""
         if table not in self._opened:
-            self._opened[table] = self.spark.read.schema(raw_schema(table)).parquet(self.path(table))
+            self._opened[table] = read_table(self.spark, self.path(table), raw_schema(table))
         return self._opened[table]
 
-    def with_results(self, results: DataFrame) -> RawTables:
-        """The same tables with other results, such as those of one delivery."""
-        tables = RawTables(self.spark, self.data_dir)
-        tables._opened = {**self._opened, "results": results}
-        return tables
+    def replacing(self, **tables: DataFrame) -> RawTables:
+        """The same records with other rows for some tables, such as the results of one delivery."""
+        changed = RawTables(self.spark, self.data_dir)
+        changed._opened = {**self._opened, **tables}
+        return changed
+
+    def has_hot_race(self) -> bool:
+        """Whether one race may have more results than a task should get."""
+        return "race_id" in self._hot_result_keys
+
+    def has_hot_driver(self) -> bool:
+        """Whether one driver may have more results than a task should get."""
+        return "driver_id" in self._hot_result_keys
 
     def require(self, tables: Iterable[str]) -> None:
         """Raise one ``InputError`` that names every missing table and column.
 
-        A declared schema reads a missing column as nulls, so a job that stores tables asks first.
+        A declared schema reads a missing column as nulls, so a chain of stored tables asks first.
         """
         problems = []
         for table in tables:
             if not exists(self.spark, self.path(table)):
                 problems.append(f"table {table} is missing: nothing at {self.path(table)}")
                 continue
-            stored = self.spark.read.parquet(self.path(table)).columns
+            stored = read_table(self.spark, self.path(table)).columns
             problems += [f"table {table} lacks column {name}" for name in RAW_COLUMNS[table] if name not in stored]
         if problems:
             raise InputError("; ".join(problems))
+
+    @cached_property
+    def _hot_result_keys(self) -> frozenset[str]:
+        return hot_columns(self.results, ["race_id", "driver_id"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from lapledger.sources.folders import create_marker, exists, fingerprint, join_path, output_folder
 from lapledger.sources.raw import RawTables
-from lapledger.sources.tables import replace_table
+from lapledger.sources.tables import read_table, replace_table
 
 
 class Stages:
@@ -26,7 +26,7 @@ class Stages:
         """The stored table ``name``; ``build`` is called only if it is not finished."""
         path = join_path(self._out_dir, name)
         if exists(self._spark, join_path(path, self._marker)):
-            return self._spark.read.parquet(path)
+            return read_table(self._spark, path)
         stored = replace_table(build(), self._out_dir, name)
         create_marker(self._spark, join_path(path, self._marker))
         return stored

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lapledger.sources.folders import join_path, output_folder
+from lapledger.sources.folders import escape_glob, join_path, output_folder
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """The Parquet table at ``path``, which is taken literally. A known ``schema`` saves Spark a job."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(escape_glob(path))
 
 
 def replace_table(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
@@ -15,7 +21,7 @@ def replace_table(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     spark = rows.sparkSession
     path = join_path(output_folder(spark, out_dir), name)
     rows.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return read_table(spark, path, rows.schema)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

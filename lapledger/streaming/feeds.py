@@ -25,10 +25,10 @@ class Feed:
     def __init__(self, raw: RawTables, table: str, out_dir: str | None, name: str, files_per_batch: int):
         self.spark = raw.spark
         self.folder = join_path(output_folder(raw.spark, out_dir), name)
-        self._schema = raw_schema(table)
         # A file stream takes a plain path only if it is a folder, but a pattern may match a single file too.
         pattern = join_path(escape_glob(raw.data_dir), f"{{{table}}}.parquet")
-        self.rows = raw.spark.readStream.schema(self._schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        reader = raw.spark.readStream.schema(raw_schema(table)).option("maxFilesPerTrigger", files_per_batch)
+        self.rows = reader.parquet(pattern)
 
     def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         """A stored table of this job."""
@@ -67,5 +67,5 @@ def first_sightings(seen: KeyedTable, distinct_rows: DataFrame, batch_no: int) -
     if batch_no > 0:
         distinct_rows = checkpointed(distinct_rows)
         earlier = seen.read(batch_no - 1, matching=distinct_rows)
-        distinct_rows = lookup(distinct_rows, earlier.select(*seen.keys), seen.keys, "anti")
+        distinct_rows = lookup(distinct_rows, earlier.select(*seen.keys), seen.keys, "anti", hot=False)
     return seen.upsert(distinct_rows, batch_no)

@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.numbers import flag
 from lapledger.operators.joins import lookup
-from lapledger.plans.common import CAREER_ORDER, ENTRY, SEASON, UNCLASSIFIED, typed_results, with_constructor_ref, with_race
+from lapledger.plans.common import (
+    CAREER_ORDER,
+    ENTRY,
+    SEASON,
+    UNCLASSIFIED,
+    typed_results,
+    with_constructor_ref,
+    with_race,
+)
 from lapledger.plans.constructors.steps import ENGINE_FAILURE_STATUS, entry_results
 from lapledger.plans.drivers.steps import EARLIER_FINISHES, ID_COLUMNS, with_earlier_seconds
 from lapledger.sources.folders import checkpointed, join_path
@@ -30,7 +38,8 @@ def stream_result_enrichment(
     own_columns = (*ID_COLUMNS, "points", "finish_position", "millis", "fastest_lap_speed")
     race_columns = (*SEASON, "race_round", "circuit_id")
     rows = with_constructor_ref(with_race(typed_results(feed.rows), raw, *race_columns, how="left"), raw)
-    rows = lookup(rows, raw.statuses, ["status_id"]).select(*own_columns, *race_columns, "constructor_ref", "status_text")
+    rows = lookup(rows, raw.statuses, ["status_id"])
+    rows = rows.select(*own_columns, *race_columns, "constructor_ref", "status_text")
 
     # The file sink logs the files of each finished batch, and readers see only those.
     table = join_path(feed.folder, "table")
@@ -57,7 +66,7 @@ def stream_constructor_season_totals(
     }
 
     def summarise(batch: DataFrame, batch_no: int) -> DataFrame:
-        results = entry_results(raw.with_results(batch))
+        results = entry_results(raw.replacing(results=batch))
         seats = checkpointed(results.groupBy(*roster.keys).agg(*(total.alias(name) for name, total in totals.items())))
         newcomers = first_sightings(roster, seats.select(*roster.keys), batch_no).withColumn("unique_drivers", F.lit(1))
         return seats.unionByName(newcomers, allowMissingColumns=True)
