@@ -29,15 +29,16 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
     with connect(data_dir) as connection:
         expected = connection.sql(statement)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert actual.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(actual.collect(), expected.fetchall())
+        schema = list(zip(expected.columns, types))
+        assert actual.dtypes == schema, f"{actual.dtypes} instead of {schema}"
+        assert_same_rows(actual.collect(), expected.fetchall(), data_dir)
 
 
-def assert_same_rows(actual, expected) -> None:
+def assert_same_rows(actual, expected, origin: str = "the result") -> None:
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    assert len(actual) == len(expected), f"{origin} gives {len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
-        assert got == wanted or _close(got, wanted), f"{got} instead of {wanted}"
+        assert got == wanted or _close(got, wanted), f"{origin} gives {got!r:.600} instead of {wanted!r:.600}"
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from lapledger.session import build_session
-from tests.records import odd_records, write_tables
+from tests.records import crowded_records, odd_records, write_tables
+from tests.sessions import as_on_a_cluster
 
 
 @pytest.fixture(scope="session")
@@ -14,37 +15,22 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # With so few rows, the optimising compiler takes more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
 
 
-@pytest.fixture
-def configure(spark):
-    """Change session settings for the length of one test."""
-    before = {}
-
-    def change(settings: dict[str, object]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
-
-
-@pytest.fixture
-def as_on_a_cluster(configure):
-    """Plan as for large tables: nothing is broadcast by itself and small partitions are not merged."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
+@pytest.fixture(scope="session")
+def cluster(spark):
+    return as_on_a_cluster(spark)
 
 
 @pytest.fixture(scope="session")
@@ -63,6 +49,11 @@ def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), odd_records())
 
 
+@pytest.fixture(scope="session")
+def crowded_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("crowded"), crowded_records())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})

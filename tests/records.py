@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from lapledger.operators.skew import LIGHT_GROUP_ROWS
 from lapledger.sources.schemas import RAW_COLUMNS
 
 _ARROW_TYPES = {
@@ -23,7 +24,7 @@ _ARROW_TYPES = {
 # Above 2**53, so that an id which passes through a double loses its last digits.
 BIG = 900_000_000_000_000_001
 
-NOT_NUMBERS = ("\\N", "\\N", "\\N ", None, "", "n/a", " 2", "2 ", "2\n", "-2", "+2", "2e1", "٢", "12345678901", "2.", ".5")
+NOT_NUMBERS = ("\\N", "\\N ", None, "", "n/a", " 2", "2 ", "2\n", "-2", "+2", "2e1", "٢", "12345678901", "2.", ".5")
 AWKWARD_TEXTS = (
     "Plain",
     "plain",
@@ -92,6 +93,24 @@ def odd_records(seed: int = 7) -> dict[str, list[dict]]:
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
 
 
+def crowded_records() -> dict[str, list[dict]]:
+    """The odd records with one result keyed in again so often that its race, driver and team are hot."""
+    tables = odd_records()
+    known = {(row["race_id"], "race_id", row["race_id"]) for row in tables["races"]}
+    for entrant in ("driver", "constructor"):
+        known |= {(row["race_id"], f"{entrant}_id", row[f"{entrant}_id"]) for row in tables[f"{entrant}_standings"]}
+    ranked = next(
+        row
+        for row in tables["results"]
+        if all((row["race_id"], key, row[key]) in known for key in ("race_id", "driver_id", "constructor_id"))
+    )
+    tables["results"] += [
+        {**ranked, "result_id": no, "finish_position": str(no % 7), "millis": str(no) if no % 3 else None}
+        for no in range(LIGHT_GROUP_ROWS + 500)
+    ]
+    return tables
+
+
 def _some(rng: random.Random, rows: Sequence, share: float) -> list:
     return [row for row in rows if rng.random() < share]
 
@@ -139,7 +158,7 @@ def _results(rng: random.Random, races: list[dict]) -> list[dict]:
             "points": rng.choice((0.0, -0.0, 0.0, 0.5, 9.0, 18.0, 25.0)),
             "laps": rng.randrange(70),
             "time_text": rng.choice(("+1.5", "\\N", "x\\Ny", "\\n", "", " ", None)),
-            "millis": number_or_dirt(rng.randrange(999_999_990, 10**9), 0.5 * (race["race_round"] != 1)),
+            "millis": number_or_dirt(rng.randrange(999_000_000, 10**9), 0.5 * (race["race_round"] != 1)),
             "fastest_lap": number_or_dirt(rng.randrange(70), 0.7 * (race["race_year"] > 1960)),
             "fastest_lap_rank": number_or_dirt(place),
             "fastest_lap_time": rng.choice(("1:20.5", "\\N", None)),
@@ -156,9 +175,13 @@ def _noon(race: dict) -> datetime:
 
 
 def _driver(rng: random.Random, driver_id: int, forename: str | None) -> dict:
-    nationality = rng.choice(("Elvish", "elvish ", "\\N", None))
-    surname = rng.choice(("", "", "Vale")) if forename else ""
-    return {"driver_id": driver_id, "driver_ref": "d", "forename": forename, "surname": surname, "nationality": nationality}
+    return {
+        "driver_id": driver_id,
+        "driver_ref": "d",
+        "forename": forename,
+        "nationality": rng.choice(("Elvish", "elvish ", "\\N", None)),
+        "surname": rng.choice(("", "", "Vale")) if forename else "",
+    }
 
 
 def _constructors(rng: random.Random) -> list[dict]:
