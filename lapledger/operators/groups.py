@@ -39,12 +39,12 @@ def latest_in_group(rows: DataFrame, by: Sequence[str], column: str) -> DataFram
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def pivot_mean(rows: DataFrame, by: Sequence[str], key: str, value: str, columns: Mapping[str, int]) -> DataFrame:
+def pivot_mean(rows: DataFrame, by: Sequence[str], key: str, value: str, columns: Mapping[str, object]) -> DataFrame:
     """One row per group with the mean of ``value`` at each ``key``; ``columns`` maps a name to its key.
 
-    Spark's ``pivot`` shuffles a slot for every column, filled or not. Here a group's means travel
-    as a map, with at most one item per column, and spread out after the last shuffle.
+    By itself, ``pivot`` shuffles a slot for every column, filled or not. So the means, at most one
+    per column and group, are brought together first and spread out after the last shuffle.
     """
-    means = rows.where(F.col(key).isin(*columns.values())).groupBy(*by, key).agg(F.avg(value).alias(value))
-    packed = means.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct(key, value))).alias("_means"))
-    return packed.selectExpr(*by, *(f"_means[{number:d}] AS `{name}`" for name, number in columns.items()))
+    keys = list(columns.values())
+    means = rows.where(F.col(key).isin(keys)).groupBy(*by, key).agg(F.avg(value).alias(value))
+    return means.repartition(*by).groupBy(*by).pivot(key, keys).max(value).toDF(*by, *columns)

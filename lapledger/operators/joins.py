@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.sources.folders import checkpointed
+
 # This many keys of a few numbers each take about as much room as Spark broadcasts by itself.
 MAX_BROADCAST_KEYS = 200_000
 
@@ -33,11 +35,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def lookup_large(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", hot: bool = True
 ) -> DataFrame:
-    """A ``lookup`` in a table about as long as ``rows``, which is never worth a broadcast.
+    """A ``lookup`` in a table about as long as ``rows``, which only a hot key makes worth a broadcast.
 
-    Spark goes by file size, and a table of small numbers is twenty times larger in memory.
+    Spark would go by file size, and a table of small numbers is twenty times larger in memory.
     """
-    return lookup(rows, table.hint("merge"), keys, how, hot)
+    return lookup(rows, table if hot else table.hint("merge"), keys, how, hot)
 
 
 def lookup_for_few(few_rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,3 +59,8 @@ def broadcast_if_few(keys: DataFrame, most: int = MAX_BROADCAST_KEYS) -> DataFra
     A large table that is filtered by the keys of a small delivery is then scanned but not shuffled.
     """
     return F.broadcast(keys) if keys.count() <= most else keys
+
+
+def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of ``rows``, computed once and ready to filter large tables by."""
+    return broadcast_if_few(checkpointed(rows.select(*keys).distinct()))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.numbers import differs
-from lapledger.operators.joins import broadcast_if_few, having_match, lookup
+from lapledger.operators.joins import having_match, key_set, lookup
 from lapledger.plans.common import ENTRY, FIRST_LOAD_END, SEASON, recorded_before, with_race
 from lapledger.plans.constructors.steps import (
     CIRCUIT_COLUMNS,
@@ -21,7 +21,7 @@ from lapledger.plans.constructors.steps import (
     with_entry_facts,
     with_history,
 )
-from lapledger.sources.folders import checkpointed, join_path, output_folder
+from lapledger.sources.folders import join_path, output_folder
 from lapledger.sources.keyed_table import KeyedTable
 from lapledger.sources.raw import RawTables
 
@@ -42,8 +42,7 @@ def merge_results(store: KeyedTable, raw: RawTables, delivered: DataFrame) -> Da
     twice however often it comes. Their constructors' later entries then get their lags repaired.
     Only rows that come out different are written, and those are returned.
     """
-    entries = with_race(delivered, raw, *SEASON).where(in_study_years()).select(*ENTRY).distinct()
-    touched = broadcast_if_few(checkpointed(entries))
+    touched = key_set(with_race(delivered, raw, *SEASON).where(in_study_years()), ENTRY)
     seasons = raw.replacing(races=having_match(raw.races, touched, SEASON))
     renewed = season_features(seasons, lookup(entry_results(seasons), touched, ENTRY, "semi"))
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.operators.joins import broadcast_if_few, having_match, lookup, lookup_large
+from lapledger.operators.joins import key_set, lookup, lookup_large
 from lapledger.operators.skew import hot_columns
 from lapledger.plans.common import FIRST_LOAD_END, recorded_before
 from lapledger.plans.drivers.steps import EARLIER_FINISHES, FEATURE_COLUMNS, GAP_CODES, add_form, impute, join_results
@@ -40,12 +40,11 @@ def merge_results(store: KeyedTable, delivery: RawTables) -> DataFrame:
     stored = store.read().withColumn("before", F.struct(*_REPAIRABLE))
     delivered = _timed_results(delivery).fillna(GAP_CODES)
     new = checkpointed(lookup_large(delivered, stored.select("result_id"), ["result_id"], "anti", hot=False))
-    touched = broadcast_if_few(new.select("race_id", "driver_id"))
-    drivers = touched.select("driver_id").distinct()
+    races, drivers = key_set(new, ["race_id"]), key_set(new, ["driver_id"])
 
     careers = new.unionByName(lookup(stored, drivers, ["driver_id"], "semi"), allowMissingColumns=True)
     careers = add_form(careers, hot_driver=bool(hot_columns(careers, ["driver_id"])))
-    same_races = having_match(stored, touched, ["race_id"])
+    same_races = lookup(stored, races, ["race_id"], "semi")
     untimed_rivals = lookup(same_races.where(F.isnull("timed_duration")), drivers, ["driver_id"], "anti")
     whole_races = new.unionByName(same_races, allowMissingColumns=True)
     repaired = _renew_durations(careers.unionByName(untimed_rivals), whole_races)

@@ -111,8 +111,7 @@ def pit_totals(distinct_stops: DataFrame) -> DataFrame:
 
 def mean_pit_time() -> Column:
     """The mean of ``pit_totals`` in whole milliseconds, halves away from zero, in exact arithmetic."""
-    total = F.col("tot_pit_ms").cast("decimal(19, 0)")
-    return F.round(F.try_divide(total, F.col("timed_stops"))).cast("bigint")
+    return F.expr("tot_pit_ms div timed_stops + 2 * (tot_pit_ms % timed_stops) div timed_stops")
 
 
 def impute(joined: DataFrame, hot_race: bool) -> DataFrame:

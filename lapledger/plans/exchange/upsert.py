@@ -36,10 +36,15 @@ def apply_lines(store: KeyedTable, lines: DataFrame) -> DataFrame:
     return store.upsert(newer.select(*RESULT_FIELDS, change_kind.alias("change_kind"), "line_id"))
 
 
-def results_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all delivered result lines to the stored results, loading those first if the table is new."""
+def results_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
+    """Apply all delivered result lines to the stored results, loading those first if the table is new.
+
+    A ``csv_dir`` must keep all files ever delivered, under names that sort in the order of delivery.
+    """
     raw, store = RawTables(spark, data_dir), result_store(spark, out_dir)
     if store.version() < 0:
         load_results(store, raw.results)
-    apply_lines(store, delivered_lines(raw, "result_lines", csv_dir=None))
+    apply_lines(store, delivered_lines(raw, "result_lines", csv_dir))
     return store.read()

@@ -31,11 +31,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Into how many tasks the session cuts a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def run_together(spark: SparkSession, *steps: Callable[[], object], at_once: int = 8) -> list:
     """Submit independent steps side by side, so that a narrow one leaves no executor idle.
 

@@ -42,6 +42,7 @@ AWKWARD_TEXTS = (
     "two\nlines",
     "carriage\r\nreturn\r",
     "#hash",
+    '\x00"\x00\x00',
     "null",
     "Ωμέγα é \U0001f3c1",
     "ﬁ",

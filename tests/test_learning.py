@@ -179,10 +179,10 @@ def test_the_smooth_matches_row_by_row_lowess(spark, case):
 def test_a_classifying_forest_pools_its_groves_and_answers_in_the_labels_it_saw(spark, sample):
     x, _ = sample
     rows = labelled(spark, x, np.select([x[:, 0] < -0.5, x[:, 0] < 0.5], [-3, 20], 999_999_999))
-    settings = ForestSettings("label", tuple(FEATURES), classify=True, features_per_split=2, trees=31)
+    settings = ForestSettings("label", tuple(FEATURES), classify=True, features_per_split=2, trees=51)
     forest = grow_forest(training_rows(rows.where("fold != 0"), "id"), settings)
     calls = forest.predict(rows.where("fold = 0")).withColumn("unseen", chance_of(7)).toPandas()
-    assert [grove.getNumTrees for grove in forest.groves] == [16, 15]
+    assert [grove.getNumTrees for grove in forest.groves] == [26, 25]
     assert (calls.prediction == calls.label).mean() > 0.9 and not calls.unseen.any()
     assert [sum(chances.values()) for chances in calls.probabilities] == pytest.approx([1] * len(calls))
     assert forest.importances()["a"] > 0.8 and sum(forest.importances().values()) == pytest.approx(1)
