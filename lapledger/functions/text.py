@@ -24,7 +24,8 @@ def matches(text: Column, pattern: str) -> Column:
 def to_number(text: Column, data_type: str) -> Column:
     """Read plain digits as ``data_type``; signs, blanks, markers and words give null."""
     pattern = DECIMAL_NUMBER if data_type == "double" else WHOLE_NUMBER
-    return F.when(matches(text, pattern), text.cast(data_type))
+    # The frequent markers sort after all digits, so a comparison spares them the slower match.
+    return F.when((text < ":") & matches(text, pattern), text.cast(data_type))
 
 
 def has_marker(text: Column) -> Column:

@@ -13,6 +13,7 @@ from lapledger.operators.scaling import Scaler
 from lapledger.sources.tables import read_table, small_frame
 
 INTERCEPT = "intercept"
+SCORE_DECIMALS = 6
 
 _SAVED_SCHEMA = "features array<string>, coefficients array<double>, intercept double"
 
@@ -54,6 +55,10 @@ class LinearModel:
         """The features times their coefficients, without the intercept."""
         return sum((weight * F.col(name) for name, weight in self.coefficients.items()), F.lit(0.0))
 
+    def rounded_sum(self) -> Column:
+        """The score to rank rows by. Sums that are equal on paper tie, instead of differing in the last bit."""
+        return F.round(self.weighted_sum(), SCORE_DECIMALS)
+
     def log_odds(self) -> Column:
         """The model's value; positive values speak for class 1."""
         return self.weighted_sum() + self.intercept

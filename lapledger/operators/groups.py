@@ -5,27 +5,31 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapledger.operators.joins import lookup
+from lapledger.operators.skew import EVEN, Skew
+
 _GROUP = "_group"
 
 
 def with_group_aggregates(
-    rows: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column], hot: bool = True
+    rows: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column], skew: Skew | None = None
 ) -> DataFrame:
     """Put aggregates of each row's group beside it; null keys form a group like any other.
 
-    A window reads ``rows`` once but gathers each group in one task. If a group may be ``hot``, the
-    groups are combined before the shuffle instead, and joined back on a key that Spark can split.
+    A window reads ``rows`` once but gathers each group in one task, so it serves only even groups.
+    Others are combined before the shuffle and joined back, on a packed key that Spark can split.
     """
-    if not hot:
+    if skew == EVEN:
         return rows.withColumns({name: value.over(Window.partitionBy(*by)) for name, value in aggregates.items()})
     group = F.struct(*by).alias(_GROUP)
     summary = rows.groupBy(*by).agg(*(value.alias(name) for name, value in aggregates.items()))
-    return rows.select("*", group).join(summary.select(group, *aggregates), _GROUP, "left").drop(_GROUP)
+    joined = lookup(rows.select("*", group), summary.select(group, *aggregates), [_GROUP], "left", skew or EVEN)
+    return joined.drop(_GROUP)
 
 
-def fill_with_group_mean(rows: DataFrame, by: Sequence[str], column: str, hot: bool = True) -> DataFrame:
+def fill_with_group_mean(rows: DataFrame, by: Sequence[str], column: str, skew: Skew | None = None) -> DataFrame:
     """Replace the nulls of ``column`` by the mean of their group. They stay if it has no value."""
-    with_mean = with_group_aggregates(rows, by, {"_mean": F.avg(column)}, hot)
+    with_mean = with_group_aggregates(rows, by, {"_mean": F.avg(column)}, skew)
     return with_mean.withColumn(column, F.coalesce(column, "_mean")).drop("_mean")
 
 

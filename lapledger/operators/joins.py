@@ -1,10 +1,8 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows.
 
 Races, drivers and constructors all grow with the data, so nothing is broadcast unless Spark has
-measured it, a count has checked it or a limit bounds it. Otherwise both sides are shuffled and
-Spark splits oversized partitions. It splits them only if both sides come straight from a shuffle
-and no later step leans on the join's partitioning. A join on the plain keys of an aggregate breaks
-that condition without a sign; a join on a key of its own always meets it.
+sized it, a count has checked it or a limit bounds it. Otherwise both sides are shuffled, and a hot
+key is either salted or split by Spark's adaptive execution.
 """
 
 from collections.abc import Sequence
@@ -12,34 +10,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.operators.skew import EVEN, Skew
 from lapledger.sources.folders import checkpointed
 
 # This many keys of a few numbers each take about as much room as Spark broadcasts by itself.
 MAX_BROADCAST_KEYS = 200_000
 
-_JOIN_KEY = "_join_key"
+_EXTRA_KEY = "_extra_key"
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", hot: bool = True) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has at most one row per key.
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", skew: Skew | None = None
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` that has at most one row per key: ``left``, ``inner``, ``semi`` or ``anti``.
 
-    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. If no key of ``rows`` is ``hot``, the join
-    shares its shuffles with the steps before and after it that use the same keys.
+    With the ``skew`` of ``rows`` unknown, splitting is left to Spark. It splits a join only if both
+    sides come straight from a shuffle and no later step leans on its partitioning, so the join gets
+    a key of its own. Spark goes by compressed bytes and underrates masses of equal rows; where
+    those can occur, measure the skew.
     """
-    if not hot:
+    if skew == EVEN:
         return rows.join(table, list(keys), how)
-    own_key = F.col(keys[0]).alias(_JOIN_KEY)
-    return rows.select("*", own_key).join(table.select("*", own_key), [*keys, _JOIN_KEY], how).drop(_JOIN_KEY)
+    ours, theirs = (F.col(keys[0]),) * 2 if skew is None else (skew.own_piece(keys), skew.every_piece(keys))
+    joined = rows.withColumn(_EXTRA_KEY, ours).join(table.withColumn(_EXTRA_KEY, theirs), [*keys, _EXTRA_KEY], how)
+    return joined.drop(_EXTRA_KEY)
 
 
-def lookup_large(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", hot: bool = True
-) -> DataFrame:
-    """A ``lookup`` in a table about as long as ``rows``, which only a hot key makes worth a broadcast.
+def lookup_large(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, skew: Skew) -> DataFrame:
+    """A ``lookup`` in a table about as long as ``rows``, which is never worth a broadcast.
 
     Spark would go by file size, and a table of small numbers is twenty times larger in memory.
     """
-    return lookup(rows, table if hot else table.hint("merge"), keys, how, hot)
+    return lookup(rows, table.hint("merge"), keys, how, skew)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark will broadcast ``table`` by itself, which makes hot keys harmless. Runs no job."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def lookup_for_few(few_rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapledger.operators.skew import LIGHT_GROUP_ROWS
+from lapledger.operators.skew import EVEN, LIGHT_GROUP_ROWS, Skew
 from lapledger.sources.folders import checkpointed, partition_count
 
 _SLICE = "_slice"
@@ -62,15 +62,15 @@ def with_lags(
     order: Order,
     lags: Mapping[str, tuple[str, int]],
     default: object = None,
-    hot: bool = True,
+    skew: Skew | None = None,
     block_rows: int = LIGHT_GROUP_ROWS,
 ) -> DataFrame:
     """Add values of earlier rows in the group. ``lags`` maps a new name to (column, rows back).
 
-    If a group may be ``hot``, the sorted rows are cut into blocks first, and the last rows of a
-    block are lent to the next one. That costs one more sort.
+    Unless the groups are known to be even, the sorted rows are cut into blocks first, and the last
+    rows of a block are lent to the next one. That costs one more sort.
     """
-    if not hot:
+    if skew == EVEN:
         window = Window.partitionBy(*by).orderBy(*order)
         return rows.withColumns({name: F.lag(*lag, default).over(window) for name, lag in lags.items()})
 
@@ -79,7 +79,7 @@ def with_lags(
     own_block = F.expr(f"{_POSITION} div {block_rows}")
     last_borrower = F.expr(f"({_POSITION} + {reach}) div {block_rows}")
     lent = numbered.withColumn(_BLOCK, F.explode(F.sequence(own_block, last_borrower)))
-    lagged = with_lags(lent, [*by, _BLOCK], [_POSITION], lags, default, hot=False)
+    lagged = with_lags(lent, [*by, _BLOCK], [_POSITION], lags, default, EVEN)
     return lagged.where(F.col(_BLOCK) == own_block).drop(_BLOCK, _POSITION)
 
 

@@ -1,29 +1,63 @@
-"""Telling whether a key is hot: whether it holds more rows than one task should get.
+"""Measuring whether a key is hot: whether it holds more rows than one task should get.
 
-Joins, group aggregates and lags all take a ``hot`` argument. It defaults to the plan that copes
-with such a key; a caller that has ruled one out gets a plan with fewer shuffles. Both plans give
-the same rows.
+Joins, group aggregates and lags take the outcome as their ``skew`` argument. ``EVEN`` gives the
+plan with the fewest shuffles, a measured skew has its hot keys salted, and ``None`` means unknown,
+which gives a plan that copes with hot keys unseen. All three return the same rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A group of this many rows is no burden for one task, however small the table is.
 LIGHT_GROUP_ROWS = 5_000
 
-_BUCKETS_PER_TASK = 4
+_BUCKETS_PER_TASK = 8
+_PIECES_PER_TASK = 4
 
 
-def hot_columns(rows: DataFrame, columns: Sequence[str]) -> frozenset[str]:
-    """Those of ``columns`` in which one value may hold more than a task's even share of the rows.
+@dataclass(frozen=True)
+class Skew:
+    """Into how many ``pieces`` each hot hash bucket of a key is cut, by the hash of column ``row_id``."""
 
-    One scan counts the rows by hash bucket, so only a few numbers per task are shuffled and
-    collected. A bucket is at least as large as any value in it, so no hot value is missed.
+    pieces: Mapping[int, int] = field(default_factory=dict)
+    buckets: int = 1
+    row_id: str | None = None
+
+    def own_piece(self, keys: Sequence[str]) -> Column:
+        """The piece that a row goes to; always 0 unless its key is in a hot bucket."""
+        return F.pmod(F.hash(self.row_id), self._piece_count(keys))
+
+    def every_piece(self, keys: Sequence[str]) -> Column:
+        """Repeats a row of the other side once for each piece of its key."""
+        return F.explode(F.sequence(F.lit(0), self._piece_count(keys) - 1))
+
+    def _piece_count(self, keys: Sequence[str]) -> Column:
+        counts = F.create_map(*(F.lit(number) for item in self.pieces.items() for number in item))
+        return F.coalesce(counts[_bucket(keys, self.buckets)], F.lit(1))
+
+
+EVEN = Skew()
+
+
+def measure_skew(rows: DataFrame, keys: Sequence[str], row_id: str | None = None) -> Skew:
+    """``EVEN``, unless a value of ``keys`` may hold more than a task's even share of the rows.
+
+    One scan of the keys counts the rows by hash bucket, so only a few numbers per task are shuffled
+    and collected. A bucket is at least as large as any value in it, so no hot value is missed. There
+    are fewer pieces than buckets, so salting at most doubles a table with one row per key.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = F.array(*(F.pmod(F.xxhash64(name), F.lit(_BUCKETS_PER_TASK * tasks)) for name in columns))
-    counts = rows.select(F.posexplode(buckets).alias("no", "bucket")).groupBy("no", "bucket").count().collect()
-    even_share = sum(count for _, _, count in counts) / len(columns) / tasks
-    return frozenset(columns[no] for no, _, count in counts if count > max(LIGHT_GROUP_ROWS, even_share))
+    buckets = _BUCKETS_PER_TASK * tasks
+    sizes = dict(rows.groupBy(_bucket(keys, buckets)).count().collect())
+    fair_size = max(LIGHT_GROUP_ROWS, sum(sizes.values()) / tasks)
+    pieces = {bucket: ceil(_PIECES_PER_TASK * size / fair_size) for bucket, size in sizes.items() if size > fair_size}
+    return Skew(pieces, buckets, row_id) if pieces else EVEN
+
+
+def _bucket(keys: Sequence[str], buckets: int) -> Column:
+    """A struct hashes like its fields, so keys may also come packed into one."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")

@@ -1,7 +1,7 @@
 """The inputs of the champion models and the reports on the published one in DuckDB SQL."""
 
 from lapledger.plans.constructors.sql import CONSTRUCTOR_FEATURES_SCALED, CONSTRUCTOR_SEASON_FEATURES
-from lapledger.plans.sql import SPLIT_NAME
+from lapledger.plans.sql import SPLIT_NAME, roc_areas_of, weighted_metrics_of
 
 CHAMPION_FIXED_SCORES = f"""
 SELECT *, 1 / (1 + exp(7.9137 - 5.93 * race_count - 2.75 * lag1_avg)) AS prob_1, (prob_1 > 0.5)::INT AS prediction
@@ -10,6 +10,17 @@ FROM (SELECT series_id, race_year, constructor_id, constructor_ref,
       FROM ({CONSTRUCTOR_FEATURES_SCALED}) LEFT JOIN constructors USING (constructor_id))
 """
 
+_SPLIT_SCORES = f"""
+SELECT *, {SPLIT_NAME} AS split_name, round(5.93 * race_count + 2.75 * lag1_avg, 6) AS score
+FROM ({CHAMPION_FIXED_SCORES})
+"""
+
+CHAMPION_FIXED_METRICS = f"""
+SELECT * EXCLUDE (positives, negatives)
+FROM ({weighted_metrics_of(_SPLIT_SCORES, "champion", "prediction")})
+JOIN ({roc_areas_of(_SPLIT_SCORES, "champion")}) USING (split_name)
+"""
+
 CHAMPION_PROBABILITY_SURFACE = f"""
 SELECT least(floor(10 * race_count + 1e-9), 9)::INT AS race_count_cell,
        least(floor(10 * lag1_avg + 1e-9), 9)::INT AS lag1_avg_cell,

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from lapledger.functions.numbers import flag
 from lapledger.functions.text import without_marker
 from lapledger.operators.groups import latest_in_group, pivot_mean
-from lapledger.operators.joins import having_match, lookup, lookup_large
+from lapledger.operators.joins import having_match, lookup_large
 from lapledger.operators.ordering import with_lags
 from lapledger.operators.scaling import min_max_by_group
+from lapledger.operators.skew import EVEN
 from lapledger.plans.common import (
     CONSTRUCTOR_IN_RACE,
     ENTRY,
     FIRST_YEAR,
     LAST_TEST_YEAR,
     SEASON,
+    standings_after,
     typed_results,
     with_constructor_ref,
     with_race,
@@ -129,15 +131,15 @@ def champions(raw: RawTables) -> DataFrame:
 
 
 def final_standings(raw: RawTables) -> DataFrame:
-    """The standings of each season's last round that has any, copies included."""
+    """The standings of each season's last round that has any. Copies may remain."""
     races = raw.races.select("race_id", *SEASON, "race_round")
     finales = latest_in_group(having_match(races, raw.constructor_standings, ["race_id"]), SEASON, "race_round")
-    return lookup(raw.constructor_standings, finales, ["race_id"], "inner")
+    return standings_after(finales, raw.constructor_standings)
 
 
 def with_entry_facts(entries: DataFrame, facts: DataFrame) -> DataFrame:
     """Add the columns of ``facts``. Both sides have one row per entry, so no key can be hot."""
-    return lookup_large(entries, facts, ENTRY, hot=False)
+    return lookup_large(entries, facts, ENTRY, "left", EVEN)
 
 
 def with_season_outcome(entries: DataFrame, raw: RawTables) -> DataFrame:
@@ -156,13 +158,13 @@ def with_history(entries: DataFrame, lags: Iterable[str] = tuple(LAGS)) -> DataF
 
     A constructor has one entry per series and year, so no window holds more rows than there are years.
     """
-    return with_lags(entries, HISTORY, ["race_year"], {name: LAGS[name] for name in lags}, hot=False)
+    return with_lags(entries, HISTORY, ["race_year"], {name: LAGS[name] for name in lags}, skew=EVEN)
 
 
 def with_circuit_wins(entries: DataFrame, raw: RawTables) -> DataFrame:
     """Add ``gp_<circuit>``: season-to-date wins after racing there, averaged over the visits."""
-    standings = raw.constructor_standings.select(*CONSTRUCTOR_IN_RACE, "wins")
-    visits = with_race(standings, raw, *SEASON, "circuit_id").where(in_study_years()).distinct()
+    races = raw.races.where(in_study_years()).select("race_id", *SEASON, "circuit_id")
+    visits = standings_after(races, raw.constructor_standings.select(*CONSTRUCTOR_IN_RACE, "wins")).distinct()
     return with_entry_facts(entries, pivot_mean(visits, ENTRY, "circuit_id", "wins", CIRCUIT_COLUMNS))
 
 

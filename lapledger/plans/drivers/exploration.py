@@ -15,7 +15,7 @@ RESULTS_VIEW = "prepared_driver_results"
 def register_results_view(raw: RawTables, name: str = RESULTS_VIEW) -> None:
     """Offer SQL users the ranked results, each beside its race's full distance and mean duration."""
     race_facts = {"max_race_laps": F.max("laps"), "avg_race_duration": F.avg("race_duration")}
-    rows = with_group_aggregates(ranked_results(raw), ["race_id"], race_facts, raw.has_hot_race())
+    rows = with_group_aggregates(ranked_results(raw), ["race_id"], race_facts, raw.result_skew("race_id"))
     filled = rows.withColumn("race_duration", F.coalesce("race_duration", "avg_race_duration"))
     filled.fillna({"finish_position": UNCLASSIFIED}).createOrReplaceTempView(name)
 
@@ -53,5 +53,5 @@ def result_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def _readable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable table without its names, which are no measures and would cost three joins."""
     raw = RawTables(spark, data_dir)
-    filled = impute(ranked_results(raw), raw.has_hot_race())
+    filled = impute(ranked_results(raw), raw.result_skew("race_id"))
     return filled.select(*(name for name in READABLE_COLUMNS if name in filled.columns))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.operators.joins import key_set, lookup, lookup_large
-from lapledger.operators.skew import hot_columns
+from lapledger.operators.skew import EVEN, measure_skew
 from lapledger.plans.common import FIRST_LOAD_END, recorded_before
 from lapledger.plans.drivers.steps import EARLIER_FINISHES, FEATURE_COLUMNS, GAP_CODES, add_form, impute, join_results
 from lapledger.sources.folders import checkpointed, join_path, output_folder
@@ -26,8 +26,8 @@ def feature_store(spark: SparkSession, out_dir: str | None) -> KeyedTable:
 
 def build_features(store: KeyedTable, raw: RawTables) -> int:
     """Fill ``store`` from all results in ``raw`` and return its version."""
-    imputed = impute(_timed_results(raw), raw.has_hot_race())
-    return store.replace(add_form(imputed, raw.has_hot_driver()).select(*_STORED_COLUMNS))
+    imputed = impute(_timed_results(raw), raw.result_skew("race_id"))
+    return store.replace(add_form(imputed, raw.result_skew("driver_id")).select(*_STORED_COLUMNS))
 
 
 def merge_results(store: KeyedTable, delivery: RawTables) -> DataFrame:
@@ -39,11 +39,11 @@ def merge_results(store: KeyedTable, delivery: RawTables) -> DataFrame:
     """
     stored = store.read().withColumn("before", F.struct(*_REPAIRABLE))
     delivered = _timed_results(delivery).fillna(GAP_CODES)
-    new = checkpointed(lookup_large(delivered, stored.select("result_id"), ["result_id"], "anti", hot=False))
+    new = checkpointed(lookup_large(delivered, stored.select("result_id"), ["result_id"], "anti", EVEN))
     races, drivers = key_set(new, ["race_id"]), key_set(new, ["driver_id"])
 
     careers = new.unionByName(lookup(stored, drivers, ["driver_id"], "semi"), allowMissingColumns=True)
-    careers = add_form(careers, hot_driver=bool(hot_columns(careers, ["driver_id"])))
+    careers = add_form(careers, measure_skew(careers, ["driver_id"]))
     same_races = lookup(stored, races, ["race_id"], "semi")
     untimed_rivals = lookup(same_races.where(F.isnull("timed_duration")), drivers, ["driver_id"], "anti")
     whole_races = new.unionByName(same_races, allowMissingColumns=True)
@@ -67,7 +67,7 @@ def driver_features_late_merge(
     first_load = store.read(version=0).select("result_id", F.struct(*_REPAIRABLE).alias("before"))
     unchanged = F.struct(*_REPAIRABLE) == F.col("before")
     change_kind = F.when(F.isnull("before"), "inserted").when(unchanged, "kept").otherwise("updated")
-    return lookup_large(store.read(), first_load, ["result_id"], hot=False).select(
+    return lookup_large(store.read(), first_load, ["result_id"], "left", EVEN).select(
         "result_id", "driver_id", "race_date", "finish_position", *_REPAIRABLE, change_kind.alias("change_kind")
     )
 

@@ -1,8 +1,8 @@
 """The steps from raw results to the joined, imputed, readable and feature tables.
 
 The joins are ordered so that neighbours share a shuffle: driver standings and pit stops both go by
-race and driver, and the races come last, where the race means need the same partitioning. If a
-check of the results finds a hot race or driver, each step takes a form that can be split instead.
+race and driver, and the races come last, where the race means need the same partitioning. Only
+where the results turn out to have a hot race or driver do the steps spend shuffles on splitting it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from lapledger.functions.numbers import flag
 from lapledger.operators.groups import fill_with_group_mean
 from lapledger.operators.joins import lookup_large
 from lapledger.operators.ordering import with_lags
+from lapledger.operators.skew import Skew
 from lapledger.plans.common import (
     CAREER_ORDER,
     CONSTRUCTOR_IN_RACE,
@@ -78,15 +79,15 @@ GAP_CODES = {
 
 def ranked_results(raw: RawTables) -> DataFrame:
     """The typed results that have a race and both standings, with the columns of all three."""
-    return _with_race_day(_with_standings(raw), raw)
+    return with_race(_with_standings(raw), raw, "race_year", "race_round", "race_date")
 
 
 def join_results(raw: RawTables) -> DataFrame:
     """The joined table: each ranked result with its pit stop summary, gaps left as nulls."""
     stops = raw.pit_stops.select(*DRIVER_IN_RACE, "stop_no", "lap", "millis").distinct()
     pits = pit_totals(stops).withColumn("avg_pit_ms", mean_pit_time())
-    rows = lookup_large(_with_standings(raw), pits, DRIVER_IN_RACE, hot=raw.has_hot_race())
-    return _with_race_day(rows, raw).select(*JOINED_COLUMNS)
+    rows = lookup_large(_with_standings(raw), pits, DRIVER_IN_RACE, "left", raw.result_skew(*DRIVER_IN_RACE))
+    return with_race(rows, raw, "race_year", "race_date").select(*JOINED_COLUMNS)
 
 
 def distinct_standings(standings: DataFrame, keys: tuple[str, ...], names: tuple[str, ...]) -> DataFrame:
@@ -114,27 +115,27 @@ def mean_pit_time() -> Column:
     return F.expr("tot_pit_ms div timed_stops + 2 * (tot_pit_ms % timed_stops) div timed_stops")
 
 
-def impute(joined: DataFrame, hot_race: bool) -> DataFrame:
+def impute(joined: DataFrame, race_skew: Skew) -> DataFrame:
     """The imputed table: fixed codes for most gaps, the race's mean for a missing duration."""
     codes = {name: code for name, code in GAP_CODES.items() if name in joined.columns}
-    return fill_with_group_mean(joined.fillna(codes), ["race_id"], "race_duration", hot_race)
+    return fill_with_group_mean(joined.fillna(codes), ["race_id"], "race_duration", race_skew)
 
 
 def imputed_results(raw: RawTables) -> DataFrame:
     """The imputed table straight from the raw tables."""
-    return impute(join_results(raw), raw.has_hot_race())
+    return impute(join_results(raw), raw.result_skew("race_id"))
 
 
 def add_names(imputed: DataFrame, raw: RawTables) -> DataFrame:
     """The readable table: names in place of driver and constructor ids."""
-    rows = with_race(imputed, raw, "race_name", "race_round", how="left", hot=raw.has_hot_race())
+    rows = with_race(imputed, raw, "race_name", "race_round", how="left")
     return with_entrant_names(rows, raw).select(*READABLE_COLUMNS)
 
 
-def add_form(rows: DataFrame, hot_driver: bool) -> DataFrame:
+def add_form(rows: DataFrame, driver_skew: Skew) -> DataFrame:
     """Add the second-place label and each driver's three finishes before the row."""
     lags = {name: ("finish_position", back) for back, name in enumerate(EARLIER_FINISHES, start=1)}
-    history = with_lags(rows, ["driver_id"], CAREER_ORDER, lags, UNCLASSIFIED, hot_driver)
+    history = with_lags(rows, ["driver_id"], CAREER_ORDER, lags, UNCLASSIFIED, driver_skew)
     is_second = F.col("finish_position") == 2
     label = {"second_place": flag(is_second), "second_place_cat": F.when(is_second, "yes").otherwise("No")}
     return with_earlier_seconds(history.withColumns(label))
@@ -148,7 +149,7 @@ def with_earlier_seconds(rows: DataFrame) -> DataFrame:
 
 def form_features(raw: RawTables) -> DataFrame:
     """The feature table straight from the raw tables."""
-    return add_form(imputed_results(raw), raw.has_hot_driver()).select(*FEATURE_COLUMNS)
+    return add_form(imputed_results(raw), raw.result_skew("driver_id")).select(*FEATURE_COLUMNS)
 
 
 def _with_standings(raw: RawTables) -> DataFrame:
@@ -157,9 +158,5 @@ def _with_standings(raw: RawTables) -> DataFrame:
         (raw.constructor_standings, CONSTRUCTOR_IN_RACE, CONSTRUCTOR_STANDING_COLUMNS),
         (raw.driver_standings, DRIVER_IN_RACE, DRIVER_STANDING_COLUMNS),
     ):
-        rows = lookup_large(rows, distinct_standings(standings, keys, names), keys, "inner", raw.has_hot_race())
+        rows = lookup_large(rows, distinct_standings(standings, keys, names), keys, "inner", raw.result_skew(*keys))
     return rows
-
-
-def _with_race_day(rows: DataFrame, raw: RawTables) -> DataFrame:
-    return with_race(rows, raw, "race_year", "race_round", "race_date", hot=raw.has_hot_race())

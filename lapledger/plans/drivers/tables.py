@@ -51,11 +51,11 @@ def driver_tables_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     raw = RawTables(spark, data_dir)
     stages = Stages(raw, _INPUTS, out_dir)
     joined = stages.table(JOINED_TABLE, lambda: join_results(raw))
-    imputed = stages.table(IMPUTED_TABLE, lambda: impute(joined, raw.has_hot_race()))
+    imputed = stages.table(IMPUTED_TABLE, lambda: impute(joined, raw.result_skew("race_id")))
     readable, features = run_together(
         spark,
         lambda: stages.table(READABLE_TABLE, lambda: add_names(imputed, raw)),
-        lambda: stages.table(FEATURE_TABLE, lambda: add_form(imputed, raw.has_hot_driver())),
+        lambda: stages.table(FEATURE_TABLE, lambda: add_form(imputed, raw.result_skew("driver_id"))),
     )
 
     stored = {"joined": joined, "imputed": imputed, "readable": readable, "features": features}

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.operators.joins import lookup
+from lapledger.operators.skew import EVEN
 from lapledger.plans.common import typed_results
 from lapledger.plans.exchange.ingest import OK, RESULT_FIELDS, delivered_lines, parse_result_lines
 from lapledger.sources.folders import checkpointed, join_path, output_folder
@@ -31,7 +32,7 @@ def apply_lines(store: KeyedTable, lines: DataFrame) -> DataFrame:
     latest_line = F.max(F.struct("line_id", *RESULT_FIELDS)).alias("line")
     winners = checkpointed(good.groupBy("result_id").agg(latest_line).select("line.*"))
     stored = store.read(matching=winners).selectExpr("result_id", "change_kind AS stored_kind", "line_id AS stored_id")
-    newer = lookup(winners, stored, ["result_id"], hot=False).where("stored_id IS NULL OR stored_id < line_id")
+    newer = lookup(winners, stored, ["result_id"], skew=EVEN).where("stored_id IS NULL OR stored_id < line_id")
     change_kind = F.when(F.col("stored_kind").isin("kept", "updated"), "updated").otherwise("inserted")
     return store.upsert(newer.select(*RESULT_FIELDS, change_kind.alias("change_kind"), "line_id"))
 

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from lapledger.functions.numbers import recode
 from lapledger.learning.metrics import class_weighted_metrics, confusion_matrix, regression_metrics
 from lapledger.learning.residuals import smooth_residuals, with_line_residuals
-from lapledger.operators.joins import lookup, lookup_large
+from lapledger.operators.joins import lookup_large
 from lapledger.plans.common import (
     BACK_OF_FIELD,
     DRIVER_IN_RACE,
     UNCLASSIFIED,
     in_test_years,
+    lookup_by_id,
+    standings_after,
     typed_results,
     with_race,
     with_time_split,
@@ -77,8 +79,8 @@ def _points_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both large tables are cut down to the test years before they meet."""
     raw = RawTables(spark, data_dir)
     races = raw.races.where(in_test_years() & (F.col("race_round") > 0)).select("race_id", "race_year", "race_round")
-    results, standings = (lookup(table, races, ["race_id"], "inner") for table in (raw.results, raw.driver_standings))
+    results, standings = lookup_by_id(raw.results, raw, races, "inner"), standings_after(races, raw.driver_standings)
     standings = distinct_standings(standings, DRIVER_IN_RACE, DRIVER_STANDING_COLUMNS)
     season_average = F.try_divide("driver_season_points", "race_round").alias("prediction")
-    ranked = lookup_large(results, standings, DRIVER_IN_RACE, "inner")
+    ranked = lookup_large(results, standings, DRIVER_IN_RACE, "inner", raw.result_skew(*DRIVER_IN_RACE))
     return ranked.select("result_id", "race_year", "points", season_average)

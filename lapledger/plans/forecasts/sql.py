@@ -1,6 +1,6 @@
 """The splits and the baseline forecasts in DuckDB SQL."""
 
-from lapledger.plans.sql import SPLIT_NAME, TYPED_RESULTS
+from lapledger.plans.sql import SPLIT_NAME, TYPED_RESULTS, weighted_metrics_of
 
 POSITION_LABEL_INDEX = """
 SELECT *, (dense_rank() OVER (ORDER BY label_count DESC, position_text) - 1)::INT AS label_index
@@ -25,24 +25,7 @@ SELECT *, row_count / sum(row_count) OVER (PARTITION BY split_name, actual_posit
 FROM (SELECT *, count(*) AS row_count FROM ({_GRID_FORECAST}) GROUP BY ALL)
 """
 
-POSITION_WEIGHTED_METRICS = f"""
-WITH forecast AS ({_GRID_FORECAST}),
-truths AS (
-    SELECT split_name, actual_position AS place, count(*) AS n,
-           count(*) FILTER (actual_position = predicted_position) AS tp
-    FROM forecast GROUP BY ALL),
-wrong_calls AS (
-    SELECT split_name, predicted_position AS place, count(*) AS fp
-    FROM forecast WHERE actual_position <> predicted_position GROUP BY ALL),
-classes AS (
-    SELECT *, if(tp = 0, 0, tp / (tp + coalesce(fp, 0))) AS p, tp / n AS r, if(tp = 0, 0, 2 * p * r / (p + r)) AS f1,
-           coalesce(fp / (sum(n) OVER (PARTITION BY split_name) - n), 0) AS fpr
-    FROM truths LEFT JOIN wrong_calls USING (split_name, place))
-SELECT split_name, sum(n)::BIGINT AS row_count, sum(tp) / sum(n) AS accuracy, avg(r) AS balanced_accuracy,
-       sum(n * p) / sum(n) AS weighted_precision, sum(n * r) / sum(n) AS weighted_recall,
-       sum(n * f1) / sum(n) AS weighted_f1, sum(n * fpr) / sum(n) AS weighted_fpr
-FROM classes GROUP BY ALL
-"""
+POSITION_WEIGHTED_METRICS = weighted_metrics_of(_GRID_FORECAST, "actual_position", "predicted_position")
 
 _POINTS_FORECAST = """
 SELECT result_id, race_year, results.points, standings.points / race_round AS prediction

@@ -57,7 +57,7 @@ def join_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = with_race(raw.results, raw, "race_year", how="left")
     for gap, (table, keys) in _STANDING_GAPS.items():
         ranked = raw.read(table).select(*keys).distinct().withColumn(gap, F.lit(False))
-        rows = lookup_large(rows, ranked, keys, hot=raw.has_hot_race()).fillna({gap: True})
+        rows = lookup_large(rows, ranked, keys, "left", raw.result_skew(*keys)).fillna({gap: True})
     kept = F.isnotnull("race_year") & ~F.col("no_driver_standing") & ~F.col("no_constructor_standing")
     tallies = {"result_count": F.lit(True), **{gap: F.col(gap) for gap in _STANDING_GAPS}, "kept_count": kept}
 

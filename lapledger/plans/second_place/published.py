@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.numbers import flag, sigmoid
 from lapledger.learning.curves import precision_recall_curve, rank_scores, roc_area, roc_curve, thinned_roc_curve
+from lapledger.learning.explanation import marginal_effects
 from lapledger.learning.linear import LinearModel
 from lapledger.learning.metrics import binary_metrics
-from lapledger.plans.common import with_time_split
+from lapledger.plans.common import in_training_years, with_time_split
+from lapledger.plans.drivers.steps import EARLIER_SECONDS
 from lapledger.plans.second_place.inputs import LABEL, labelled_results
 from lapledger.sources.raw import RawTables
 
@@ -24,14 +26,11 @@ PUBLISHED_MODEL = LinearModel(
     intercept=-4.0,
 )
 
-# Rounding makes scores that are equal on paper tie, instead of differing in the last bit.
-SCORE_DECIMALS = 6
-
 
 def second_place_fixed_scores(spark: SparkSession, data_dir: str, model: LinearModel = PUBLISHED_MODEL) -> DataFrame:
     """Score every ranked result. ``score`` leaves out the intercept, which only sets the cut-off."""
     results = labelled_results(RawTables(spark, data_dir))
-    scored = results.withColumn("score", F.round(model.weighted_sum(), SCORE_DECIMALS))
+    scored = results.withColumn("score", model.rounded_sum())
     log_odds = F.col("score") + model.intercept
     return scored.select(
         "result_id",
@@ -71,5 +70,13 @@ def second_place_binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     return binary_metrics(scores, LABEL, "prediction", ["split_name"])
 
 
+def second_place_marginal_effects(
+    spark: SparkSession, data_dir: str, model: LinearModel = PUBLISHED_MODEL
+) -> DataFrame:
+    """Turn the model's log-odds into mean changes of the chance of a second place, over the years to 2010."""
+    results = labelled_results(RawTables(spark, data_dir)).where(in_training_years())
+    return marginal_effects(results, model, flags=EARLIER_SECONDS)
+
+
 def _ranked_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_scores(second_place_fixed_scores(spark, data_dir), LABEL, "score")

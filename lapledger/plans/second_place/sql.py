@@ -1,7 +1,7 @@
 """The inputs, scores and curves of the published second-place model in DuckDB SQL."""
 
 from lapledger.plans.drivers.sql import DRIVER_FORM_FEATURES
-from lapledger.plans.sql import SPLIT_NAME
+from lapledger.plans.sql import SPLIT_NAME, roc_areas_of
 
 SECOND_PLACE_FIXED_SCORES = f"""
 SELECT result_id, driver_id, race_year, second_place,
@@ -31,14 +31,7 @@ UNION ALL SELECT 0, NULL, 0, (SELECT precision_value FROM curve WHERE point_no =
 
 _SPLIT_SCORES = f"SELECT *, {SPLIT_NAME} AS split_name FROM ({SECOND_PLACE_FIXED_SCORES}) WHERE race_year <= 2017"
 
-SECOND_PLACE_AUC = f"""
-SELECT split_name, sum(second_place)::BIGINT AS positives, sum(1 - second_place)::BIGINT AS negatives,
-       (sum(second_place * mid_rank) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS auc
-FROM (SELECT *, rank() OVER (PARTITION BY split_name ORDER BY score)
-                + (count(*) OVER (PARTITION BY split_name, score) - 1) / 2 AS mid_rank
-      FROM ({_SPLIT_SCORES}))
-GROUP BY split_name
-"""
+SECOND_PLACE_AUC = roc_areas_of(_SPLIT_SCORES, "second_place")
 
 SECOND_PLACE_BINARY_METRICS = f"""
 SELECT *, (tp + tn) / (tp + fp + fn + tn) AS accuracy, if(tp = 0, 0, tp / (tp + fp)) AS precision_value,
@@ -61,3 +54,17 @@ SELECT result_id, second_place, [{", ".join(_FEATURES)}]::DOUBLE[] AS raw_vector
            AS scaled_vector
 FROM ({DRIVER_FORM_FEATURES})
 """
+
+SECOND_PLACE_MARGINAL_EFFECTS = f"""
+WITH weights(feature, weight) AS (
+    VALUES ('points', 0.3764), ('grid', -0.0902), ('driver_season_points', -0.0103),
+           ('second_rm1', 0.2461), ('second_rm2', 0.2545), ('second_rm3', 0.7038)),
+terms AS (
+    SELECT feature, x, sum(weight::DOUBLE * x) OVER (PARTITION BY result_id) - 4 AS z
+    FROM ({DRIVER_FORM_FEATURES}) UNPIVOT (x FOR feature IN ({", ".join(_FEATURES)})) JOIN weights USING (feature)
+    WHERE race_year <= 2010)
+SELECT feature, weight::DOUBLE AS coefficient,
+       avg(if(feature LIKE 'second%', 1 / (1 + exp(-z - weight * (1 - x))) - 1 / (1 + exp(-z + weight * x)),
+              weight / (2 + exp(z) + exp(-z)))) AS mean_effect
+FROM weights LEFT JOIN terms USING (feature) GROUP BY feature, weight
+"""

@@ -35,6 +35,40 @@ def histograms_of(values: str, keys: str) -> str:
     """
 
 
+def weighted_metrics_of(forecast: str, actual: str, predicted: str) -> str:
+    """Accuracy and the class-weighted rates for each ``split_name`` of a query."""
+    return f"""
+    WITH forecast AS ({forecast}),
+    truths AS (
+        SELECT split_name, {actual} AS class, count(*) AS n, count(*) FILTER ({actual} = {predicted}) AS tp
+        FROM forecast GROUP BY ALL),
+    wrong_calls AS (
+        SELECT split_name, {predicted} AS class, count(*) AS fp
+        FROM forecast WHERE {actual} <> {predicted} GROUP BY ALL),
+    classes AS (
+        SELECT *, if(tp = 0, 0, tp / (tp + coalesce(fp, 0))) AS p, tp / n AS r,
+               if(tp = 0, 0, 2 * p * r / (p + r)) AS f1,
+               coalesce(fp / (sum(n) OVER (PARTITION BY split_name) - n), 0) AS fpr
+        FROM truths LEFT JOIN wrong_calls USING (split_name, class))
+    SELECT split_name, sum(n)::BIGINT AS row_count, sum(tp) / sum(n) AS accuracy, avg(r) AS balanced_accuracy,
+           sum(n * p) / sum(n) AS weighted_precision, sum(n * r) / sum(n) AS weighted_recall,
+           sum(n * f1) / sum(n) AS weighted_f1, sum(n * fpr) / sum(n) AS weighted_fpr
+    FROM classes GROUP BY ALL
+    """
+
+
+def roc_areas_of(scores: str, label: str) -> str:
+    """The ROC area of ``score`` for each ``split_name`` of a query, from the ranks of its positives."""
+    return f"""
+    SELECT split_name, sum({label})::BIGINT AS positives, sum(1 - {label})::BIGINT AS negatives,
+           (sum({label} * mid_rank) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS auc
+    FROM (SELECT *, rank() OVER (PARTITION BY split_name ORDER BY score)
+                    + (count(*) OVER (PARTITION BY split_name, score) - 1) / 2 AS mid_rank
+          FROM ({scores}))
+    GROUP BY split_name
+    """
+
+
 def scaled_in_season(column: str) -> str:
     """The min-max scaled ``column``, for a query that defines the window ``season``."""
     low, high = f"min({column}) OVER season", f"max({column}) OVER season"

@@ -13,6 +13,8 @@ from lapledger.sources.folders import checkpointed, escape_glob
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader would then drop next to quotes.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

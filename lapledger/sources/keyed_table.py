@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lapledger.errors import InputError
 from lapledger.operators.joins import broadcast_if_few, lookup
+from lapledger.operators.skew import EVEN
 from lapledger.sources.folders import create_marker, join_path, matching_paths
 from lapledger.sources.tables import read_table
 
@@ -56,7 +57,7 @@ class KeyedTable:
 
         def load(part: _Part) -> DataFrame:
             rows = self._load(part)
-            return rows if wanted is None else lookup(rows, wanted, self.keys, "semi", hot=False).select(*rows.columns)
+            return rows if wanted is None else lookup(rows, wanted, self.keys, "semi", EVEN).select(*rows.columns)
 
         base, *changes = parts
         if not changes:
@@ -66,7 +67,7 @@ class KeyedTable:
             versions = (load(part).withColumn("_version", F.lit(part.version)) for part in changes)
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
             latest = reduce(DataFrame.unionByName, versions).withColumn("_age", age).where("_age = 1")
-        untouched = lookup(load(base), latest.select(*self.keys), self.keys, "anti", hot=False)
+        untouched = lookup(load(base), latest.select(*self.keys), self.keys, "anti", EVEN)
         return latest.select(*self._schema.names).unionByName(untouched)
 
     def replace(self, rows: DataFrame) -> int:

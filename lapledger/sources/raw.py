@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.errors import InputError
-from lapledger.operators.skew import hot_columns
+from lapledger.operators.skew import EVEN, Skew, measure_skew
 from lapledger.sources.folders import exists, join_path
 from lapledger.sources.schemas import RAW_COLUMNS, raw_schema
 from lapledger.sources.tables import read_table
@@ -34,6 +33,7 @@ class RawTables:
         self.spark = spark
         self.data_dir = str(data_dir)
         self._opened: dict[str, DataFrame] = {}
+        self._skews: dict[tuple[str, ...], Skew] = {}
 
     def path(self, table: str) -> str:
         """Where ``table`` is stored."""
@@ -51,13 +51,12 @@ class RawTables:
         changed._opened = {**self._opened, **tables}
         return changed
 
-    def has_hot_race(self) -> bool:
-        """Whether one race may have more results than a task should get."""
-        return "race_id" in self._hot_result_keys
-
-    def has_hot_driver(self) -> bool:
-        """Whether one driver may have more results than a task should get."""
-        return "driver_id" in self._hot_result_keys
+    def result_skew(self, *keys: str) -> Skew:
+        """How unevenly the results spread over ``keys``, measured once. A pair can be hot only if its parts are."""
+        if keys not in self._skews:
+            ruled_out = len(keys) > 1 and self.result_skew(keys[0]) == EVEN
+            self._skews[keys] = EVEN if ruled_out else measure_skew(self.results, keys, "result_id")
+        return self._skews[keys]
 
     def require(self, tables: Iterable[str]) -> None:
         """Raise one ``InputError`` that names every missing table and column.
@@ -73,7 +72,3 @@ class RawTables:
             problems += [f"table {table} lacks column {name}" for name in RAW_COLUMNS[table] if name not in stored]
         if problems:
             raise InputError("; ".join(problems))
-
-    @cached_property
-    def _hot_result_keys(self) -> frozenset[str]:
-        return hot_columns(self.results, ["race_id", "driver_id"])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from lapledger.operators.joins import lookup
+from lapledger.operators.skew import EVEN
 from lapledger.sources.folders import checkpointed, escape_glob, join_path, output_folder
 from lapledger.sources.keyed_table import KeyedTable
 from lapledger.sources.raw import RawTables
@@ -67,5 +68,5 @@ def first_sightings(seen: KeyedTable, distinct_rows: DataFrame, batch_no: int) -
     if batch_no > 0:
         distinct_rows = checkpointed(distinct_rows)
         earlier = seen.read(batch_no - 1, matching=distinct_rows)
-        distinct_rows = lookup(distinct_rows, earlier.select(*seen.keys), seen.keys, "anti", hot=False)
+        distinct_rows = lookup(distinct_rows, earlier.select(*seen.keys), seen.keys, "anti", EVEN)
     return seen.upsert(distinct_rows, batch_no)

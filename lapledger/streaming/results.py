@@ -87,7 +87,7 @@ def stream_driver_recent_form(
     feed = Feed(raw, "results", out_dir, "driver_recent_form", files_per_batch)
 
     def summarise(batch: DataFrame, _: int) -> DataFrame:
-        results = with_race(typed_results(batch), raw, "race_date")
+        results = with_race(typed_results(batch), raw.replacing(results=batch), "race_date")
         # Spark applies the limit per task before the shuffle, so a long career is never gathered.
         age = F.row_number().over(Window.partitionBy("driver_id").orderBy(*map(F.desc, CAREER_ORDER)))
         latest = results.withColumn("age", age).where(F.col("age") <= depth)

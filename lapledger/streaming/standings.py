@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.plans.common import ENTRY, SEASON, with_race
+from lapledger.plans.common import ENTRY, SEASON, standings_after
 from lapledger.sources.raw import RawTables
 from lapledger.streaming.feeds import FILES_PER_BATCH, Feed
 
@@ -18,7 +18,7 @@ def stream_latest_standings(
     feed = Feed(raw, "constructor_standings", out_dir, "latest_standings", files_per_batch)
 
     def summarise(batch: DataFrame, _: int) -> DataFrame:
-        return with_race(batch, raw, *SEASON, "race_round")
+        return standings_after(raw.races.select("race_id", *SEASON, "race_round"), batch)
 
     def merge(standings: DataFrame) -> DataFrame:
         latest = F.max(F.struct("race_round", "race_id", *_STANDING))

@@ -103,7 +103,8 @@ def crowded_records() -> dict[str, list[dict]]:
     ranked = next(
         row
         for row in tables["results"]
-        if all((row["race_id"], key, row[key]) in known for key in ("race_id", "driver_id", "constructor_id"))
+        if row["constructor_id"] == 1
+        and all((row["race_id"], key, row[key]) in known for key in ("race_id", "driver_id", "constructor_id"))
     )
     tables["results"] += [
         {**ranked, "result_id": no, "finish_position": str(no % 7), "millis": str(no) if no % 3 else None}

@@ -15,6 +15,7 @@ from lapledger.operators.ordering import with_lags, with_row_numbers, with_runni
 from lapledger.operators.profiling import correlation_matrix, histograms, measure_columns, summary_statistics
 from lapledger.operators.quantiles import box_statistics, exact_quantiles
 from lapledger.operators.scaling import Scaler, min_max_by_group
+from lapledger.operators.skew import EVEN, Skew
 from lapledger.operators.splits import with_contiguous_folds, with_label_index, with_random_folds
 from lapledger.sources.tables import small_frame
 from tests.comparing import assert_same_rows
@@ -27,6 +28,11 @@ def session(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=[None, EVEN, Skew({0: 3, 1: 5}, buckets=3, row_id="no")], ids=["unknown", "even", "salted"])
+def skew(request):
+    return request.param
+
+
 @pytest.fixture(scope="module")
 def uneven_rows():
     """One large group, a null group and small ones, shuffled; ``no`` orders them."""
@@ -40,21 +46,19 @@ def values_until(rows, team, last_no):
     return [value for own, no, value in sorted(rows, key=lambda row: row[1]) if own == team and no <= last_no]
 
 
-@pytest.mark.parametrize("hot", [True, False])
-def test_lookups_neither_double_nor_invent_rows(cluster, hot):
-    rows = small_frame(cluster, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "id int, own string")
+def test_lookups_neither_double_nor_invent_rows(cluster, skew):
+    rows = small_frame(cluster, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "id int, no string")
     table = small_frame(cluster, [(1, "one"), (3, "three")], "id int, name string")
     found, lost = [(1, "a", "one"), (1, "b", "one")], [(2, "c", None), (None, "d", None)]
-    assert_same_rows(lookup(rows, table, ["id"], "left", hot).collect(), found + lost)
-    assert_same_rows(lookup(rows, table, ["id"], "inner", hot).collect(), found)
-    assert_same_rows(lookup(rows, table, ["id"], "semi", hot).collect(), [row[:2] for row in found])
-    assert_same_rows(lookup(rows, table, ["id"], "anti", hot).collect(), [row[:2] for row in lost])
+    assert_same_rows(lookup(rows, table, ["id"], "left", skew).collect(), found + lost)
+    assert_same_rows(lookup(rows, table, ["id"], "inner", skew).collect(), found)
+    assert_same_rows(lookup(rows, table, ["id"], "semi", skew).collect(), [row[:2] for row in found])
+    assert_same_rows(lookup(rows, table, ["id"], "anti", skew).collect(), [row[:2] for row in lost])
 
 
-@pytest.mark.parametrize("hot", [True, False])
-def test_gaps_get_their_groups_mean_if_it_has_one(spark, hot):
+def test_gaps_get_their_groups_mean_if_it_has_one(spark, skew):
     rows = [("a", 1, 100), ("a", 2, None), ("a", 3, 201), ("b", 4, None), (None, 5, 7), (None, 6, None)]
-    filled = fill_with_group_mean(small_frame(spark, rows, SCHEMA), ["team"], "value", hot)
+    filled = fill_with_group_mean(small_frame(spark, rows, SCHEMA), ["team"], "value", skew)
     assert filled.columns == ["team", "no", "value"]
     assert [row.value for row in filled.orderBy("no").collect()] == [100, 150.5, 201, None, 7, 7]
 
@@ -87,7 +91,7 @@ def test_running_totals_carry_over_from_slice_to_slice(session, uneven_rows):
     assert_same_rows(totals.select("no", "running_value", "total_value").collect(), expected)
 
 
-@pytest.mark.parametrize("options", [{"hot": False}, {"block_rows": 2}, {"block_rows": 7}, {}], ids=str)
+@pytest.mark.parametrize("options", [{"skew": EVEN}, {"block_rows": 2}, {"block_rows": 7}, {}])
 def test_lags_are_the_same_for_any_block_size(cluster, uneven_rows, options):
     rows = [(team, no, None if value < 0 else value) for team, no, value in uneven_rows]
     lags = {"one": ("value", 1), "three": ("value", 3)}

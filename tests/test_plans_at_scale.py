@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from lapledger.operators.groups import latest_in_group, with_group_aggregates
 from lapledger.operators.joins import broadcast_if_few, lookup
 from lapledger.operators.ordering import with_lags, with_row_numbers
-from lapledger.operators.skew import hot_columns
+from lapledger.operators.skew import EVEN, measure_skew
 from lapledger.plans.champion.inputs import explanatory_entries
+from lapledger.plans.common import standings_after, with_race
 from lapledger.plans.constructors.tables import constructor_features_scaled
 from lapledger.plans.drivers.steps import form_features
 from lapledger.plans.forecasts.baselines import points_regression_metrics
@@ -20,16 +21,21 @@ from tests.sessions import as_on_a_cluster, plan_of
 ROWS = 240_000
 
 
+def skewed_rows(session):
+    """A third of the rows have key 0."""
+    rows = session.range(0, ROWS, numPartitions=16)
+    return rows.selectExpr("id", "if(id % 3 = 0, 0, id % 3001) AS key", "xxhash64(id) AS payload")
+
+
 @pytest.fixture(scope="module")
 def skewed(spark):
-    """A third of the rows have key 0. The limits for splitting shrink with the data."""
+    """Spark's limits for splitting a partition shrink with the data."""
     small_limits = {
         "spark.sql.shuffle.partitions": 32,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
     }
-    rows = as_on_a_cluster(spark, small_limits).range(0, ROWS, numPartitions=16)
-    return rows.selectExpr("id", "if(id % 3 = 0, 0, id % 3001) AS key", "xxhash64(id) AS payload")
+    return skewed_rows(as_on_a_cluster(spark, small_limits))
 
 
 def largest_share(rows):
@@ -42,16 +48,26 @@ def scanned_columns(rows, table):
     return [set(re.findall(r"(\w+):", scan)) for scan in scans]
 
 
-def test_only_a_column_with_a_large_group_is_hot(skewed):
-    assert hot_columns(skewed, ["id", "key"]) == {"key"}
-    assert hot_columns(skewed.where("id < 300"), ["key"]) == set()
-    assert hot_columns(skewed.where("id < 0"), ["key"]) == set()
+def test_only_a_key_with_a_large_group_is_hot(skewed):
+    skew = measure_skew(skewed, ["key"])
+    assert len(skew.pieces) == 1 and sum(skew.pieces.values()) < skew.buckets
+    assert measure_skew(skewed, ["key", "id"]) == EVEN
+    assert measure_skew(skewed.where("id < 300"), ["key"]) == EVEN
+    assert measure_skew(skewed.where("id < 0"), ["key"]) == EVEN
+
+
+def test_salting_spreads_the_hot_key_without_any_help_from_adaptive_execution(spark):
+    not_adaptive = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32}
+    rows = skewed_rows(as_on_a_cluster(spark, not_adaptive))
+    skew = measure_skew(rows, ["key"], row_id="id")
+    assert largest_share(lookup(rows, rows.groupBy("key").count(), ["key"], skew=skew)) < 0.07
+    assert largest_share(with_group_aggregates(rows, ["key"], {"highest": F.max("id")}, skew)) < 0.07
 
 
 def test_a_lookup_in_an_aggregate_splits_the_hot_key(skewed):
     table = skewed.groupBy("key").count()
     assert largest_share(lookup(skewed, table, ["key"])) < 0.1
-    assert largest_share(lookup(skewed, table, ["key"], hot=False)) > 0.33
+    assert largest_share(lookup(skewed, table, ["key"], skew=EVEN)) > 0.33
 
 
 def test_group_aggregates_split_the_hot_group(skewed):
@@ -77,10 +93,19 @@ def test_keys_are_broadcast_only_up_to_the_limit(skewed):
     assert "Broadcast" not in plan_of(lookup(skewed, broadcast_if_few(keys, most=99), ["id"], "semi"))
 
 
-def test_hot_races_and_drivers_are_noticed(spark, small_dir, crowded_dir):
-    usual, crowded = RawTables(spark, small_dir), RawTables(spark, crowded_dir)
-    assert not usual.has_hot_race() and not usual.has_hot_driver()
-    assert crowded.has_hot_race() and crowded.has_hot_driver()
+def test_races_are_broadcast_while_small_and_salted_only_if_hot(spark, cluster, small_dir, crowded_dir):
+    def plan(session, data_dir):
+        raw = RawTables(session, data_dir)
+        return plan_of(with_race(raw.results, raw, "race_year"))
+
+    assert "BroadcastHashJoin" in plan(spark, crowded_dir)
+    assert "SortMergeJoin" in plan(cluster, small_dir) and "explode" not in plan(cluster, small_dir)
+    assert "explode" in plan(cluster, crowded_dir)
+
+
+def test_a_mass_of_copied_standings_is_merged_before_it_is_shuffled(cluster):
+    standings = cluster.range(ROWS).selectExpr("if(id < 100, id, 0) AS race_id")
+    assert standings_after(cluster.range(50).toDF("race_id"), standings).count() == 50
 
 
 def test_driver_features_scan_each_table_once_and_share_shuffles(cluster, small_dir):
