@@ -43,19 +43,38 @@ class Skew:
 EVEN = Skew()
 
 
-def measure_skew(rows: DataFrame, keys: Sequence[str], row_id: str | None = None) -> Skew:
-    """``EVEN``, unless a value of ``keys`` may hold more than a task's even share of the rows.
+@dataclass(frozen=True)
+class KeyCounts:
+    """The rows per hash bucket of a key, and the number of ``tasks`` that a shuffle spreads them over."""
+
+    sizes: Mapping[int, int]
+    tasks: int
+
+    @property
+    def total(self) -> int:
+        """The number of all rows."""
+        return sum(self.sizes.values())
+
+    def skew(self, row_id: str | None = None) -> Skew:
+        """``EVEN``, unless a value may hold more than a task's even share of the rows.
 
-    One scan of the keys counts the rows by hash bucket, so only a few numbers per task are shuffled
-    and collected. A bucket is at least as large as any value in it, so no hot value is missed. There
-    are fewer pieces than buckets, so salting at most doubles a table with one row per key.
-    """
+        A bucket is at least as large as any value in it, so no hot value is missed. There are fewer
+        pieces than buckets, so salting at most doubles a table with one row per key.
+        """
+        limit = max(LIGHT_GROUP_ROWS, self.total / self.tasks)
+        pieces = {bucket: ceil(_PIECES_PER_TASK * size / limit) for bucket, size in self.sizes.items() if size > limit}
+        return Skew(pieces, _BUCKETS_PER_TASK * self.tasks, row_id) if pieces else EVEN
+
+
+def count_keys(rows: DataFrame, keys: Sequence[str]) -> KeyCounts:
+    """Scan ``keys`` once. However many values there are, only a few numbers per task are collected."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = _BUCKETS_PER_TASK * tasks
-    sizes = dict(rows.groupBy(_bucket(keys, buckets)).count().collect())
-    fair_size = max(LIGHT_GROUP_ROWS, sum(sizes.values()) / tasks)
-    pieces = {bucket: ceil(_PIECES_PER_TASK * size / fair_size) for bucket, size in sizes.items() if size > fair_size}
-    return Skew(pieces, buckets, row_id) if pieces else EVEN
+    return KeyCounts(dict(rows.groupBy(_bucket(keys, _BUCKETS_PER_TASK * tasks)).count().collect()), tasks)
+
+
+def measure_skew(rows: DataFrame, keys: Sequence[str], row_id: str | None = None) -> Skew:
+    """How ``rows`` spread over ``keys``. To salt joins by the outcome, name a ``row_id`` that tells rows apart."""
+    return count_keys(rows, keys).skew(row_id)
 
 
 def _bucket(keys: Sequence[str], buckets: int) -> Column:

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.text import to_number
-from lapledger.operators.joins import fits_broadcast, lookup
-from lapledger.operators.skew import EVEN, measure_skew
+from lapledger.operators.joins import fits_broadcast, lookup, lookup_large
+from lapledger.operators.partitioning import is_co_partitioned, local_keys
+from lapledger.operators.skew import EVEN, Skew, measure_skew
 from lapledger.sources.raw import RawTables
 
 SEASON = ("series_id", "race_year")
 # An entry is one constructor's part in one season.
 ENTRY = (*SEASON, "constructor_id")
+RACE = ("race_id",)
 DRIVER_IN_RACE = ("race_id", "driver_id")
 CONSTRUCTOR_IN_RACE = ("race_id", "constructor_id")
 # Ids do not follow dates; the id only settles two results of one day.
@@ -59,6 +61,20 @@ def lookup_by_id(rows: DataFrame, raw: RawTables, table: DataFrame, how: str = "
     return lookup(rows, table, [key], how, raw.result_skew(key) if are_results else None)
 
 
+def lookup_in_race(
+    rows: DataFrame, raw: RawTables, table: DataFrame, keys: tuple[str, ...], how: str = "left"
+) -> DataFrame:
+    """Join results to a large table by keys that start with the race; in place if both are co-partitioned."""
+    if is_co_partitioned(rows):
+        return lookup(rows, table, local_keys(rows, keys), how, EVEN)
+    return lookup_large(rows, table, keys, how, raw.result_skew(*keys))
+
+
+def race_skew(rows: DataFrame, raw: RawTables) -> Skew:
+    """How ``rows``, which stem from the results, spread over the races."""
+    return EVEN if is_co_partitioned(rows) else raw.result_skew(*RACE)
+
+
 def with_race(rows: DataFrame, raw: RawTables, *columns: str, how: str = "inner") -> DataFrame:
     """Add columns of each row's race. Rows of unknown races are left out unless ``how`` is ``left``."""
     return lookup_by_id(rows, raw, raw.races.select("race_id", *columns), how)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.operators.groups import with_group_aggregates
+from lapledger.operators.partitioning import local_keys
 from lapledger.operators.profiling import correlation_matrix, histograms, measure_columns, summary_statistics
-from lapledger.plans.common import UNCLASSIFIED
-from lapledger.plans.drivers.steps import READABLE_COLUMNS, impute, ranked_results
+from lapledger.plans.common import RACE, UNCLASSIFIED, race_skew
+from lapledger.plans.drivers.steps import JOINED_COLUMNS, READABLE_COLUMNS, impute, ranked_results
 from lapledger.sources.raw import RawTables
 
 RESULTS_VIEW = "prepared_driver_results"
@@ -15,8 +16,10 @@ RESULTS_VIEW = "prepared_driver_results"
 def register_results_view(raw: RawTables, name: str = RESULTS_VIEW) -> None:
     """Offer SQL users the ranked results, each beside its race's full distance and mean duration."""
     race_facts = {"max_race_laps": F.max("laps"), "avg_race_duration": F.avg("race_duration")}
-    rows = with_group_aggregates(ranked_results(raw), ["race_id"], race_facts, raw.result_skew("race_id"))
-    filled = rows.withColumn("race_duration", F.coalesce("race_duration", "avg_race_duration"))
+    ranked = ranked_results(raw)
+    rows = with_group_aggregates(ranked, local_keys(ranked, RACE), race_facts, race_skew(ranked, raw))
+    shown = rows.select(*(column for column in JOINED_COLUMNS if column in rows.columns), *race_facts)
+    filled = shown.withColumn("race_duration", F.coalesce("race_duration", "avg_race_duration"))
     filled.fillna({"finish_position": UNCLASSIFIED}).createOrReplaceTempView(name)
 
 
@@ -53,5 +56,5 @@ def result_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def _readable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable table without its names, which are no measures and would cost three joins."""
     raw = RawTables(spark, data_dir)
-    filled = impute(ranked_results(raw), raw.result_skew("race_id"))
+    filled = impute(ranked_results(raw), raw)
     return filled.select(*(name for name in READABLE_COLUMNS if name in filled.columns))

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from lapledger.operators.joins import key_set, lookup, lookup_large
 from lapledger.operators.skew import EVEN, measure_skew
 from lapledger.plans.common import FIRST_LOAD_END, recorded_before
-from lapledger.plans.drivers.steps import EARLIER_FINISHES, FEATURE_COLUMNS, GAP_CODES, add_form, impute, join_results
+from lapledger.plans.drivers.steps import (
+    EARLIER_FINISHES,
+    FEATURE_COLUMNS,
+    GAP_CODES,
+    JOINED_COLUMNS,
+    add_form,
+    impute,
+    ranked_results,
+)
 from lapledger.sources.folders import checkpointed, join_path, output_folder
 from lapledger.sources.keyed_table import KeyedTable
 from lapledger.sources.raw import RawTables
@@ -26,7 +34,7 @@ def feature_store(spark: SparkSession, out_dir: str | None) -> KeyedTable:
 
 def build_features(store: KeyedTable, raw: RawTables) -> int:
     """Fill ``store`` from all results in ``raw`` and return its version."""
-    imputed = impute(_timed_results(raw), raw.result_skew("race_id"))
+    imputed = impute(_timed_results(raw), raw)
     return store.replace(add_form(imputed, raw.result_skew("driver_id")).select(*_STORED_COLUMNS))
 
 
@@ -38,7 +46,7 @@ def merge_results(store: KeyedTable, delivery: RawTables) -> DataFrame:
     Results that the store already holds are ignored, which makes a repeated delivery harmless.
     """
     stored = store.read().withColumn("before", F.struct(*_REPAIRABLE))
-    delivered = _timed_results(delivery).fillna(GAP_CODES)
+    delivered = _timed_results(delivery).select(*JOINED_COLUMNS, "timed_duration").fillna(GAP_CODES)
     new = checkpointed(lookup_large(delivered, stored.select("result_id"), ["result_id"], "anti", EVEN))
     races, drivers = key_set(new, ["race_id"]), key_set(new, ["driver_id"])
 
@@ -73,7 +81,7 @@ def driver_features_late_merge(
 
 
 def _timed_results(raw: RawTables) -> DataFrame:
-    return join_results(raw).withColumn("timed_duration", F.col("race_duration"))
+    return ranked_results(raw, with_pit_stops=True).withColumn("timed_duration", F.col("race_duration"))
 
 
 def _renew_durations(rows: DataFrame, whole_races: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """The steps from raw results to the joined, imputed, readable and feature tables.
 
-The joins are ordered so that neighbours share a shuffle: driver standings and pit stops both go by
-race and driver, and the races come last, where the race means need the same partitioning. Only
-where the results turn out to have a hot race or driver do the steps spend shuffles on splitting it.
+Everything up to the race means happens within a race, so each table is shuffled just once, by race.
+Only if a race turns out to be hot does each step get a shuffle of its own, with hot keys salted.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,14 +9,17 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.numbers import flag
 from lapledger.operators.groups import fill_with_group_mean
-from lapledger.operators.joins import lookup_large
 from lapledger.operators.ordering import with_lags
+from lapledger.operators.partitioning import co_partition, local_keys
 from lapledger.operators.skew import Skew
 from lapledger.plans.common import (
     CAREER_ORDER,
     CONSTRUCTOR_IN_RACE,
     DRIVER_IN_RACE,
+    RACE,
     UNCLASSIFIED,
+    lookup_in_race,
+    race_skew,
     typed_results,
     with_entrant_names,
     with_race,
@@ -76,18 +78,30 @@ GAP_CODES = {
     **dict.fromkeys(PIT_COLUMNS, 0),
 }
 
+_RACE_DAY = ("race_year", "race_round", "race_date")
 
-def ranked_results(raw: RawTables) -> DataFrame:
+
+def ranked_results(raw: RawTables, with_pit_stops: bool = False) -> DataFrame:
     """The typed results that have a race and both standings, with the columns of all three."""
-    return with_race(_with_standings(raw), raw, "race_year", "race_round", "race_date")
+    results = typed_results(raw.results).withColumnRenamed("millis", "race_duration")
+    tables = [raw.races.select(*RACE, *_RACE_DAY), raw.constructor_standings, raw.driver_standings]
+    if with_pit_stops:
+        tables.append(raw.pit_stops.select(*DRIVER_IN_RACE, "stop_no", "lap", "millis"))
+    rows, races, team_standings, driver_standings, *stops = co_partition(results, tables, "race_id")
+
+    teams = distinct_standings(team_standings, CONSTRUCTOR_IN_RACE, CONSTRUCTOR_STANDING_COLUMNS)
+    drivers = distinct_standings(driver_standings, DRIVER_IN_RACE, DRIVER_STANDING_COLUMNS)
+    for table, keys in ((races, RACE), (teams, CONSTRUCTOR_IN_RACE), (drivers, DRIVER_IN_RACE)):
+        rows = lookup_in_race(rows, raw, table, keys, "inner")
+    if not with_pit_stops:
+        return rows
+    pits = pit_totals(stops[0].distinct()).withColumn("avg_pit_ms", mean_pit_time())
+    return lookup_in_race(rows, raw, pits, DRIVER_IN_RACE)
 
 
 def join_results(raw: RawTables) -> DataFrame:
     """The joined table: each ranked result with its pit stop summary, gaps left as nulls."""
-    stops = raw.pit_stops.select(*DRIVER_IN_RACE, "stop_no", "lap", "millis").distinct()
-    pits = pit_totals(stops).withColumn("avg_pit_ms", mean_pit_time())
-    rows = lookup_large(_with_standings(raw), pits, DRIVER_IN_RACE, "left", raw.result_skew(*DRIVER_IN_RACE))
-    return with_race(rows, raw, "race_year", "race_date").select(*JOINED_COLUMNS)
+    return ranked_results(raw, with_pit_stops=True).select(*JOINED_COLUMNS)
 
 
 def distinct_standings(standings: DataFrame, keys: tuple[str, ...], names: tuple[str, ...]) -> DataFrame:
@@ -97,12 +111,12 @@ def distinct_standings(standings: DataFrame, keys: tuple[str, ...], names: tuple
     lets Spark skip the columns that a job does not use.
     """
     values = zip(("standing_position", "points", "wins"), names, strict=True)
-    return standings.groupBy(*keys).agg(*(F.max(column).alias(name) for column, name in values))
+    return standings.groupBy(*local_keys(standings, keys)).agg(*(F.max(column).alias(name) for column, name in values))
 
 
 def pit_totals(distinct_stops: DataFrame) -> DataFrame:
     """Totals per driver and race. Totals of separate sets of stops can be merged."""
-    return distinct_stops.groupBy(*DRIVER_IN_RACE).agg(
+    return distinct_stops.groupBy(*local_keys(distinct_stops, DRIVER_IN_RACE)).agg(
         F.sum("millis").alias("tot_pit_ms"),
         F.count("millis").alias("timed_stops"),
         F.count("*").alias("pit_count"),
@@ -115,15 +129,16 @@ def mean_pit_time() -> Column:
     return F.expr("tot_pit_ms div timed_stops + 2 * (tot_pit_ms % timed_stops) div timed_stops")
 
 
-def impute(joined: DataFrame, race_skew: Skew) -> DataFrame:
+def impute(joined: DataFrame, raw: RawTables) -> DataFrame:
     """The imputed table: fixed codes for most gaps, the race's mean for a missing duration."""
     codes = {name: code for name, code in GAP_CODES.items() if name in joined.columns}
-    return fill_with_group_mean(joined.fillna(codes), ["race_id"], "race_duration", race_skew)
+    coded = joined.fillna(codes)
+    return fill_with_group_mean(coded, local_keys(coded, RACE), "race_duration", race_skew(coded, raw))
 
 
 def imputed_results(raw: RawTables) -> DataFrame:
     """The imputed table straight from the raw tables."""
-    return impute(join_results(raw), raw.result_skew("race_id"))
+    return impute(ranked_results(raw, with_pit_stops=True), raw).select(*JOINED_COLUMNS)
 
 
 def add_names(imputed: DataFrame, raw: RawTables) -> DataFrame:
@@ -150,13 +165,3 @@ def with_earlier_seconds(rows: DataFrame) -> DataFrame:
 def form_features(raw: RawTables) -> DataFrame:
     """The feature table straight from the raw tables."""
     return add_form(imputed_results(raw), raw.result_skew("driver_id")).select(*FEATURE_COLUMNS)
-
-
-def _with_standings(raw: RawTables) -> DataFrame:
-    rows = typed_results(raw.results).withColumnRenamed("millis", "race_duration")
-    for standings, keys, names in (
-        (raw.constructor_standings, CONSTRUCTOR_IN_RACE, CONSTRUCTOR_STANDING_COLUMNS),
-        (raw.driver_standings, DRIVER_IN_RACE, DRIVER_STANDING_COLUMNS),
-    ):
-        rows = lookup_large(rows, distinct_standings(standings, keys, names), keys, "inner", raw.result_skew(*keys))
-    return rows

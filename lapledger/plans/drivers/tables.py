@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lapledger.plans.drivers.steps import add_form, add_names, form_features, impute, imputed_results, join_results
 from lapledger.session import run_together
+from lapledger.sources.folders import output_folder
 from lapledger.sources.raw import RawTables
 from lapledger.sources.stages import Stages
 from lapledger.sources.tables import replace_table
@@ -16,7 +17,8 @@ IMPUTED_TABLE = "driver_results_imputed"
 READABLE_TABLE = "driver_results_readable"
 FEATURE_TABLE = "driver_form_features"
 
-_INPUTS = ("results", "races", "driver_standings", "constructor_standings", "pit_stops", "drivers", "constructors")
+_INPUTS = ("results", "races", "driver_standings", "constructor_standings", "pit_stops")
+_READABLE_INPUTS = (*_INPUTS, "drivers", "constructors")
 
 
 def driver_results_joined(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,18 +45,24 @@ def driver_form_features(spark: SparkSession, data_dir: str, out_dir: str | None
     return replace_table(form_features(RawTables(spark, data_dir)), out_dir, FEATURE_TABLE)
 
 
+def current_form_features(raw: RawTables, out_dir: str | None) -> DataFrame:
+    """The feature table in ``out_dir``. It is built only if no chain or model job has done so from this input."""
+    return Stages(raw, _INPUTS, out_dir).table(FEATURE_TABLE, lambda: form_features(raw))
+
+
 def driver_tables_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build all four driver tables, skipping finished ones, and report their control totals by year.
 
     Each stage reads the stored table before it, so the large joins run once.
     """
     raw = RawTables(spark, data_dir)
-    stages = Stages(raw, _INPUTS, out_dir)
+    out_dir = output_folder(spark, out_dir)
+    named_stages, stages = Stages(raw, _READABLE_INPUTS, out_dir), Stages(raw, _INPUTS, out_dir)
     joined = stages.table(JOINED_TABLE, lambda: join_results(raw))
-    imputed = stages.table(IMPUTED_TABLE, lambda: impute(joined, raw.result_skew("race_id")))
+    imputed = stages.table(IMPUTED_TABLE, lambda: impute(joined, raw))
     readable, features = run_together(
         spark,
-        lambda: stages.table(READABLE_TABLE, lambda: add_names(imputed, raw)),
+        lambda: named_stages.table(READABLE_TABLE, lambda: add_names(imputed, raw)),
         lambda: stages.table(FEATURE_TABLE, lambda: add_form(imputed, raw.result_skew("driver_id"))),
     )
 

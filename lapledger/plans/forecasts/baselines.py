@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from lapledger.functions.numbers import recode
 from lapledger.learning.metrics import class_weighted_metrics, confusion_matrix, regression_metrics
 from lapledger.learning.residuals import smooth_residuals, with_line_residuals
-from lapledger.operators.joins import lookup_large
 from lapledger.plans.common import (
     BACK_OF_FIELD,
     DRIVER_IN_RACE,
     UNCLASSIFIED,
     in_test_years,
     lookup_by_id,
+    lookup_in_race,
     standings_after,
     typed_results,
     with_race,
@@ -82,5 +82,5 @@ def _points_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     results, standings = lookup_by_id(raw.results, raw, races, "inner"), standings_after(races, raw.driver_standings)
     standings = distinct_standings(standings, DRIVER_IN_RACE, DRIVER_STANDING_COLUMNS)
     season_average = F.try_divide("driver_season_points", "race_round").alias("prediction")
-    ranked = lookup_large(results, standings, DRIVER_IN_RACE, "inner", raw.result_skew(*DRIVER_IN_RACE))
+    ranked = lookup_in_race(results, raw, standings, DRIVER_IN_RACE, "inner")
     return ranked.select("result_id", "race_year", "points", season_average)

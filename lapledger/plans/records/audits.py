@@ -5,9 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.operators.joins import lookup, lookup_large
+from lapledger.operators.joins import lookup
+from lapledger.operators.partitioning import co_partition
 from lapledger.operators.profiling import missing_values
-from lapledger.plans.common import CONSTRUCTOR_IN_RACE, DRIVER_IN_RACE, with_race
+from lapledger.plans.common import CONSTRUCTOR_IN_RACE, DRIVER_IN_RACE, RACE, lookup_in_race
 from lapledger.sources.raw import RawTables
 
 AUDITED_TABLES = (
@@ -54,10 +55,11 @@ def join_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Drivers, constructors and statuses are looked up once per year and id, not once per result.
     """
     raw = RawTables(spark, data_dir)
-    rows = with_race(raw.results, raw, "race_year", how="left")
-    for gap, (table, keys) in _STANDING_GAPS.items():
-        ranked = raw.read(table).select(*keys).distinct().withColumn(gap, F.lit(False))
-        rows = lookup_large(rows, ranked, keys, "left", raw.result_skew(*keys)).fillna({gap: True})
+    standings = [raw.read(table).select(*keys) for table, keys in _STANDING_GAPS.values()]
+    rows, races, *standings = co_partition(raw.results, [raw.races.select(*RACE, "race_year"), *standings], "race_id")
+    for (gap, (_, keys)), ranked in zip(_STANDING_GAPS.items(), standings, strict=True):
+        rows = lookup_in_race(rows, raw, ranked.distinct().withColumn(gap, F.lit(False)), keys).fillna({gap: True})
+    rows = lookup_in_race(rows, raw, races, RACE)
     kept = F.isnotnull("race_year") & ~F.col("no_driver_standing") & ~F.col("no_constructor_standing")
     tallies = {"result_count": F.lit(True), **{gap: F.col(gap) for gap in _STANDING_GAPS}, "kept_count": kept}
 

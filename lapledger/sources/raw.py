@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.errors import InputError
 from lapledger.operators.skew import EVEN, Skew, measure_skew
+from lapledger.session import run_together
 from lapledger.sources.folders import exists, join_path
 from lapledger.sources.schemas import RAW_COLUMNS, raw_schema
 from lapledger.sources.tables import read_table
@@ -34,6 +36,7 @@ class RawTables:
         self.data_dir = str(data_dir)
         self._opened: dict[str, DataFrame] = {}
         self._skews: dict[tuple[str, ...], Skew] = {}
+        self._complete: set[str] = set()
 
     def path(self, table: str) -> str:
         """Where ``table`` is stored."""
@@ -63,12 +66,14 @@ class RawTables:
 
         A declared schema reads a missing column as nulls, so a chain of stored tables asks first.
         """
-        problems = []
-        for table in tables:
-            if not exists(self.spark, self.path(table)):
-                problems.append(f"table {table} is missing: nothing at {self.path(table)}")
-                continue
-            stored = read_table(self.spark, self.path(table)).columns
-            problems += [f"table {table} lacks column {name}" for name in RAW_COLUMNS[table] if name not in stored]
-        if problems:
+        unchecked = [table for table in tables if table not in self._complete]
+        found = run_together(self.spark, *(partial(self._problems, table) for table in unchecked))
+        if problems := [problem for of_table in found for problem in of_table]:
             raise InputError("; ".join(problems))
+        self._complete.update(unchecked)
+
+    def _problems(self, table: str) -> list[str]:
+        if not exists(self.spark, self.path(table)):
+            return [f"table {table} is missing: nothing at {self.path(table)}"]
+        stored = read_table(self.spark, self.path(table)).columns
+        return [f"table {table} lacks column {name}" for name in RAW_COLUMNS[table] if name not in stored]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lapledger.operators.groups import latest_in_group, with_group_aggregates
 from lapledger.operators.joins import broadcast_if_few, lookup
 from lapledger.operators.ordering import with_lags, with_row_numbers
+from lapledger.operators.partitioning import co_partition, is_co_partitioned, local_keys
 from lapledger.operators.skew import EVEN, measure_skew
 from lapledger.plans.champion.inputs import explanatory_entries
 from lapledger.plans.common import standings_after, with_race
@@ -16,6 +17,7 @@ from lapledger.plans.drivers.steps import form_features
 from lapledger.plans.forecasts.baselines import points_regression_metrics
 from lapledger.plans.second_place.inputs import labelled_results
 from lapledger.sources.raw import RawTables
+from tests.comparing import assert_same_rows
 from tests.sessions import as_on_a_cluster, plan_of
 
 ROWS = 240_000
@@ -108,11 +110,32 @@ def test_a_mass_of_copied_standings_is_merged_before_it_is_shuffled(cluster):
     assert standings_after(cluster.range(50).toDF("race_id"), standings).count() == 50
 
 
-def test_driver_features_scan_each_table_once_and_share_shuffles(cluster, small_dir):
-    """Four shuffles of the results, two of the pit stops and one of each other table."""
+@pytest.mark.parametrize("hashed_rows, join, partitions", [(500, "ShuffledHashJoin", "6"), (10, "SortMergeJoin", "3")])
+def test_co_partitioned_tables_are_joined_and_grouped_in_place(cluster, monkeypatch, hashed_rows, join, partitions):
+    monkeypatch.setattr("lapledger.operators.partitioning.MIN_PARTITION_ROWS", 1000)
+    monkeypatch.setattr("lapledger.operators.partitioning.MAX_HASHED_ROWS", hashed_rows)
+
+    def chain(rows, other):
+        keys = local_keys(rows, ["race", "team"])
+        joined = rows.join(other.groupBy(*keys).count(), keys, "left")
+        totals = with_group_aggregates(joined, local_keys(rows, ["race"]), {"total": F.sum("count")}, EVEN)
+        return totals.select("id", "count", "total")
+
+    tables = [cluster.range(size).selectExpr("id", "id % 101 AS race", "id % 7 AS team") for size in (2000, 600)]
+    in_place = chain(*co_partition(tables[0], tables[1:], "race"))
+    assert_same_rows(in_place.collect(), chain(*tables).collect())
+    assert re.findall(r"Exchange .*, (\d+)\),", plan_of(in_place)) == [partitions] * 2
+    assert join in plan_of(in_place)
+
+
+def test_tables_with_a_hot_key_are_not_co_partitioned(skewed):
+    assert not any(map(is_co_partitioned, co_partition(skewed.where("key > 0"), [skewed], "key")))
+
+
+def test_driver_features_shuffle_each_table_once_by_race_and_then_once_by_driver(cluster, small_dir):
     plan = plan_of(form_features(RawTables(cluster, small_dir)))
     assert plan.count("FileScan") == 5
-    assert plan.count("Exchange") == 9
+    assert plan.count("Exchange") == 6
     assert "SinglePartition" not in plan and "Python" not in plan
 
 
