@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 from pathlib import Path
@@ -58,6 +59,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
     job, master, result_dir = JOBS[options.pop("job")], options.pop("master"), options.pop("result_dir")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         rows = job(build_session(master), **options)
     except InputError as error:

@@ -5,6 +5,7 @@ plan with the fewest shuffles, a measured skew has its hot keys salted, and ``No
 which gives a plan that copes with hot keys unseen. All three return the same rows.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from math import ceil
@@ -12,6 +13,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_log = logging.getLogger(__name__)
+
 # A group of this many rows is no burden for one task, however small the table is.
 LIGHT_GROUP_ROWS = 5_000
 
@@ -74,7 +77,10 @@ def count_keys(rows: DataFrame, keys: Sequence[str]) -> KeyCounts:
 
 def measure_skew(rows: DataFrame, keys: Sequence[str], row_id: str | None = None) -> Skew:
     """How ``rows`` spread over ``keys``. To salt joins by the outcome, name a ``row_id`` that tells rows apart."""
-    return count_keys(rows, keys).skew(row_id)
+    skew = count_keys(rows, keys).skew(row_id)
+    if skew != EVEN:
+        _log.info("%s has hot values in %d hash buckets; they will be split", ", ".join(keys), len(skew.pieces))
+    return skew
 
 
 def _bucket(keys: Sequence[str], buckets: int) -> Column:

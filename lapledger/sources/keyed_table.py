@@ -6,6 +6,7 @@ never changed, so a stopped job leaves the table as it was and earlier versions
 There must be only one writer at a time.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -19,6 +20,8 @@ from lapledger.operators.skew import EVEN
 from lapledger.sources.folders import create_marker, join_path, matching_paths
 from lapledger.sources.tables import read_table
 
+_log = logging.getLogger(__name__)
+
 # After this many upserts they are folded into a new full copy, which keeps reading cheap.
 MAX_OPEN_CHANGES = 16
 
@@ -105,6 +108,7 @@ class KeyedTable:
         return join_path(self.path, f"{part.version:010d}-{part.kind}")
 
     def _store(self, part: _Part, rows: DataFrame) -> None:
+        _log.info("writing %s", self._folder(part))
         rows.write.mode("overwrite").parquet(self._folder(part))
         create_marker(self.spark, join_path(self._folder(part), _SEAL))
         self._schema = rows.schema

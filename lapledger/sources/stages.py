@@ -1,5 +1,6 @@
 """Chains of stored tables that pick up where a stopped run left off."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from lapledger.sources.folders import create_marker, exists, fingerprint, join_p
 from lapledger.sources.raw import RawTables
 from lapledger.sources.tables import read_table, replace_table
 
+_log = logging.getLogger(__name__)
+
 
 class Stages:
     """The stage tables that are built in ``out_dir`` from the raw tables named in ``inputs``.
@@ -26,6 +29,7 @@ class Stages:
         """The stored table ``name``; ``build`` is called only if it is not finished."""
         path = join_path(self._out_dir, name)
         if exists(self._spark, join_path(path, self._marker)):
+            _log.info("%s is finished already", path)
             return read_table(self._spark, path)
         stored = replace_table(build(), self._out_dir, name)
         create_marker(self._spark, join_path(path, self._marker))

@@ -1,5 +1,6 @@
 """Plain Parquet tables, and small frames built from model parameters."""
 
+import logging
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from lapledger.sources.folders import escape_glob, join_path, output_folder
 
+_log = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """The Parquet table at ``path``, which is taken literally. A known ``schema`` saves Spark a job."""
@@ -20,6 +23,7 @@ def replace_table(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     """Write ``rows`` as table ``name`` in place of any earlier one, and return them as read back."""
     spark = rows.sparkSession
     path = join_path(output_folder(spark, out_dir), name)
+    _log.info("writing %s", path)
     rows.write.mode("overwrite").parquet(path)
     return read_table(spark, path, rows.schema)
 
