@@ -36,12 +36,12 @@ def aggregate_batches(
         tensors = (batch.to_tensor(null_to_nan=True) for batch in batches if batch.num_rows)
         return merged(summarise(np.asarray(tensor.to_numpy(), dtype=float)) for tensor in tensors)
 
-    def from_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return merged(np.load(io.BytesIO(cell.as_py())) for batch in batches for cell in batch["summary"])
+    def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (np.load(io.BytesIO(cell.as_py())) for batch in batches for cell in batch["summary"])
 
     partials = numbers.mapInArrow(from_rows, "summary binary")
     if partitions is None or partitions > MAX_PARTIALS:
         mergers = min(MAX_PARTIALS, numbers.sparkSession.sparkContext.defaultParallelism)
-        partials = partials.repartition(mergers).mapInArrow(from_summaries, "summary binary")
-    summaries = [np.load(io.BytesIO(row.summary)) for row in partials.collect()]
+        partials = partials.repartition(mergers).mapInArrow(lambda batches: merged(unpacked(batches)), "summary binary")
+    summaries = list(unpacked(partials.toArrow().to_batches()))
     return reduce(merge, summaries) if summaries else None

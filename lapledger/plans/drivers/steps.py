@@ -78,13 +78,13 @@ GAP_CODES = {
     **dict.fromkeys(PIT_COLUMNS, 0),
 }
 
-_RACE_DAY = ("race_year", "race_round", "race_date")
+_RACE_COLUMNS = ("race_id", "race_name", "race_year", "race_round", "race_date")
 
 
 def ranked_results(raw: RawTables, with_pit_stops: bool = False) -> DataFrame:
     """The typed results that have a race and both standings, with the columns of all three."""
     results = typed_results(raw.results).withColumnRenamed("millis", "race_duration")
-    tables = [raw.races.select(*RACE, *_RACE_DAY), raw.constructor_standings, raw.driver_standings]
+    tables = [raw.races.select(*_RACE_COLUMNS), raw.constructor_standings, raw.driver_standings]
     if with_pit_stops:
         tables.append(raw.pit_stops.select(*DRIVER_IN_RACE, "stop_no", "lap", "millis"))
     rows, races, team_standings, driver_standings, *stops = co_partition(results, tables, "race_id")
@@ -147,13 +147,18 @@ def add_names(imputed: DataFrame, raw: RawTables) -> DataFrame:
     return with_entrant_names(rows, raw).select(*READABLE_COLUMNS)
 
 
+def readable_results(raw: RawTables) -> DataFrame:
+    """The readable table straight from the raw tables, which takes no pit stops and joins the races once."""
+    return with_entrant_names(impute(ranked_results(raw), raw), raw).select(*READABLE_COLUMNS)
+
+
 def add_form(rows: DataFrame, driver_skew: Skew) -> DataFrame:
     """Add the second-place label and each driver's three finishes before the row."""
-    lags = {name: ("finish_position", back) for back, name in enumerate(EARLIER_FINISHES, start=1)}
-    history = with_lags(rows, ["driver_id"], CAREER_ORDER, lags, UNCLASSIFIED, driver_skew)
     is_second = F.col("finish_position") == 2
     label = {"second_place": flag(is_second), "second_place_cat": F.when(is_second, "yes").otherwise("No")}
-    return with_earlier_seconds(history.withColumns(label))
+    lags = {name: ("finish_position", back) for back, name in enumerate(EARLIER_FINISHES, start=1)}
+    history = with_lags(rows.withColumns(label), ["driver_id"], CAREER_ORDER, lags, UNCLASSIFIED, driver_skew)
+    return with_earlier_seconds(history)
 
 
 def with_earlier_seconds(rows: DataFrame) -> DataFrame:
@@ -164,4 +169,4 @@ def with_earlier_seconds(rows: DataFrame) -> DataFrame:
 
 def form_features(raw: RawTables) -> DataFrame:
     """The feature table straight from the raw tables."""
-    return add_form(imputed_results(raw), raw.result_skew("driver_id")).select(*FEATURE_COLUMNS)
+    return add_form(imputed_results(raw), raw.result_skew("driver_id"))

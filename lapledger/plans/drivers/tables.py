@@ -5,7 +5,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.plans.drivers.steps import add_form, add_names, form_features, impute, imputed_results, join_results
+from lapledger.plans.drivers.steps import (
+    add_form,
+    add_names,
+    form_features,
+    impute,
+    imputed_results,
+    join_results,
+    readable_results,
+)
 from lapledger.session import run_together
 from lapledger.sources.folders import output_folder
 from lapledger.sources.raw import RawTables
@@ -36,8 +44,7 @@ def driver_results_imputed(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def driver_results_readable(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the filled results with race, driver and constructor names, for analysts to explore."""
-    raw = RawTables(spark, data_dir)
-    return replace_table(add_names(imputed_results(raw), raw), out_dir, READABLE_TABLE)
+    return replace_table(readable_results(RawTables(spark, data_dir)), out_dir, READABLE_TABLE)
 
 
 def driver_form_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

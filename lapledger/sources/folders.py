@@ -1,6 +1,5 @@
 """Folders on storage that every executor can reach."""
 
-import hashlib
 import re
 import tempfile
 import uuid
@@ -80,13 +79,10 @@ def create_marker(spark: SparkSession, location: str) -> None:
 
 
 def fingerprint(spark: SparkSession, locations: Iterable[str]) -> str:
-    """A short text that changes with the size, number of files or time of change of any location."""
-    facts = []
-    for location in locations:
-        file_system, path = _resolve(spark, location)
-        content, status = file_system.getContentSummary(path), file_system.getFileStatus(path)
-        facts.append((content.getLength(), content.getFileCount(), status.getModificationTime()))
-    return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
+    """A short text that changes with the name, size or time of any file in ``locations``. No file is opened."""
+    files = spark.read.load(list(map(escape_glob, locations)), "binaryFile", recursiveFileLookup=True)
+    (digest,) = files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
+    return digest or "0"
 
 
 def _resolve(spark: SparkSession, location: str):

@@ -19,6 +19,9 @@ from lapledger.sources.schemas import raw_schema
 
 FILES_PER_BATCH = 1000
 
+# By default Spark skips a file that is dated over a week before the newest one it has read.
+_ANY_AGE = "36500d"
+
 
 class Feed:
     """The files of one raw table as they arrive, and the folder where job ``name`` keeps its work."""
@@ -28,8 +31,8 @@ class Feed:
         self.folder = join_path(output_folder(raw.spark, out_dir), name)
         # A file stream takes a plain path only if it is a folder, but a pattern may match a single file too.
         pattern = join_path(escape_glob(raw.data_dir), f"{{{table}}}.parquet")
-        reader = raw.spark.readStream.schema(raw_schema(table)).option("maxFilesPerTrigger", files_per_batch)
-        self.rows = reader.parquet(pattern)
+        reader = raw.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+        self.rows = reader.schema(raw_schema(table)).parquet(pattern)
 
     def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         """A stored table of this job."""

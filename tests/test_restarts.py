@@ -14,7 +14,7 @@ from lapledger.plans.constructors.sql import CONSTRUCTOR_SEASON_FEATURES, CONSTR
 from lapledger.plans.constructors.tables import CHAMPIONSHIP_TABLE, RESULT_INFO_TABLE, constructor_tables_run
 from lapledger.plans.drivers import late_merge
 from lapledger.plans.drivers.sql import DRIVER_FORM_FEATURES, DRIVER_TABLES_RUN
-from lapledger.plans.drivers.tables import IMPUTED_TABLE, JOINED_TABLE, driver_tables_run
+from lapledger.plans.drivers.tables import IMPUTED_TABLE, JOINED_TABLE, current_form_features, driver_tables_run
 from lapledger.plans.exchange import upsert
 from lapledger.plans.exchange.ingest import delivered_lines
 from lapledger.plans.exchange.sql import RESULTS_UPSERT
@@ -44,6 +44,13 @@ def test_a_chain_redoes_only_the_half_written_stage(spark, odd_dir, tmp_path, ch
     assert set(tmp_path.glob("*/*.parquet")) == files
 
 
+def test_models_reuse_the_features_that_the_chain_stored(spark, odd_dir, tmp_path):
+    driver_tables_run(spark, odd_dir, str(tmp_path))
+    files = set(tmp_path.glob("*/*.parquet"))
+    assert_matches_sql(current_form_features(RawTables(spark, odd_dir), str(tmp_path)), DRIVER_FORM_FEATURES, odd_dir)
+    assert set(tmp_path.glob("*/*.parquet")) == files
+
+
 def test_new_input_makes_finished_stages_stale(spark, tmp_path):
     tables = odd_records()
     data_dir = write_tables(tmp_path / "raw", {**tables, "results": tables["results"][:100]})

@@ -1,6 +1,7 @@
 """Stored tables, CSV files, the database and the run log: round trips and behaviour after a stop."""
 
 import csv
+import os
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,7 +16,7 @@ from lapledger.plans.exchange.listings import results_csv_export
 from lapledger.session import run_together
 from lapledger.sources.csv_files import read_csv, read_numbered_lines, write_csv
 from lapledger.sources.database import Database
-from lapledger.sources.folders import output_folder, shared_folder
+from lapledger.sources.folders import fingerprint, output_folder, shared_folder
 from lapledger.sources.keyed_table import KeyedTable
 from lapledger.sources.raw import RawTables
 from lapledger.sources.run_log import Run, read_run_log
@@ -52,6 +53,15 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster_stub({}))
 
 
+def test_a_fingerprint_follows_the_files_and_not_their_folder(spark, tmp_path):
+    (tmp_path / "part").write_text("one")
+    first = fingerprint(spark, [tmp_path])
+    os.utime(tmp_path, (1e9, 1e9))
+    assert fingerprint(spark, [tmp_path]) == first
+    (tmp_path / "part").write_text("two")
+    assert fingerprint(spark, [tmp_path]) != first
+
+
 def test_steps_run_together_return_in_order_and_pass_errors_on(spark):
     assert run_together(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):
