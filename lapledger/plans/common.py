@@ -6,10 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.text import to_number
-from lapledger.operators.joins import fits_broadcast, lookup, lookup_large
-from lapledger.operators.partitioning import is_co_partitioned, local_keys
-from lapledger.operators.skew import EVEN, Skew, measure_skew
-from lapledger.sources.raw import RawTables
 
 SEASON = ("series_id", "race_year")
 # An entry is one constructor's part in one season.
@@ -48,66 +44,6 @@ def typed_results(results: DataFrame) -> DataFrame:
     return results.withColumns({name: to_number(F.col(name), data_type) for name, data_type in TEXT_NUMBERS.items()})
 
 
-def lookup_by_id(rows: DataFrame, raw: RawTables, table: DataFrame, how: str = "left") -> DataFrame:
-    """Join ``rows`` to races, drivers or constructors by the id in the first column of ``table``.
-
-    A table that is small enough is broadcast. Beyond that, rows that stem from the results have
-    their hot ids salted, and for all other rows Spark splits them.
-    """
-    key = table.columns[0]
-    if fits_broadcast(table):
-        return lookup(rows, table, [key], how, EVEN)
-    are_results = "result_id" in rows.columns and not rows.isStreaming
-    return lookup(rows, table, [key], how, raw.result_skew(key) if are_results else None)
-
-
-def lookup_in_race(
-    rows: DataFrame, raw: RawTables, table: DataFrame, keys: tuple[str, ...], how: str = "left"
-) -> DataFrame:
-    """Join results to a large table by keys that start with the race; in place if both are co-partitioned."""
-    if is_co_partitioned(rows):
-        return lookup(rows, table, local_keys(rows, keys), how, EVEN)
-    return lookup_large(rows, table, keys, how, raw.result_skew(*keys))
-
-
-def race_skew(rows: DataFrame, raw: RawTables) -> Skew:
-    """How ``rows``, which stem from the results, spread over the races."""
-    return EVEN if is_co_partitioned(rows) else raw.result_skew(*RACE)
-
-
-def with_race(rows: DataFrame, raw: RawTables, *columns: str, how: str = "inner") -> DataFrame:
-    """Add columns of each row's race. Rows of unknown races are left out unless ``how`` is ``left``."""
-    return lookup_by_id(rows, raw, raw.races.select("race_id", *columns), how)
-
-
-def standings_after(races: DataFrame, standings: DataFrame) -> DataFrame:
-    """The standings of ``races`` with the columns of both. Copies may remain.
-
-    Copies have no id to salt them by, so if they would overload a task they are merged first.
-    """
-    if fits_broadcast(races) or measure_skew(standings, ["race_id"]) == EVEN:
-        return lookup(standings, races, ["race_id"], "inner", EVEN)
-    return lookup(standings.distinct(), races, ["race_id"], "inner")
-
-
-def with_constructor_ref(rows: DataFrame, raw: RawTables, how: str = "left") -> DataFrame:
-    """Add the constructor's short handle."""
-    return lookup_by_id(rows, raw, raw.constructors.select("constructor_id", "constructor_ref"), how)
-
-
-def driver_names(raw: RawTables) -> DataFrame:
-    """Name and nationality per driver. Reports match on the name without a blank in it."""
-    return raw.drivers.select(
-        "driver_id", F.concat("forename", "surname").alias("driver_name"), F.col("nationality").alias("driver_nat")
-    )
-
-
-def with_entrant_names(rows: DataFrame, raw: RawTables) -> DataFrame:
-    """Add name and nationality of each row's driver and constructor, null where the id is unknown."""
-    teams = raw.constructors.select("constructor_id", "constructor_name", F.col("nationality").alias("constructor_nat"))
-    return lookup_by_id(lookup_by_id(rows, raw, driver_names(raw)), raw, teams)
-
-
 def display_order() -> list[Column]:
     """How results are listed for people: highest race id first, then the order of finish."""
     return [F.desc("race_id"), F.asc("position_order"), F.asc("result_id")]

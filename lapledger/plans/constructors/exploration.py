@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapledger.operators.profiling import histograms
-from lapledger.plans.common import CONSTRUCTOR_IN_RACE, ENTRY, with_constructor_ref
+from lapledger.plans.common import CONSTRUCTOR_IN_RACE, ENTRY
 from lapledger.plans.constructors.steps import champions, scale_by_season, season_panel
+from lapledger.plans.lookups import with_constructor_ref
 from lapledger.sources.raw import RawTables
 
 PLOTTED_FEATURES = (

@@ -10,23 +10,23 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.numbers import differs
 from lapledger.operators.joins import having_match, key_set, lookup
-from lapledger.plans.common import ENTRY, FIRST_LOAD_END, SEASON, recorded_before, with_race
+from lapledger.plans.common import ENTRY, FIRST_LOAD_END, SEASON, recorded_before
 from lapledger.plans.constructors.steps import (
-    CIRCUIT_COLUMNS,
     FEATURE_COLUMNS,
-    HISTORY,
-    entry_results,
     in_study_years,
     season_features,
     with_entry_facts,
     with_history,
 )
+from lapledger.plans.lookups import with_race
 from lapledger.sources.folders import join_path, output_folder
 from lapledger.sources.keyed_table import KeyedTable
 from lapledger.sources.raw import RawTables
+from lapledger.sources.tables import replace_table
 
-# The values that a delivery of results can change, and those of them that the report shows.
-_MOVABLE = tuple(name for name in FEATURE_COLUMNS if name not in (*ENTRY, "constructor_ref", *CIRCUIT_COLUMNS))
+# Means of fractions can differ in their last bits from run to run; all other values are exact.
+_INEXACT = ("avg_fastestspeed", "avgpoints_c", "lag1_avg", "lag2_avg")
+_EXACT = tuple(name for name in FEATURE_COLUMNS if name not in _INEXACT)
 _REPORTED = ("race_count", "unique_drivers", "avgpoints_c", "lag1_avg", "lag2_avg")
 
 
@@ -38,18 +38,22 @@ def feature_store(spark: SparkSession, out_dir: str | None) -> KeyedTable:
 def merge_results(store: KeyedTable, raw: RawTables, delivered: DataFrame) -> DataFrame:
     """Bring ``store`` up to date with ``delivered``, the newly recorded part of ``raw.results``.
 
-    The entries that the delivery touches are summed anew from all their results, so nothing counts
-    twice however often it comes. Their constructors' later entries then get their lags repaired.
-    Only rows that come out different are written, and those are returned.
+    The seasons that the delivery touches are summed anew from all their results and standings. So
+    nothing counts twice however often it comes, and a team that missed a race still gets its new
+    position. Later entries then have their lags repaired. Only rows that come out different are
+    written, and those are returned.
     """
-    touched = key_set(with_race(delivered, raw, *SEASON).where(in_study_years()), ENTRY)
-    seasons = raw.replacing(races=having_match(raw.races, touched, SEASON))
-    renewed = season_features(seasons, lookup(entry_results(seasons), touched, ENTRY, "semi"))
-
-    histories = having_match(store.read(), touched, HISTORY)
-    repaired = with_history(renewed.unionByName(lookup(histories, touched, ENTRY, "anti")))
-    before = histories.select(*ENTRY, F.struct(*_MOVABLE).alias("before"))
-    return store.upsert(with_entry_facts(repaired, before).where(_moved(_MOVABLE)).drop("before"))
+    seasons = key_set(with_race(delivered, raw, *SEASON).where(in_study_years()), SEASON)
+    # Spark knows the size of a written table, and broadcasts it if the delivery is small.
+    races = replace_table(lookup(raw.races, seasons, SEASON, "semi"), None, "touched_races")
+    renewed = season_features(raw.replacing(races=races))
+
+    histories = having_match(store.read(), seasons, ["series_id"])
+    repaired = with_history(renewed.unionByName(lookup(histories, seasons, SEASON, "anti")))
+    exact = F.struct(*_EXACT)
+    before = histories.select(*ENTRY, F.struct(exact.alias("exact"), *_INEXACT).alias("before"))
+    is_changed = ~exact.eqNullSafe(F.col("before.exact")) | _moved(_INEXACT)
+    return store.upsert(with_entry_facts(repaired, before).where(is_changed).drop("before"))
 
 
 def constructor_features_refresh(

@@ -12,17 +12,8 @@ from lapledger.operators.joins import having_match, lookup_large
 from lapledger.operators.ordering import with_lags
 from lapledger.operators.scaling import min_max_by_group
 from lapledger.operators.skew import EVEN
-from lapledger.plans.common import (
-    CONSTRUCTOR_IN_RACE,
-    ENTRY,
-    FIRST_YEAR,
-    LAST_TEST_YEAR,
-    SEASON,
-    standings_after,
-    typed_results,
-    with_constructor_ref,
-    with_race,
-)
+from lapledger.plans.common import CONSTRUCTOR_IN_RACE, ENTRY, FIRST_YEAR, LAST_TEST_YEAR, SEASON, typed_results
+from lapledger.plans.lookups import standings_after, with_constructor_ref, with_race
 from lapledger.sources.raw import RawTables
 from lapledger.sources.schemas import RAW_COLUMNS
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from lapledger.operators.groups import with_group_aggregates
 from lapledger.operators.partitioning import local_keys
 from lapledger.operators.profiling import correlation_matrix, histograms, measure_columns, summary_statistics
-from lapledger.plans.common import RACE, UNCLASSIFIED, race_skew
+from lapledger.plans.common import RACE, UNCLASSIFIED
 from lapledger.plans.drivers.steps import JOINED_COLUMNS, READABLE_COLUMNS, impute, ranked_results
+from lapledger.plans.lookups import race_skew
 from lapledger.sources.raw import RawTables
 
 RESULTS_VIEW = "prepared_driver_results"

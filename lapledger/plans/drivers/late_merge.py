@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.operators.joins import key_set, lookup, lookup_large
+from lapledger.operators.joins import MAX_BROADCAST_KEYS, key_set, lookup, lookup_large
 from lapledger.operators.skew import EVEN, measure_skew
 from lapledger.plans.common import FIRST_LOAD_END, recorded_before
 from lapledger.plans.drivers.steps import (
@@ -25,6 +25,8 @@ from lapledger.sources.raw import RawTables
 _STORED_COLUMNS = (*FEATURE_COLUMNS, "timed_duration")
 # The values of a row that other results can change.
 _REPAIRABLE = ("race_duration", *EARLIER_FINISHES)
+# The tables that a delivery needs only for its own races.
+_BY_RACE = ("races", "driver_standings", "constructor_standings", "pit_stops")
 
 
 def feature_store(spark: SparkSession, out_dir: str | None) -> KeyedTable:
@@ -45,14 +47,19 @@ def merge_results(store: KeyedTable, delivery: RawTables) -> DataFrame:
     and careers are computed again from the store; only rows that come out different are written.
     Results that the store already holds are ignored, which makes a repeated delivery harmless.
     """
+    races = checkpointed(delivery.results.select("race_id").distinct())
+    if races.count() <= MAX_BROADCAST_KEYS:
+        # For a small delivery, the large tables are only scanned and just its own races are shuffled.
+        races = F.broadcast(races)
+        delivery = delivery.replacing(**{name: delivery.read(name).join(races, "race_id", "semi") for name in _BY_RACE})
     stored = store.read().withColumn("before", F.struct(*_REPAIRABLE))
+    same_races = lookup(stored, races, ["race_id"], "semi")
     delivered = _timed_results(delivery).select(*JOINED_COLUMNS, "timed_duration").fillna(GAP_CODES)
-    new = checkpointed(lookup_large(delivered, stored.select("result_id"), ["result_id"], "anti", EVEN))
-    races, drivers = key_set(new, ["race_id"]), key_set(new, ["driver_id"])
+    new = checkpointed(delivered.join(same_races, "result_id", "anti"))
 
+    drivers = key_set(new, ["driver_id"])
     careers = new.unionByName(lookup(stored, drivers, ["driver_id"], "semi"), allowMissingColumns=True)
     careers = add_form(careers, measure_skew(careers, ["driver_id"]))
-    same_races = lookup(stored, races, ["race_id"], "semi")
     untimed_rivals = lookup(same_races.where(F.isnull("timed_duration")), drivers, ["driver_id"], "anti")
     whole_races = new.unionByName(same_races, allowMissingColumns=True)
     repaired = _renew_durations(careers.unionByName(untimed_rivals), whole_races)

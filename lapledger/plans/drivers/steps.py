@@ -12,18 +12,8 @@ from lapledger.operators.groups import fill_with_group_mean
 from lapledger.operators.ordering import with_lags
 from lapledger.operators.partitioning import co_partition, local_keys
 from lapledger.operators.skew import Skew
-from lapledger.plans.common import (
-    CAREER_ORDER,
-    CONSTRUCTOR_IN_RACE,
-    DRIVER_IN_RACE,
-    RACE,
-    UNCLASSIFIED,
-    lookup_in_race,
-    race_skew,
-    typed_results,
-    with_entrant_names,
-    with_race,
-)
+from lapledger.plans.common import CAREER_ORDER, CONSTRUCTOR_IN_RACE, DRIVER_IN_RACE, RACE, UNCLASSIFIED, typed_results
+from lapledger.plans.lookups import lookup_in_race, race_skew, with_entrant_names, with_race
 from lapledger.sources.raw import RawTables
 
 ID_COLUMNS = ("result_id", "race_id", "driver_id", "constructor_id")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.operators.joins import lookup_for_few
 from lapledger.operators.ordering import first_rows, with_row_numbers
-from lapledger.plans.common import display_order, driver_names, with_entrant_names, with_race
+from lapledger.plans.common import display_order
+from lapledger.plans.lookups import driver_names, with_entrant_names, with_race
 from lapledger.sources.csv_files import read_csv, write_csv
 from lapledger.sources.folders import checkpointed, join_path, output_folder
 from lapledger.sources.raw import RawTables

@@ -14,15 +14,12 @@ from lapledger.plans.common import (
     DRIVER_IN_RACE,
     UNCLASSIFIED,
     in_test_years,
-    lookup_by_id,
-    lookup_in_race,
-    standings_after,
     typed_results,
-    with_race,
     with_time_split,
 )
 from lapledger.plans.drivers.steps import DRIVER_STANDING_COLUMNS, distinct_standings
 from lapledger.plans.forecasts.calls import hit_rates, with_second_place_calls
+from lapledger.plans.lookups import lookup_by_id, lookup_in_race, standings_after, with_race
 from lapledger.sources.folders import checkpointed
 from lapledger.sources.raw import RawTables
 from lapledger.sources.tables import small_frame

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.operators.splits import with_contiguous_folds, with_label_index, with_random_split
-from lapledger.plans.common import CAREER_ORDER, in_test_years, in_training_years, with_race, with_time_split
+from lapledger.plans.common import CAREER_ORDER, in_test_years, in_training_years, with_time_split
+from lapledger.plans.lookups import with_race
 from lapledger.sources.raw import RawTables
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lapledger.operators.joins import lookup
 from lapledger.operators.partitioning import co_partition
 from lapledger.operators.profiling import missing_values
-from lapledger.plans.common import CONSTRUCTOR_IN_RACE, DRIVER_IN_RACE, RACE, lookup_in_race
+from lapledger.plans.common import CONSTRUCTOR_IN_RACE, DRIVER_IN_RACE, RACE
+from lapledger.plans.lookups import lookup_in_race
 from lapledger.sources.raw import RawTables
 
 AUDITED_TABLES = (
@@ -30,11 +31,14 @@ NATURAL_KEYS = {
     "pit_stops": (*DRIVER_IN_RACE, "stop_no"),
 }
 
-# Each gap that a result can have: the table that it points to, and by which columns.
-_STANDING_GAPS = {
-    "no_driver_standing": ("driver_standings", DRIVER_IN_RACE),
-    "no_constructor_standing": ("constructor_standings", CONSTRUCTOR_IN_RACE),
+# What the join audit counts among the results.
+_TALLIES = {
+    "result_count": "true",
+    "no_driver_standing": "driver_ranked IS NULL",
+    "no_constructor_standing": "constructor_ranked IS NULL",
+    "kept_count": "race_year IS NOT NULL AND driver_ranked AND constructor_ranked",
 }
+# The ids of a result that can lead nowhere, with the table that should list them.
 _ID_GAPS = {
     "no_driver": ("drivers", "driver_id"),
     "no_constructor": ("constructors", "constructor_id"),
@@ -55,29 +59,18 @@ def join_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Drivers, constructors and statuses are looked up once per year and id, not once per result.
     """
     raw = RawTables(spark, data_dir)
-    standings = [raw.read(table).select(*keys) for table, keys in _STANDING_GAPS.values()]
-    rows, races, *standings = co_partition(raw.results, [raw.races.select(*RACE, "race_year"), *standings], "race_id")
-    for (gap, (_, keys)), ranked in zip(_STANDING_GAPS.items(), standings, strict=True):
-        rows = lookup_in_race(rows, raw, ranked.distinct().withColumn(gap, F.lit(False)), keys).fillna({gap: True})
-    rows = lookup_in_race(rows, raw, races, RACE)
-    kept = F.isnotnull("race_year") & ~F.col("no_driver_standing") & ~F.col("no_constructor_standing")
-    tallies = {"result_count": F.lit(True), **{gap: F.col(gap) for gap in _STANDING_GAPS}, "kept_count": kept}
-
     ids = F.posexplode(F.array(*(key for _, key in _ID_GAPS.values()))).alias("kind_no", "id")
-    counts = (F.count_if(condition).alias(name) for name, condition in tallies.items())
-    per_id = rows.select("*", ids).groupBy("race_year", "kind_no", "id").agg(*counts)
-    listed = (
-        raw.read(table).selectExpr(f"{kind_no} AS kind_no", f"{key} AS id", "true AS listed")
-        for kind_no, (table, key) in enumerate(_ID_GAPS.values())
-    )
-    checked = lookup(per_id, reduce(DataFrame.union, listed), ["id", "kind_no"])
+    counts = (F.count_if(F.expr(condition)).alias(name) for name, condition in _TALLIES.items())
+    per_id = _with_race_facts(raw).select("*", ids).groupBy("race_year", "kind_no", "id").agg(*counts)
+    checked = lookup(per_id, _listed_ids(raw), ["id", "kind_no"])
 
-    # Every result is in there once per kind of id, so the other counts come from the first kind alone.
-    totals = [f"sum(if(kind_no = 0, {name}, 0)) AS {name}" for name in tallies]
+    # Every result is in there once per kind of id, so the tallies come from the first kind alone.
+    totals = [f"sum(if(kind_no = 0, {name}, 0)) AS {name}" for name in _TALLIES]
     for kind_no, gap in enumerate(_ID_GAPS):
         totals.append(f"sum(if(kind_no = {kind_no} AND listed IS NULL, result_count, 0)) AS {gap}")
+    gaps = ("no_driver_standing", "no_constructor_standing", *_ID_GAPS)
     report = checked.groupBy("race_year").agg(*map(F.expr, totals))
-    return report.select("race_year", "result_count", *_STANDING_GAPS, *_ID_GAPS, "kept_count")
+    return report.select("race_year", "result_count", *gaps, "kept_count")
 
 
 def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +82,24 @@ def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     keyed = reduce(DataFrame.union, keys).toDF("table_name", "race_id", "entrant_id", "stop_no")
     return keyed.groupBy(*keyed.columns).agg(F.count("*").alias("row_count")).where("row_count > 1")
+
+
+def _with_race_facts(raw: RawTables) -> DataFrame:
+    """All results with ``race_year``, ``driver_ranked`` and ``constructor_ranked``, each null if its row is absent."""
+    facts = {
+        RACE: raw.races.select(*RACE, "race_year"),
+        DRIVER_IN_RACE: raw.driver_standings.selectExpr(*DRIVER_IN_RACE, "true AS driver_ranked"),
+        CONSTRUCTOR_IN_RACE: raw.constructor_standings.selectExpr(*CONSTRUCTOR_IN_RACE, "true AS constructor_ranked"),
+    }
+    rows, *tables = co_partition(raw.results, list(facts.values()), "race_id")
+    for keys, table in zip(facts, tables, strict=True):
+        rows = lookup_in_race(rows, raw, table.distinct(), keys)
+    return rows
+
+
+def _listed_ids(raw: RawTables) -> DataFrame:
+    lists = (
+        raw.read(table).selectExpr(f"{kind_no} AS kind_no", f"{key} AS id", "true AS listed")
+        for kind_no, (table, key) in enumerate(_ID_GAPS.values())
+    )
+    return reduce(DataFrame.union, lists)

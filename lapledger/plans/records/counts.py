@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.joins import lookup
 from lapledger.operators.quantiles import QUARTILES
-from lapledger.plans.common import LAST_TRAINING_YEAR, typed_results, with_race
+from lapledger.plans.common import LAST_TRAINING_YEAR, typed_results
+from lapledger.plans.lookups import with_race
 from lapledger.sources.raw import RawTables
 
 # The first year with a constructors' championship.

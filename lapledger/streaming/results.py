@@ -5,17 +5,10 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.numbers import flag
 from lapledger.operators.joins import lookup
-from lapledger.plans.common import (
-    CAREER_ORDER,
-    ENTRY,
-    SEASON,
-    UNCLASSIFIED,
-    typed_results,
-    with_constructor_ref,
-    with_race,
-)
+from lapledger.plans.common import CAREER_ORDER, ENTRY, SEASON, UNCLASSIFIED, typed_results
 from lapledger.plans.constructors.steps import ENGINE_FAILURE_STATUS, entry_results
 from lapledger.plans.drivers.steps import EARLIER_FINISHES, ID_COLUMNS, with_earlier_seconds
+from lapledger.plans.lookups import with_constructor_ref, with_race
 from lapledger.sources.folders import checkpointed, join_path
 from lapledger.sources.raw import RawTables
 from lapledger.streaming.feeds import FILES_PER_BATCH, Feed, first_sightings

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.plans.common import ENTRY, SEASON, standings_after
+from lapledger.plans.common import ENTRY, SEASON
+from lapledger.plans.lookups import standings_after
 from lapledger.sources.raw import RawTables
 from lapledger.streaming.feeds import FILES_PER_BATCH, Feed
 

@@ -11,10 +11,10 @@ from lapledger.operators.ordering import with_lags, with_row_numbers
 from lapledger.operators.partitioning import co_partition, is_co_partitioned, local_keys
 from lapledger.operators.skew import EVEN, measure_skew
 from lapledger.plans.champion.inputs import explanatory_entries
-from lapledger.plans.common import standings_after, with_race
 from lapledger.plans.constructors.tables import constructor_features_scaled
 from lapledger.plans.drivers.steps import form_features
 from lapledger.plans.forecasts.baselines import points_regression_metrics
+from lapledger.plans.lookups import standings_after, with_race
 from lapledger.plans.second_place.inputs import labelled_results
 from lapledger.sources.raw import RawTables
 from tests.comparing import assert_same_rows

@@ -11,6 +11,7 @@ from lapledger.errors import InputError
 from lapledger.plans.common import recorded_before
 from lapledger.plans.constructors import refresh
 from lapledger.plans.constructors.sql import CONSTRUCTOR_SEASON_FEATURES, CONSTRUCTOR_TABLES_RUN
+from lapledger.plans.constructors.steps import season_features
 from lapledger.plans.constructors.tables import CHAMPIONSHIP_TABLE, RESULT_INFO_TABLE, constructor_tables_run
 from lapledger.plans.drivers import late_merge
 from lapledger.plans.drivers.sql import DRIVER_FORM_FEATURES, DRIVER_TABLES_RUN
@@ -86,6 +87,16 @@ def test_constructor_merges_add_up_to_the_full_table_despite_a_stop_and_a_repeat
     assert_matches_sql(store.read(), CONSTRUCTOR_SEASON_FEATURES, odd_dir)
 
 
+def test_one_delivered_result_renews_the_standings_of_its_whole_season(spark, odd_dir, tmp_path):
+    raw, store = RawTables(spark, odd_dir), refresh.feature_store(spark, str(tmp_path))
+    last_races = raw.races.where("series_id = 1 AND race_year = 2010 AND race_round > 1")
+    earlier = raw.constructor_standings.join(last_races, "race_id", "anti")
+    store.replace(season_features(raw.replacing(constructor_standings=earlier)))
+    written = refresh.merge_results(store, raw, raw.results.join(last_races, "race_id", "semi").limit(1))
+    assert written.select("constructor_id").distinct().count() > 1
+    assert_matches_sql(store.read(), CONSTRUCTOR_SEASON_FEATURES, odd_dir)
+
+
 def test_amendments_may_come_in_any_order_and_twice(spark, odd_dir, tmp_path):
     raw, store = RawTables(spark, odd_dir), upsert.result_store(spark, str(tmp_path))
     lines = delivered_lines(raw, "result_lines", csv_dir=None)
