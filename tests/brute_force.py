@@ -68,11 +68,13 @@ def lasso_objective(x: np.ndarray, y: np.ndarray, penalty: float, weights: np.nd
 
 
 def lasso_weights(x: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
-    """Proximal gradient steps on standardised columns."""
+    """Accelerated proximal gradient steps on standardised columns."""
     spread = np.where(np.ptp(x, axis=0) > 0, x.std(axis=0, ddof=1), np.inf)
     z = (x - x.mean(axis=0)) / spread
-    rate, weights = 4 * len(x) / np.linalg.norm(with_ones(z), 2) ** 2, np.zeros(x.shape[1] + 1)
-    for _ in range(3000):
+    rate = 4 * len(x) / np.linalg.norm(with_ones(z), 2) ** 2
+    previous = weights = np.zeros(x.shape[1] + 1)
+    for step in range(1500):
+        previous, weights = weights, weights + step / (step + 3) * (weights - previous)
         weights -= rate * with_ones(z).T @ (probability(z, weights) - y) / len(x)
         weights[:-1] = np.sign(weights[:-1]) * np.maximum(np.abs(weights[:-1]) - rate * penalty, 0)
     slopes = weights[:-1] / spread

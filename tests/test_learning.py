@@ -79,6 +79,15 @@ def test_logistic_fits_without_a_unique_optimum_still_reach_the_lowest_loss(spar
     assert all(model.coefficients[name] == 0 for name, spread in zip(FEATURES, np.ptp(x, axis=0)) if not spread)
 
 
+def test_z_values_do_not_depend_on_the_unit_of_a_feature(spark, sample):
+    x, y = sample
+    plain, stretched = (
+        fit_logistic(labelled(spark, x * units, y), FEATURES, "label").significance().toPandas().z_value.tolist()
+        for units in ([1, 1, 0], [1, 1e8, 0])
+    )
+    assert stretched == pytest.approx(plain, nan_ok=True) and np.isnan(plain).tolist() == [False, False, True, False]
+
+
 def test_a_lasso_without_any_positive_stays_finite(spark, sample):
     x, y = sample
     model = fit_lasso(labelled(spark, x, 0 * y), FEATURES, "label", 0.01)
