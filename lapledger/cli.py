@@ -5,7 +5,9 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import is_dataclass, replace
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 from lapledger.catalog import JOBS, JOBS_BY_AREA, Job, purpose
@@ -25,6 +27,14 @@ def database_file(path: str) -> Database:
         raise argparse.ArgumentTypeError(f"{path} must be a JSON file with at least a url") from error
 
 
+def changed_fields(default: object, text: str) -> object:
+    """Forest settings or a model like ``default``, except for the fields in a JSON object."""
+    try:
+        return replace(default, **json.loads(text))
+    except (TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"expected a JSON object with some of {', '.join(vars(default))}") from error
+
+
 # How the text of an option becomes an argument, by the argument's declared type.
 _OPTION_READERS = {
     int: int,
@@ -34,6 +44,11 @@ _OPTION_READERS = {
     datetime: datetime.fromisoformat,
     Database | None: database_file,
 }
+_OPTION_HINTS = {
+    "out_dir": "where the job stores its tables; default: a new folder inside spark.checkpoint.dir",
+    "csv_dir": "the folder of the CSV files",
+    "database": "a JSON file with the JDBC url and options to publish to",
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -76,12 +91,11 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--master", help="where Spark runs; leave it out under spark-submit")
     command.add_argument("--result-dir", help=f"a new folder for the returned rows; without it {SHOWN_ROWS} are shown")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        if reader := _OPTION_READERS.get(parameter.annotation):
-            required = parameter.default is parameter.empty
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=reader,
-                required=required,
-                default=argparse.SUPPRESS,
-                help=None if required or parameter.default is None else f"default: {parameter.default}",
-            )
+        option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+        if is_dataclass(default):
+            reader, hint = partial(changed_fields, default), f"JSON with new values for {', '.join(vars(default))}"
+        else:
+            reader = _OPTION_READERS[parameter.annotation]
+            hint = _OPTION_HINTS.get(parameter.name, f"default: {default}")
+        required = default is parameter.empty
+        command.add_argument(option, type=reader, required=required, default=argparse.SUPPRESS, help=hint)

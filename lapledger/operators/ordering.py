@@ -44,9 +44,11 @@ def with_running_totals(rows: DataFrame, by: Sequence[str], order: Order, column
     """
     grouped = rows.withColumn(_GROUP, F.struct(*by) if by else F.lit(0))
     sliced = checkpointed(_sorted_slices(grouped, [*by, *order]))
-    own_slice = Window.partitionBy(_GROUP, _SLICE)
-    if partition_count(sliced) > 1:
-        started = sliced.join(_handed_over(sliced, columns), [_GROUP, _SLICE])
+    own_slice, slices = Window.partitionBy(_GROUP, _SLICE), partition_count(sliced)
+    if slices > 1:
+        # Hashing the slice numbers would give some tasks several slices and others none.
+        handed_over = _handed_over(sliced, columns).repartitionById(slices, _SLICE)
+        started = sliced.repartitionById(slices, _SLICE).join(handed_over, [_GROUP, _SLICE])
     else:
         totals = {f"total_{column}": F.sum(column).over(own_slice) for column in columns}
         started = sliced.withColumns({f"running_{column}": F.lit(0) for column in columns} | totals)

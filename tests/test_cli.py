@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -21,6 +22,11 @@ def test_the_help_says_what_every_job_is_for():
     assert all(name in text and purpose(job) in text and purpose(job).endswith(".") for name, job in JOBS.items())
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+
+
 def test_options_take_the_types_of_the_jobs_arguments(tmp_path):
     # The address and the user are made up for this test.
     (tmp_path / "database.json").write_text(json.dumps({"url": "jdbc:example://db.invalid/x", "user": "reader"}))
@@ -28,6 +34,8 @@ def test_options_take_the_types_of_the_jobs_arguments(tmp_path):
     assert parse(["champion_lasso_selection", "in", "--penalty", "0.5"]).penalty == 0.5
     merge = parse(["driver_features_late_merge", "in", "--first-load-end", "2001-02-03"])
     assert merge.first_load_end == datetime(2001, 2, 3)
+    settings = parse(["race_points_forest", "in", "--settings", '{"trees": 10}']).settings
+    assert (settings.trees, settings.depth, settings.label) == (10, 5, "points")
     database = parse(["race_points_forest", "in", "--database", str(tmp_path / "database.json")]).database
     assert (database.url, database.options) == ("jdbc:example://db.invalid/x", {"user": "reader"})
 
