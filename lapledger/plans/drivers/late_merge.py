@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.operators.joins import MAX_BROADCAST_KEYS, key_set, lookup, lookup_large
-from lapledger.operators.skew import EVEN, measure_skew
+from lapledger.operators.skew import EVEN, Skew, measure_skew
 from lapledger.plans.common import FIRST_LOAD_END, recorded_before
 from lapledger.plans.drivers.steps import (
     EARLIER_FINISHES,
     FEATURE_COLUMNS,
     GAP_CODES,
+    ID_COLUMNS,
     JOINED_COLUMNS,
     add_form,
     impute,
@@ -47,22 +48,21 @@ def merge_results(store: KeyedTable, delivery: RawTables) -> DataFrame:
     and careers are computed again from the store; only rows that come out different are written.
     Results that the store already holds are ignored, which makes a repeated delivery harmless.
     """
-    races = checkpointed(delivery.results.select("race_id").distinct())
-    if races.count() <= MAX_BROADCAST_KEYS:
-        # For a small delivery, the large tables are only scanned and just its own races are shuffled.
-        races = F.broadcast(races)
-        delivery = delivery.replacing(**{name: delivery.read(name).join(races, "race_id", "semi") for name in _BY_RACE})
     stored = store.read().withColumn("before", F.struct(*_REPAIRABLE))
-    same_races = lookup(stored, races, ["race_id"], "semi")
+    all_ids = stored.select(*ID_COLUMNS).union(delivery.results.select(*ID_COLUMNS))
+    by_race, by_driver = (measure_skew(all_ids, [key], "result_id") for key in ("race_id", "driver_id"))
+
+    delivery, races = _narrowed_to_its_races(delivery)
+    same_races = lookup(stored, races, ["race_id"], "semi", by_race)
     delivered = _timed_results(delivery).select(*JOINED_COLUMNS, "timed_duration").fillna(GAP_CODES)
     new = checkpointed(delivered.join(same_races, "result_id", "anti"))
 
     drivers = key_set(new, ["driver_id"])
-    careers = new.unionByName(lookup(stored, drivers, ["driver_id"], "semi"), allowMissingColumns=True)
-    careers = add_form(careers, measure_skew(careers, ["driver_id"]))
-    untimed_rivals = lookup(same_races.where(F.isnull("timed_duration")), drivers, ["driver_id"], "anti")
+    same_drivers = lookup(stored, drivers, ["driver_id"], "semi", by_driver)
+    careers = add_form(new.unionByName(same_drivers, allowMissingColumns=True), by_driver)
+    untimed_rivals = lookup(same_races.where(F.isnull("timed_duration")), drivers, ["driver_id"], "anti", by_driver)
     whole_races = new.unionByName(same_races, allowMissingColumns=True)
-    repaired = _renew_durations(careers.unionByName(untimed_rivals), whole_races)
+    repaired = _renew_durations(careers.unionByName(untimed_rivals), whole_races, by_race)
     changed = repaired.where(~F.struct(*_REPAIRABLE).eqNullSafe(F.col("before")))
     return store.upsert(changed.select(*_STORED_COLUMNS))
 
@@ -87,12 +87,21 @@ def driver_features_late_merge(
     )
 
 
+def _narrowed_to_its_races(delivery: RawTables) -> tuple[RawTables, DataFrame]:
+    """The delivery and the ids of its races. If those are few, only their standings and stops get shuffled."""
+    races = checkpointed(delivery.results.select("race_id").distinct())
+    if races.count() > MAX_BROADCAST_KEYS:
+        return delivery, races
+    few = F.broadcast(races)
+    return delivery.replacing(**{name: delivery.read(name).join(few, "race_id", "semi") for name in _BY_RACE}), few
+
+
 def _timed_results(raw: RawTables) -> DataFrame:
     return ranked_results(raw, with_pit_stops=True).withColumn("timed_duration", F.col("race_duration"))
 
 
-def _renew_durations(rows: DataFrame, whole_races: DataFrame) -> DataFrame:
+def _renew_durations(rows: DataFrame, whole_races: DataFrame, skew: Skew) -> DataFrame:
     """Give the untimed ``rows`` the mean of their race, if it is among ``whole_races``."""
     means = whole_races.groupBy("race_id").agg(F.avg("timed_duration").alias("mean_duration"))
     duration = F.coalesce("timed_duration", "mean_duration", "race_duration")
-    return lookup(rows, means, ["race_id"]).withColumn("race_duration", duration)
+    return lookup(rows, means, ["race_id"], "left", skew).withColumn("race_duration", duration)

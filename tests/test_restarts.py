@@ -14,11 +14,13 @@ from lapledger.plans.constructors.sql import CONSTRUCTOR_SEASON_FEATURES, CONSTR
 from lapledger.plans.constructors.steps import season_features
 from lapledger.plans.constructors.tables import CHAMPIONSHIP_TABLE, RESULT_INFO_TABLE, constructor_tables_run
 from lapledger.plans.drivers import late_merge
-from lapledger.plans.drivers.sql import DRIVER_FORM_FEATURES, DRIVER_TABLES_RUN
+from lapledger.plans.drivers.sql import DRIVER_FEATURES_LATE_MERGE, DRIVER_FORM_FEATURES, DRIVER_TABLES_RUN
 from lapledger.plans.drivers.tables import IMPUTED_TABLE, JOINED_TABLE, current_form_features, driver_tables_run
 from lapledger.plans.exchange import upsert
 from lapledger.plans.exchange.ingest import delivered_lines
 from lapledger.plans.exchange.sql import RESULTS_UPSERT
+from lapledger.plans.second_place.published import second_place_roc_curve
+from lapledger.plans.second_place.sql import SECOND_PLACE_ROC_CURVE
 from lapledger.sources.raw import RawTables
 from tests.comparing import assert_matches_sql
 from tests.records import odd_records, write_rows, write_tables
@@ -78,6 +80,11 @@ def test_driver_merges_add_up_to_the_full_table_despite_a_stop_and_a_repeat(spar
     assert_matches_sql(store.read().drop("timed_duration"), DRIVER_FORM_FEATURES, odd_dir)
 
 
+def test_a_delivery_too_large_to_broadcast_merges_the_same(cluster, odd_dir, monkeypatch):
+    monkeypatch.setattr(late_merge, "MAX_BROADCAST_KEYS", 0)
+    assert_matches_sql(late_merge.driver_features_late_merge(cluster, odd_dir), DRIVER_FEATURES_LATE_MERGE, odd_dir)
+
+
 def test_constructor_merges_add_up_to_the_full_table_despite_a_stop_and_a_repeat(spark, odd_dir, tmp_path):
     raw, store = RawTables(spark, odd_dir), refresh.feature_store(spark, str(tmp_path))
     with stopped_before_sealing("-changes"):
@@ -106,3 +113,11 @@ def test_amendments_may_come_in_any_order_and_twice(spark, odd_dir, tmp_path):
         upsert.apply_lines(store, lines.where(F.col("file_name") == file_name))
     assert_matches_sql(upsert.results_upsert(spark, odd_dir, str(tmp_path)), RESULTS_UPSERT, odd_dir)
     assert upsert.apply_lines(store, lines).isEmpty()
+
+
+def test_an_ordered_result_is_the_same_after_all_shuffle_files_are_lost(cluster, crowded_dir):
+    curve = second_place_roc_curve(cluster, crowded_dir)
+    curve.collect()
+    executor = cluster.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_matches_sql(curve, SECOND_PLACE_ROC_CURVE, crowded_dir)
