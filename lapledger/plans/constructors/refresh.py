@@ -12,6 +12,7 @@ from lapledger.functions.numbers import differs
 from lapledger.operators.joins import having_match, key_set, lookup
 from lapledger.plans.common import ENTRY, FIRST_LOAD_END, SEASON, recorded_before
 from lapledger.plans.constructors.steps import (
+    CIRCUIT_COLUMNS,
     FEATURE_COLUMNS,
     in_study_years,
     season_features,
@@ -26,7 +27,7 @@ from lapledger.sources.tables import replace_table
 
 # Means of fractions can differ in their last bits from run to run; all other values are exact.
 _INEXACT = ("avg_fastestspeed", "avgpoints_c", "lag1_avg", "lag2_avg")
-_EXACT = tuple(name for name in FEATURE_COLUMNS if name not in _INEXACT)
+_EXACT = ("circuits", *(name for name in FEATURE_COLUMNS if name not in (*ENTRY, *_INEXACT, *CIRCUIT_COLUMNS)))
 _REPORTED = ("race_count", "unique_drivers", "avgpoints_c", "lag1_avg", "lag2_avg")
 
 
@@ -46,14 +47,15 @@ def merge_results(store: KeyedTable, raw: RawTables, delivered: DataFrame) -> Da
     seasons = key_set(with_race(delivered, raw, *SEASON).where(in_study_years()), SEASON)
     # Spark knows the size of a written table, and broadcasts it if the delivery is small.
     races = replace_table(lookup(raw.races, seasons, SEASON, "semi"), None, "touched_races")
-    renewed = season_features(raw.replacing(races=races))
+    renewed = _packed(season_features(raw.replacing(races=races)))
 
-    histories = having_match(store.read(), seasons, ["series_id"])
+    histories = _packed(having_match(store.read(), seasons, ["series_id"]))
     repaired = with_history(renewed.unionByName(lookup(histories, seasons, SEASON, "anti")))
     exact = F.struct(*_EXACT)
     before = histories.select(*ENTRY, F.struct(exact.alias("exact"), *_INEXACT).alias("before"))
     is_changed = ~exact.eqNullSafe(F.col("before.exact")) | _moved(_INEXACT)
-    return store.upsert(with_entry_facts(repaired, before).where(is_changed).drop("before"))
+    changed = with_entry_facts(repaired, before).where(is_changed)
+    return store.upsert(changed.select("*", "circuits.*").select(*FEATURE_COLUMNS))
 
 
 def constructor_features_refresh(
@@ -73,6 +75,11 @@ def constructor_features_refresh(
     return with_entry_facts(store.read(), first_load).select(*ENTRY, *_REPORTED, change_kind.alias("change_kind"))
 
 
+def _packed(features: DataFrame) -> DataFrame:
+    """The many circuit columns as one, which Spark moves through sorts and joins much faster."""
+    return features.withColumn("circuits", F.struct(*CIRCUIT_COLUMNS)).drop(*CIRCUIT_COLUMNS)
+
+
 def _moved(columns: Sequence[str]) -> Column:
     """Whether any of ``columns`` differs from its field in ``before`` by more than rounding."""
     return reduce(operator.or_, (differs(F.col(name), F.col("before")[name]) for name in columns))

@@ -46,11 +46,13 @@ class Feed:
     def maintain(
         self,
         summary: KeyedTable,
+        needed: DataFrame,
         summarise: Callable[[DataFrame, int], DataFrame],
         merge: Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
         """Fold every new batch into ``summary`` and return the table.
 
+        ``needed`` is ``rows`` cut down to the columns in use; Spark cannot prune a batch any more.
         ``summarise`` turns a batch and its number into partial summaries. ``merge`` makes one row
         per key out of these and out of rows that it made earlier.
         """
@@ -62,7 +64,7 @@ class Feed:
                 changed = merge(changed.unionByName(summary.read(batch_no - 1, matching=changed)))
             summary.upsert(changed, batch_no)
 
-        self.drain(self.rows.writeStream.foreachBatch(fold))
+        self.drain(needed.writeStream.foreachBatch(fold))
         return summary.read()
 
 

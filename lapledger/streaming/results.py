@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from lapledger.functions.numbers import flag
 from lapledger.operators.joins import lookup
 from lapledger.plans.common import CAREER_ORDER, ENTRY, SEASON, UNCLASSIFIED, typed_results
-from lapledger.plans.constructors.steps import ENGINE_FAILURE_STATUS, entry_results
+from lapledger.plans.constructors.steps import ENGINE_FAILURE_STATUS
 from lapledger.plans.drivers.steps import EARLIER_FINISHES, ID_COLUMNS, with_earlier_seconds
 from lapledger.plans.lookups import with_constructor_ref, with_race
 from lapledger.sources.folders import checkpointed, join_path
 from lapledger.sources.raw import RawTables
 from lapledger.streaming.feeds import FILES_PER_BATCH, Feed, first_sightings
 
+_SEASON_INPUTS = ("finish_position", "points", "fastest_lap", "fastest_lap_speed", "status_id")
 # Each mean of an entry is kept as a sum and a count, which can be added up across batches.
 _SEASON_MEANS = {
     "avgpoints_c": ("points_sum", "result_count"),
@@ -59,7 +60,7 @@ def stream_constructor_season_totals(
     }
 
     def summarise(batch: DataFrame, batch_no: int) -> DataFrame:
-        results = entry_results(raw.replacing(results=batch))
+        results = with_race(batch, raw.replacing(results=batch), *SEASON)
         seats = checkpointed(results.groupBy(*roster.keys).agg(*(total.alias(name) for name, total in totals.items())))
         newcomers = first_sightings(roster, seats.select(*roster.keys), batch_no).withColumn("unique_drivers", F.lit(1))
         return seats.unionByName(newcomers, allowMissingColumns=True)
@@ -68,7 +69,8 @@ def stream_constructor_season_totals(
         sums = parts.groupBy(*ENTRY).agg(*(F.sum(name).alias(name) for name in (*totals, "unique_drivers")))
         return sums.withColumns({name: F.try_divide(*ratio) for name, ratio in _SEASON_MEANS.items()})
 
-    stored = feed.maintain(feed.table("table", ENTRY), summarise, merge)
+    needed = typed_results(feed.rows).select(*ID_COLUMNS, *_SEASON_INPUTS)
+    stored = feed.maintain(feed.table("table", ENTRY), needed, summarise, merge)
     return stored.select(*ENTRY, "result_count", "race_count", *_SEASON_MEANS, "unique_drivers")
 
 
@@ -80,7 +82,7 @@ def stream_driver_recent_form(
     feed = Feed(raw, "results", out_dir, "driver_recent_form", files_per_batch)
 
     def summarise(batch: DataFrame, _: int) -> DataFrame:
-        results = with_race(typed_results(batch), raw.replacing(results=batch), "race_date")
+        results = with_race(batch, raw.replacing(results=batch), "race_date")
         # Spark applies the limit per task before the shuffle, so a long career is never gathered.
         age = F.row_number().over(Window.partitionBy("driver_id").orderBy(*map(F.desc, CAREER_ORDER)))
         latest = results.withColumn("age", age).where(F.col("age") <= depth)
@@ -97,4 +99,5 @@ def stream_driver_recent_form(
         }
         return with_earlier_seconds(form.withColumns({"last_race_date": F.col("recent")[0]["race_date"], **finishes}))
 
-    return feed.maintain(feed.table("table", ["driver_id"]), summarise, merge).drop("recent")
+    needed = typed_results(feed.rows).select("result_id", "race_id", "driver_id", "finish_position")
+    return feed.maintain(feed.table("table", ["driver_id"]), needed, summarise, merge).drop("recent")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.plans.common import ENTRY, SEASON
+from lapledger.plans.common import CONSTRUCTOR_IN_RACE, ENTRY, SEASON
 from lapledger.plans.lookups import standings_after
 from lapledger.sources.raw import RawTables
 from lapledger.streaming.feeds import FILES_PER_BATCH, Feed
@@ -25,5 +25,6 @@ def stream_latest_standings(
         latest = F.max(F.struct("race_round", "race_id", *_STANDING))
         return standings.groupBy(*ENTRY).agg(latest.alias("latest")).select(*ENTRY, "latest.*")
 
-    stored = feed.maintain(feed.table("table", ENTRY), summarise, merge)
+    needed = feed.rows.select(*CONSTRUCTOR_IN_RACE, *_STANDING)
+    stored = feed.maintain(feed.table("table", ENTRY), needed, summarise, merge)
     return stored.select(*ENTRY, "race_id", "race_round", *_STANDING)

@@ -17,12 +17,13 @@ def stream_pit_stop_summary(
     seen_stops = feed.table("seen_stops", [*DRIVER_IN_RACE, "stop_no"])
 
     def summarise(batch: DataFrame, batch_no: int) -> DataFrame:
-        stops = batch.select(*seen_stops.keys, "lap", "millis").distinct()
-        return pit_totals(first_sightings(seen_stops, stops, batch_no))
+        return pit_totals(first_sightings(seen_stops, batch.distinct(), batch_no))
 
     def merge(parts: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("tot_pit_ms", "timed_stops", "pit_count"))
         totals = parts.groupBy(*DRIVER_IN_RACE).agg(*sums, F.min("first_pit_lap").alias("first_pit_lap"))
         return totals.withColumn("avg_pit_ms", mean_pit_time())
 
-    return feed.maintain(feed.table("table", DRIVER_IN_RACE), summarise, merge).select(*DRIVER_IN_RACE, *PIT_COLUMNS)
+    needed = feed.rows.select(*seen_stops.keys, "lap", "millis")
+    stored = feed.maintain(feed.table("table", DRIVER_IN_RACE), needed, summarise, merge)
+    return stored.select(*DRIVER_IN_RACE, *PIT_COLUMNS)
