@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.operators.skew import EVEN, Skew
+from lapledger.operators.skew import EVEN, Skew, measure_skew
 from lapledger.sources.folders import checkpointed
 
 # This many keys of a few numbers each take about as much room as Spark broadcasts by itself.
@@ -36,6 +36,12 @@ def lookup(
     return joined.drop(_EXTRA_KEY)
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, row_id: str) -> DataFrame:
+    """A ``lookup`` that first measures the stored ``rows`` and spreads their hot keys by column ``row_id``."""
+    skew = measure_skew(rows, keys, row_id)
+    return lookup(rows, table, keys, how, None if skew == EVEN else skew)
+
+
 def lookup_large(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, skew: Skew) -> DataFrame:
     """A ``lookup`` in a table about as long as ``rows``, which is never worth a broadcast.
 

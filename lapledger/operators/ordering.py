@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.operators.skew import EVEN, LIGHT_GROUP_ROWS, Skew
-from lapledger.sources.folders import checkpointed, partition_count
+from lapledger.sources.folders import checkpointed
 
 _SLICE = "_slice"
 _GROUP = "_group"
@@ -44,7 +44,7 @@ def with_running_totals(rows: DataFrame, by: Sequence[str], order: Order, column
     """
     grouped = rows.withColumn(_GROUP, F.struct(*by) if by else F.lit(0))
     sliced = checkpointed(_sorted_slices(grouped, [*by, *order]))
-    own_slice, slices = Window.partitionBy(_GROUP, _SLICE), partition_count(sliced)
+    own_slice, slices = Window.partitionBy(_GROUP, _SLICE), (sliced.agg(F.max(_SLICE)).first()[0] or 0) + 1
     if slices > 1:
         # Hashing the slice numbers would give some tasks several slices and others none.
         handed_over = _handed_over(sliced, columns).repartitionById(slices, _SLICE)

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lapledger.sources.folders import escape_glob, join_path, output_folder
+from lapledger.sources.folders import escape_glob, join_path, output_folder, scratch_folder
 
 _log = logging.getLogger(__name__)
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """The Parquet table at ``path``, which is taken literally. A known ``schema`` saves Spark a job."""
@@ -28,6 +30,22 @@ def replace_table(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     return read_table(spark, path, rows.schema)
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder and free the shuffle files that led to it.
+
+    Unlike a checkpoint it is compressed and read by column, which suits rows as bulky as the input.
+    """
+    spark = rows.sparkSession
+    path = join_path(scratch_folder(spark), "rows")
+    setting = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, setting)
+    return read_table(spark, path, rows.schema)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows, such as coefficients, as a DataFrame. Going through Arrow starts no Python worker."""
     struct = StructType.fromDDL(schema)
