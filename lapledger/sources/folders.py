@@ -3,11 +3,13 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+STAGING_FOLDER, REPLACED_FOLDER = "_staging", "_replaced"
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -50,6 +52,20 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def staged_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """Give a new path to write to, which becomes ``<parent>/<name>`` only if the block ends without an error.
+
+    What had that name is kept in ``<parent>/_replaced``; nothing is ever deleted.
+    """
+    unique = f"{name}-{uuid.uuid4().hex}"
+    staging, target = join_path(parent, STAGING_FOLDER, unique), join_path(parent, name)
+    yield staging
+    if exists(spark, target):
+        _move(spark, target, join_path(parent, REPLACED_FOLDER, unique))
+    _move(spark, staging, target)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, keeping their partitions and order.
 
@@ -94,6 +110,13 @@ def fingerprint(spark: SparkSession, locations: Iterable[str]) -> str:
     return digest or "0"
 
 
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if not file_system.rename(old, new):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lapledger.sources.folders import escape_glob, join_path, output_folder, scratch_folder
+from lapledger.sources.folders import escape_glob, join_path, output_folder, scratch_folder, staged_folder
 
 _log = logging.getLogger(__name__)
 
@@ -22,12 +22,13 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
 
 
 def replace_table(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
-    """Write ``rows`` as table ``name`` in place of any earlier one, and return them as read back."""
+    """Write ``rows`` as table ``name`` and return them as read back. An earlier table stays until they are whole."""
     spark = rows.sparkSession
-    path = join_path(output_folder(spark, out_dir), name)
-    _log.info("writing %s", path)
-    rows.write.mode("overwrite").parquet(path)
-    return read_table(spark, path, rows.schema)
+    folder = output_folder(spark, out_dir)
+    _log.info("writing %s", join_path(folder, name))
+    with staged_folder(spark, folder, name) as staging:
+        rows.write.parquet(staging)
+    return read_table(spark, join_path(folder, name), rows.schema)
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
