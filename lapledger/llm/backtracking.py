@@ -6,26 +6,40 @@ before, and backs up at a dead end. Only one valid sequence leads to a position,
 twice and the time is linear in the length of the word.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import ahocorasick
 
 BYTE_TOKENS = 256
-# The pair table is filled as pairs turn up, and emptied at this size.
+# The pair table is emptied at this size.
 MAX_KNOWN_PAIRS = 600_000
 
 
-class Memo(dict):
-    """The results of ``compute`` by argument, forgotten whenever there are ``limit`` of them."""
+class PairTable(dict):
+    """Whether two tokens may stand side by side, by ``left * stride + right``. It fills as pairs turn up."""
 
-    def __init__(self, compute: Callable, limit: int):
-        self._compute, self._limit = compute, limit
+    def __init__(self, merges: Sequence[Sequence[int]]):
+        self._parts = [None] * BYTE_TOKENS + list(merges)
+        self.stride = len(self._parts)
+        self._merged = {left * self.stride + right: token for token, (left, right) in enumerate(merges, BYTE_TOKENS)}
 
-    def __missing__(self, argument):
-        if len(self) >= self._limit:
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= MAX_KNOWN_PAIRS:
             self.clear()
-        result = self[argument] = self._compute(argument)
-        return result
+        compatible = self[pair] = self.stay_apart(*divmod(pair, self.stride), self.stride)
+        return compatible
+
+    def stay_apart(self, left: int, right: int, until: int) -> bool:
+        """Whether no merge before ``until`` joins the two tokens' edges, undoing the younger token each time."""
+        while self._merged.get(left * self.stride + right, until) >= until:
+            if left < BYTE_TOKENS and right < BYTE_TOKENS:
+                return True
+            if left > right:
+                until, left = left, self._parts[left][1]
+            else:
+                # Equal merges apply from the left, so the one across the edge would come first.
+                until, right = right + 1, self._parts[right][0]
+        return False
 
 
 class BacktrackingEncoder:
@@ -35,16 +49,12 @@ class BacktrackingEncoder:
     """
 
     def __init__(self, merges: Sequence[Sequence[int]]):
-        self._parts = [None] * BYTE_TOKENS + list(merges)
-        self._stride = len(self._parts)
-        self._merged = {left * self._stride + right: token for token, (left, right) in enumerate(merges, BYTE_TOKENS)}
-        self._compatible = Memo(lambda pair: self._stay_apart(pair, self._stride), MAX_KNOWN_PAIRS)
-
+        self._pairs = PairTable(merges)
         spellings, usable = [chr(byte) for byte in range(BYTE_TOKENS)], [True] * BYTE_TOKENS
         for token, (left, right) in enumerate(merges, BYTE_TOKENS):
             spellings.append(spellings[left] + spellings[right])
             # A merge that an earlier one always forestalls yields a token that no text can hold.
-            usable.append(usable[left] and usable[right] and self._stay_apart(left * self._stride + right, token))
+            usable.append(usable[left] and usable[right] and self._pairs.stay_apart(left, right, token))
         tokens = {spelling: token for token, spelling in enumerate(spellings) if usable[token]}
 
         def longest_prefix(spelling: str) -> int | None:
@@ -59,7 +69,7 @@ class BacktrackingEncoder:
 
     def encode(self, word: str) -> list[int]:
         """The tokens that applying all merges in order would leave."""
-        sizes, shorter, compatible, stride = self._sizes, self._shorter, self._compatible, self._stride
+        sizes, shorter, compatible, stride = self._sizes, self._shorter, self._pairs, self._pairs.stride
         longest = [None] * (len(word) + 1)
         for last, (token, reach) in self._matcher.iter(word):
             longest[last - reach] = token
@@ -76,16 +86,3 @@ class BacktrackingEncoder:
                 position += sizes[candidate]
                 candidate = longest[position]
         return tokens
-
-    def _stay_apart(self, pair: int, until: int) -> bool:
-        """Whether no merge before ``until`` joins the two tokens' edges, undoing the younger token each time."""
-        left, right = divmod(pair, self._stride)
-        while self._merged.get(left * self._stride + right, until) >= until:
-            if left < BYTE_TOKENS and right < BYTE_TOKENS:
-                return True
-            if left > right:
-                until, left = left, self._parts[left][1]
-            else:
-                # Equal merges apply from the left, so the one across the edge would come first.
-                until, right = right + 1, self._parts[right][0]
-        return False

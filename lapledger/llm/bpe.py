@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lapledger.errors import InputError
 from lapledger.llm.arrays import decoded, offsets_of, ranges, slices_by_weight
-from lapledger.llm.backtracking import BYTE_TOKENS, BacktrackingEncoder, Memo
+from lapledger.llm.backtracking import BYTE_TOKENS, BacktrackingEncoder
 from lapledger.llm.corpus import packed, text_or_empty, unpacked
 
 # How byte-level tokenizers cut a text into the words that they encode one by one.
@@ -33,7 +33,7 @@ _RECENT_CODE_POINTS = """
 # The bytes that vocabulary files spell as themselves. The others become U+0100 onwards, in order.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
-# A task remembers the ids of this many words, and forgets them all after this many bytes of new words.
+# A task forgets the words that it has encoded when there are this many, or this many bytes of them.
 MAX_KNOWN_WORDS, MAX_KNOWN_BYTES = 500_000, 16 << 20
 _SLICE_BYTES = 1 << 20
 
@@ -114,12 +114,28 @@ def _from_ids(vocabulary: Vocabulary, schema: str, finish: Callable[[pa.Array],
     return encode_texts(text_or_empty().cast("binary"))
 
 
-class _TextEncoder:
-    """Cuts texts at added tokens and into words, and encodes each distinct word once."""
+class _WordIds(dict):
+    """The packed ids of words, each encoded when it is first asked for."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._encoder, self._ids = BacktrackingEncoder(vocabulary.merges.tolist()), vocabulary.ids.tolist()
-        self._known, self._known_bytes = Memo(self._word_ids, MAX_KNOWN_WORDS), 0
+        self._bytes = 0
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= MAX_KNOWN_WORDS or self._bytes >= MAX_KNOWN_BYTES:
+            self.clear()
+            self._bytes = 0
+        spelling = word.encode().decode("latin-1")
+        self._bytes += len(spelling)
+        ids = self[word] = array("i", map(self._ids.__getitem__, self._encoder.encode(spelling))).tobytes()
+        return ids
+
+
+class _TextEncoder:
+    """Cuts texts at added tokens and into words. Nothing here refers back to it, so it is freed with its task."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._known = _WordIds(vocabulary)
         self._added = {content: array("i", [no]).tobytes() for content, no in vocabulary.added_tokens.items()}
         longest_first = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
         self._added_pattern = re.compile(f"({longest_first or '(?!)'})")
@@ -138,14 +154,6 @@ class _TextEncoder:
         parts[1::2] = map(self._added.get, parts[1::2])
         return b"".join(parts)
 
-    def _word_ids(self, word: str) -> bytes:
-        spelling = word.encode().decode("latin-1")
-        self._known_bytes += len(spelling)
-        if self._known_bytes > MAX_KNOWN_BYTES:
-            self._known.clear()
-            self._known_bytes = 0
-        return array("i", map(self._ids.__getitem__, self._encoder.encode(spelling))).tobytes()
-
 
 def _decode(vocabulary: Vocabulary, rows: pa.Array) -> pa.Array:
     ids = rows.flatten().fill_null(-1).to_numpy().astype(np.int64)
