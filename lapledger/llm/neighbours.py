@@ -144,10 +144,11 @@ class _Trees:
         best_rows, best_scores = np.full((len(ids), k), -1), np.full((len(ids), k), -np.inf)
         searching = np.ones(len(ids), bool)
         for depth in range(matched.max(), -1, -1):
-            rising = np.nonzero(searching[:, None] & (matched >= depth))
-            rising = rising if depth else tuple(axis[rising[1] == 0] for axis in rising)
+            # Going tree by tree keeps each one's strings in the cache. At the root, one tree holds all rows.
+            reached = matched.T >= depth if depth else np.ones((1, len(ids)), bool)
+            rising = np.nonzero(reached & searching)[::-1]
             for query, rows in self._ascend(strings, lows, highs, rising, depth, seen):
-                scores = np.einsum("ij,j->i", self._vectors[rows], vectors[query])
+                scores = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), vectors[query])
                 good = scores >= best_scores[query, -1]
                 rows, scores = np.append(best_rows[query], rows[good]), np.append(best_scores[query], scores[good])
                 best = np.lexsort((rows, -scores))[:k]
@@ -161,7 +162,7 @@ class _Trees:
 
     def _descend(self, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each string would stand, and the longest prefix that it shares with a neighbour there."""
-        places = np.searchsorted(self._strings, strings)
+        places = np.searchsorted(self._strings, strings.T).T
         differences = np.minimum(*(self._strings.take(place, mode="clip") ^ strings for place in (places - 1, places)))
         return places, HASH_BITS - np.frexp(differences)[1]
 
