@@ -58,6 +58,14 @@ def with_running_totals(rows: DataFrame, by: Sequence[str], order: Order, column
     return started.withColumns(running).drop(_GROUP, _SLICE)
 
 
+def with_count_below(rows: DataFrame, value: Column, limits: DataFrame, name: str) -> DataFrame:
+    """Add how many of ``limits``, a table of one column, lie below each row's ``value``; both are sorted together."""
+    asking = rows.select("*", value.alias("_value"), F.lit(0).alias("_limit"))
+    merged = asking.unionByName(limits.toDF("_value").withColumn("_limit", F.lit(1)), allowMissingColumns=True)
+    counted = with_running_totals(merged, [], ["_value", "_limit"], ["_limit"])
+    return counted.where("_limit = 0").select(*rows.columns, F.col("running__limit").alias(name))
+
+
 def with_lags(
     rows: DataFrame,
     by: Sequence[str],
