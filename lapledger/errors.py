@@ -1,5 +1,9 @@
-"""The error that jobs raise for input which they cannot use."""
+"""The errors that jobs raise for input which they cannot use and for fits which fail."""
 
 
 class InputError(ValueError):
     """The input cannot be used; the message says what is wrong with it."""
+
+
+class ConvergenceError(RuntimeError):
+    """A fit did not reach its optimum, so its weights must not be used."""
