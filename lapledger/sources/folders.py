@@ -97,6 +97,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def depth_of(spark: SparkSession, location: str) -> int:
+    """How many names the absolute path of ``location`` has."""
+    file_system, path = _resolve(spark, str(location))
+    return file_system.makeQualified(path).depth()
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file. It appears in one step on every file system, so it can seal a write."""
     file_system, path = _resolve(spark, location)
@@ -110,6 +116,16 @@ def fingerprint(spark: SparkSession, locations: Iterable[str]) -> str:
     return digest or "0"
 
 
+def stored_columns(table: DataFrame) -> list[str]:
+    """The columns in the first Parquet file behind ``table``, or its own if it has no file. Runs no job."""
+    spark, files = table.sparkSession, table._jdf.inputFiles()
+    if not len(files):
+        return table.columns
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(files[0]))
+    footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(spark._jsc.hadoopConfiguration(), path)
+    return [field.getName() for field in footer.getFileMetaData().getSchema().getFields().toArray()]
+
+
 def _move(spark: SparkSession, source: str, target: str) -> None:
     (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
     file_system.mkdirs(new.getParent())

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.errors import InputError
 from lapledger.operators.skew import EVEN, Skew, measure_skew
-from lapledger.session import run_together
-from lapledger.sources.folders import exists, join_path
+from lapledger.sources.folders import exists, join_path, stored_columns
 from lapledger.sources.schemas import RAW_COLUMNS, raw_schema
 from lapledger.sources.tables import read_table
 
@@ -36,16 +34,14 @@ class RawTables:
         self.data_dir = str(data_dir)
         self._opened: dict[str, DataFrame] = {}
         self._skews: dict[tuple[str, ...], Skew] = {}
-        self._complete: set[str] = set()
 
     def path(self, table: str) -> str:
         """Where ``table`` is stored."""
         return join_path(self.data_dir, f"{table}.parquet")
 
     def read(self, table: str) -> DataFrame:
-        """``table`` under its declared schema."""
-        if table not in self._opened:
-            self._opened[table] = read_table(self.spark, self.path(table), raw_schema(table))
+        """``table`` under its declared schema. An ``InputError`` tells if it or a column is missing."""
+        self.require([table])
         return self._opened[table]
 
     def replacing(self, **tables: DataFrame) -> RawTables:
@@ -61,19 +57,24 @@ class RawTables:
             self._skews[keys] = EVEN if ruled_out else measure_skew(self.results, keys, "result_id")
         return self._skews[keys]
 
-    def require(self, tables: Iterable[str]) -> None:
-        """Raise one ``InputError`` that names every missing table and column.
+    def series_skew(self) -> Skew | None:
+        """``EVEN`` if no series has a large share of the races and no race one of the results; else unknown."""
+        if ("series_id",) not in self._skews:
+            self._skews["series_id",] = measure_skew(self.races, ["series_id"])
+        return EVEN if self._skews["series_id",] == EVEN == self.result_skew("race_id") else None
 
-        A declared schema reads a missing column as nulls, so a chain of stored tables asks first.
-        """
-        unchecked = [table for table in tables if table not in self._complete]
-        found = run_together(self.spark, *(partial(self._problems, table) for table in unchecked))
-        if problems := [problem for of_table in found for problem in of_table]:
+    def require(self, tables: Iterable[str]) -> None:
+        """Open ``tables``, or raise one ``InputError`` that names every missing table and column."""
+        if problems := [problem for table in tables if table not in self._opened for problem in self._open(table)]:
             raise InputError("; ".join(problems))
-        self._complete.update(unchecked)
 
-    def _problems(self, table: str) -> list[str]:
+    def _open(self, table: str) -> list[str]:
+        """A declared schema would read a missing column as nulls, so the files are asked."""
         if not exists(self.spark, self.path(table)):
             return [f"table {table} is missing: nothing at {self.path(table)}"]
-        stored = read_table(self.spark, self.path(table)).columns
-        return [f"table {table} lacks column {name}" for name in RAW_COLUMNS[table] if name not in stored]
+        rows = read_table(self.spark, self.path(table), raw_schema(table))
+        stored = {name.lower() for name in stored_columns(rows)}
+        problems = [f"table {table} lacks column {name}" for name in RAW_COLUMNS[table] if name not in stored]
+        if not problems:
+            self._opened[table] = rows
+        return problems
