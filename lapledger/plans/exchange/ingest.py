@@ -20,7 +20,7 @@ from lapledger.functions.text import (
 )
 from lapledger.session import run_together
 from lapledger.sources.csv_files import read_numbered_lines
-from lapledger.sources.folders import output_folder
+from lapledger.sources.folders import checkpointed, output_folder
 from lapledger.sources.raw import RawTables
 from lapledger.sources.tables import replace_table
 
@@ -64,8 +64,12 @@ _INFERRED_TYPES = ["int", "bigint", "double", "string"]
 
 
 def delivered_lines(raw: RawTables, table: str, csv_dir: str | None) -> DataFrame:
-    """The non-empty lines below the headers, from the files in ``csv_dir`` or else from a table of lines."""
-    lines = read_numbered_lines(raw.spark, csv_dir) if csv_dir else raw.read(table)
+    """The ``data_lines`` of the files in ``csv_dir``, or else of a table of lines."""
+    return data_lines(read_numbered_lines(raw.spark, csv_dir) if csv_dir else raw.read(table))
+
+
+def data_lines(lines: DataFrame) -> DataFrame:
+    """Numbered lines without the headers and the empty ones."""
     return lines.where("line_no != 1 AND line_text != ''")
 
 
@@ -76,7 +80,7 @@ def parse_result_lines(lines: DataFrame) -> DataFrame:
     verdict = F.when(is_good, OK).when(F.size(fields) != len(RESULT_FIELDS), "field_count").otherwise("bad_value")
     judged = lines.withColumn("fields", F.split("line_text", ",")).withColumn("verdict", verdict)
     values = {
-        name: F.when(_is_ok() & ~is_blank_field(fields[no]), fields[no].cast(data_type))
+        name: F.when(_is_ok() & ~is_blank_field(F.get(fields, no)), F.get(fields, no).cast(data_type))
         for no, (name, (data_type, _)) in enumerate(RESULT_FIELDS.items())
     }
     return judged.withColumns(values).drop("fields")
@@ -148,6 +152,7 @@ def _is_ok() -> Column:
 def _store_by_verdict(parsed: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     """Write the typed table and its quarantine, and return every line's outcome as they hold it."""
     out_dir = output_folder(parsed.sparkSession, out_dir)
+    parsed = checkpointed(parsed.withColumn("line_text", F.when(~_is_ok(), F.col("line_text"))))
     good = parsed.where(_is_ok()).drop("line_no", "line_text")
     bad = parsed.where(~_is_ok()).select("line_id", "file_name", "line_no", "line_text", "verdict")
     accepted, quarantined = run_together(

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.operators.joins import lookup
+from lapledger.operators.ordering import with_running_totals
 from lapledger.operators.skew import EVEN
 from lapledger.plans.common import typed_results
-from lapledger.plans.exchange.ingest import OK, RESULT_FIELDS, delivered_lines, parse_result_lines
+from lapledger.plans.exchange.ingest import OK, RESULT_FIELDS, data_lines, parse_result_lines
+from lapledger.sources.csv_files import read_numbered_lines
 from lapledger.sources.folders import checkpointed, join_path, output_folder
 from lapledger.sources.keyed_table import KeyedTable
 from lapledger.sources.raw import RawTables
@@ -37,15 +39,36 @@ def apply_lines(store: KeyedTable, lines: DataFrame) -> DataFrame:
     return store.upsert(newer.select(*RESULT_FIELDS, change_kind.alias("change_kind"), "line_id"))
 
 
+def with_lasting_ids(store: KeyedTable, lines: DataFrame) -> DataFrame:
+    """Number the lines of delivered files so that ids rise from delivery to delivery and never change.
+
+    A list beside ``store`` keeps where each file's ids begin. A file is known by its name and its
+    content, so one that is sent again gets its old ids and cannot undo a later amendment.
+    """
+    known = KeyedTable(store.spark, f"{store.path}_files", ["file_name", "digest"])
+    content = F.bit_xor(F.xxhash64("line_no", "line_text")).alias("digest")
+    new = files = checkpointed(lines.groupBy("file_name").agg(content, F.count("*").alias("lines")))
+    if known.version() < 0:
+        (last_id,) = store.read().agg(F.max("line_id")).first()
+    else:
+        (last_id,) = known.read().selectExpr("max(ids_before + lines)").first()
+        new = files.join(known.read(), known.keys, "anti")
+    placed = with_running_totals(new, [], ["file_name"], ["lines"])
+    known.upsert(placed.selectExpr(*files.columns, f"{last_id or 0}L + running_lines - lines AS ids_before"))
+    offsets = known.read(matching=files).select("file_name", "ids_before")
+    return lookup(lines, offsets, ["file_name"]).withColumn("line_id", F.expr("ids_before + line_no"))
+
+
 def results_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
     """Apply all delivered result lines to the stored results, loading those first if the table is new.
 
-    A ``csv_dir`` must keep all files ever delivered, under names that sort in the order of delivery.
+    Files in ``csv_dir`` that no earlier call has seen count as delivered now, in the order of their names.
     """
     raw, store = RawTables(spark, data_dir), result_store(spark, out_dir)
     if store.version() < 0:
         load_results(store, raw.results)
-    apply_lines(store, delivered_lines(raw, "result_lines", csv_dir))
+    lines = with_lasting_ids(store, read_numbered_lines(spark, csv_dir)) if csv_dir else raw.read("result_lines")
+    apply_lines(store, data_lines(lines))
     return store.read()

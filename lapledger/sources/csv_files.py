@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from lapledger.operators.groups import with_group_aggregates
 from lapledger.operators.joins import lookup
 from lapledger.operators.ordering import with_running_totals
-from lapledger.sources.folders import checkpointed, escape_glob
+from lapledger.sources.folders import checkpointed, depth_of, escape_glob
 
 # Quotes are doubled and nothing is trimmed or escaped. A null and an empty text are both an empty field.
 _DIALECT = {
@@ -35,15 +35,19 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the files in ``folder``: ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
+    """Every line of the files in and below ``folder``: ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
 
-    ``line_no`` counts from 1 in each file and ``line_id`` through all files in the order of their
-    names. A large file is read in many pieces; only each piece's line count is passed along.
+    ``file_name`` is the path from the folder. ``line_no`` counts from 1 in each file and ``line_id``
+    through all files in the order of their names. A large file is read in many pieces; only each
+    piece's line count is passed along.
     """
+    names = F.split(F.regexp_replace("_metadata.file_path", r"^[^:/]+:(//[^/]*)?/", ""), "/")
+    below = F.slice(names, F.least(F.lit(depth_of(spark, folder) + 1), F.size(names)), F.size(names))
+    file_name = F.url_decode(F.replace(F.array_join(below, "/"), F.lit("+"), F.lit("%2B")))
     piece = ["file_name", "piece_start"]
     lines = checkpointed(
-        spark.read.text(str(folder)).select(
-            F.col("_metadata.file_name").alias("file_name"),
+        spark.read.text(escape_glob(folder), recursiveFileLookup=True).select(
+            file_name.alias("file_name"),
             F.col("_metadata.file_block_start").alias("piece_start"),
             F.monotonically_increasing_id().alias("read_no"),
             F.col("value").alias("line_text"),
