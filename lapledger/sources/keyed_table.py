@@ -4,14 +4,18 @@ Each upsert writes only its own rows, into a new numbered folder, and then seals
 file. Readers skip unsealed folders and let the highest version of a key win. Sealed folders are
 never changed, so a stopped job leaves the table as it was and earlier versions stay readable.
 There must be only one writer at a time.
+
+The cost of a batch follows the batch and not the table. Large parts are laid out in buckets of the
+first key, of which a lookup reads only those that it touches. Changes are folded among themselves,
+and into a new full copy only once they amount to a fair share of it.
 """
 
 import logging
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import cache, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapledger.errors import InputError
@@ -22,16 +26,20 @@ from lapledger.sources.tables import read_table
 
 _log = logging.getLogger(__name__)
 
-# After this many upserts they are folded into a new full copy, which keeps reading cheap.
-MAX_OPEN_CHANGES = 16
+# After this many upserts they are folded, into a new full copy if they have this share of its rows.
+MAX_OPEN_CHANGES, REWRITE_SHARE = 16, 0.25
+# The session's shuffle partitions tell how large the data are; a bucket holds about this many.
+PARTITIONS_PER_BUCKET = 16
 
 _SEAL = "_SEALED"
-_CHANGES, _FULL = "changes", "full"
+_BUCKET = "key_bucket"
+_CHANGES, _FULL, _MERGED = "changes", "full", "merged"
 
 
 class _Part(NamedTuple):
     version: int
     kind: str
+    buckets: int = 1
 
 
 class KeyedTable:
@@ -58,26 +66,26 @@ class KeyedTable:
             raise InputError(f"no finished table at {self.path}")
         wanted = None if matching is None else broadcast_if_few(matching.select(*self.keys))
 
+        @cache
+        def touched(buckets: int) -> list[int]:
+            return [bucket for (bucket,) in matching.select(self._bucket(buckets)).distinct().collect()]
+
         def load(part: _Part) -> DataFrame:
-            rows = self._load(part)
-            return rows if wanted is None else lookup(rows, wanted, self.keys, "semi", EVEN).select(*rows.columns)
+            if wanted is None:
+                return self._load(part)
+            rows = self._load(part, touched(part.buckets) if part.buckets > 1 else None)
+            return lookup(rows, wanted, self.keys, "semi", EVEN).select(*rows.columns)
 
         base, *changes = parts
         if not changes:
             return load(base)
-        latest = load(changes[0])
-        if len(changes) > 1:
-            versions = (load(part).withColumn("_version", F.lit(part.version)) for part in changes)
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-            latest = reduce(DataFrame.unionByName, versions).withColumn("_age", age).where("_age = 1")
+        latest = self._latest_of(changes, load)
         untouched = lookup(load(base), latest.select(*self.keys), self.keys, "anti", EVEN)
         return latest.select(*self._schema.names).unionByName(untouched)
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table and return the new version."""
-        part = _Part(self.version() + 1, _FULL)
-        self._store(part, rows)
-        return part.version
+        return self._store(self.version() + 1, _FULL, rows).version
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add or replace ``rows``, which must have unique keys, and return them as stored.
@@ -88,32 +96,73 @@ class KeyedTable:
         version = latest + 1 if version is None else version
         if version not in (latest, latest + 1):
             raise InputError(f"{self.path} is at version {latest}, so version {version} belongs to another history")
-        part = _Part(version, _CHANGES if version else _FULL)
         if version > latest:
-            self._store(part, rows)
-        if len(self._live_parts()) > self._max_open_changes:
-            self._store(_Part(version, _FULL), self.read())
-        return self._load(part)
+            written = self._store(version, _CHANGES if version else _FULL, rows)
+        else:
+            written = next(part for part in self._sealed_parts() if part.version == version)
+        if len(live := self._live_parts()) > self._max_open_changes:
+            base_rows, *changed_rows = (self._load(part).count() for part in live)
+            if sum(changed_rows) < REWRITE_SHARE * base_rows:
+                self._store(version, _MERGED, self._latest_of(live[1:], self._load))
+            else:
+                self._store(version, _FULL, self.read())
+        return self._load(written)
+
+    def superseded_folders(self, oldest_wanted: int) -> list[str]:
+        """The folders that no version from ``oldest_wanted`` on needs, for the owner's retention rules to remove.
+
+        A stream needs the version before its latest to replay a batch.
+        """
+        needed = self._live_parts(oldest_wanted)
+        unneeded = (part for part in self._sealed_parts() if part.version < oldest_wanted and part not in needed)
+        return list(map(self._folder, unneeded))
+
+    def _latest_of(self, changes: Sequence[_Part], load: Callable[[_Part], DataFrame]) -> DataFrame:
+        if len(changes) == 1:
+            return load(changes[0])
+        versions = (load(part).withColumn("_version", F.lit(part.version)) for part in changes)
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+        aged = reduce(DataFrame.unionByName, versions).withColumn("_age", age)
+        return aged.where("_age = 1").drop("_age", "_version")
 
     def _sealed_parts(self) -> list[_Part]:
         names = (marker.split("/")[-2].split("-") for marker in matching_paths(self.spark, self.path, f"*/{_SEAL}"))
-        return sorted(_Part(int(version), kind) for version, kind in names)
+        return sorted(_Part(int(version), kind, *map(int, buckets)) for version, kind, *buckets in names)
 
     def _live_parts(self, version: int | None = None) -> list[_Part]:
-        """The last full copy and the changes after it."""
-        parts = [part for part in self._sealed_parts() if version is None or part.version <= version]
-        return parts[max((index for index, part in enumerate(parts) if part.kind == _FULL), default=0) :]
+        """The last full copy, the last fold of the changes since, and the changes after that."""
+        live = []
+        for part in self._sealed_parts():
+            if version is None or part.version <= version:
+                live = [*{_FULL: [], _MERGED: live[:1], _CHANGES: live}[part.kind], part]
+        return live
 
     def _folder(self, part: _Part) -> str:
-        return join_path(self.path, f"{part.version:010d}-{part.kind}")
-
-    def _store(self, part: _Part, rows: DataFrame) -> None:
-        _log.info("writing %s", self._folder(part))
-        rows.write.mode("overwrite").parquet(self._folder(part))
-        create_marker(self.spark, join_path(self._folder(part), _SEAL))
+        return join_path(self.path, f"{part.version:010d}-{part.kind}" + f"-{part.buckets}" * (part.buckets > 1))
+
+    def _bucket(self, buckets: int) -> Column:
+        """Hashed as text, so that a key finds its bucket whichever integer type it comes in."""
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(buckets)).cast("int")
+
+    def _store(self, version: int, kind: str, rows: DataFrame) -> _Part:
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_BUCKET
+        part = _Part(version, kind, 1 if kind == _CHANGES else max(buckets, 1))
+        folder = self._folder(part)
+        _log.info("writing %s", folder)
+        if part.buckets == 1:
+            rows.write.mode("overwrite").parquet(folder)
+        else:
+            placed = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
+            placed.write.mode("overwrite").partitionBy(_BUCKET).parquet(folder)
+            if not matching_paths(self.spark, folder, f"{_BUCKET}=*"):
+                # Without rows Spark writes no file, and a later reader would not know the columns.
+                rows.limit(0).write.parquet(join_path(folder, f"{_BUCKET}=0"))
+        create_marker(self.spark, join_path(folder, _SEAL))
         self._schema = rows.schema
+        return part
 
-    def _load(self, part: _Part) -> DataFrame:
+    def _load(self, part: _Part, buckets: Sequence[int] | None = None) -> DataFrame:
         rows = read_table(self.spark, self._folder(part), self._schema)
+        rows = (rows if buckets is None else rows.where(F.col(_BUCKET).isin(buckets))).drop(_BUCKET)
         self._schema = rows.schema
         return rows

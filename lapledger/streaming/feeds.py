@@ -3,36 +3,47 @@
 Rows can be over a year late and none may be dropped, so no watermark could ever clear streaming
 state. The stored table is therefore the only state: each batch is summarised, merged with the
 stored rows of the same keys and written under its batch number, which makes a replay harmless.
+
+A row whose race is not entered yet is parked. Each run ends by handing the parked rows whose race
+has come to the stream as new files, so that they too are counted exactly once.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from lapledger.operators.joins import lookup
+from lapledger.operators.joins import key_set, lookup
 from lapledger.operators.skew import EVEN
-from lapledger.sources.folders import checkpointed, escape_glob, join_path, output_folder
+from lapledger.plans.lookups import lookup_by_id
+from lapledger.sources.folders import checkpointed, escape_glob, join_path, matching_paths, output_folder, staged_folder
 from lapledger.sources.keyed_table import KeyedTable
 from lapledger.sources.raw import RawTables
 from lapledger.sources.schemas import raw_schema
+from lapledger.sources.tables import small_frame
 
 FILES_PER_BATCH = 1000
+# The number of the empty batch that only shows the columns of a summary. It stores nothing.
+NO_BATCH = -1
 
 # By default Spark skips a file that is dated over a week before the newest one it has read.
 _ANY_AGE = "36500d"
+_RELEASES = "rows-*"
 
 
 class Feed:
     """The files of one raw table as they arrive, and the folder where job ``name`` keeps its work."""
 
     def __init__(self, raw: RawTables, table: str, out_dir: str | None, name: str, files_per_batch: int):
-        self.spark = raw.spark
+        raw.require([table])
+        self.spark, self._raw, self._files_per_batch = raw.spark, raw, files_per_batch
         self.folder = join_path(output_folder(raw.spark, out_dir), name)
+        self._released = join_path(self.folder, "released")
         # A file stream takes a plain path only if it is a folder, but a pattern may match a single file too.
         pattern = join_path(escape_glob(raw.data_dir), f"{{{table}}}.parquet")
-        reader = raw.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
-        self.rows = reader.schema(raw_schema(table)).parquet(pattern)
+        self.rows = self._stream(pattern, raw_schema(table))
 
     def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         """A stored table of this job."""
@@ -49,24 +60,56 @@ class Feed:
         needed: DataFrame,
         summarise: Callable[[DataFrame, int], DataFrame],
         merge: Callable[[DataFrame], DataFrame],
+        parking_keys: Sequence[str] = (),
     ) -> DataFrame:
         """Fold every new batch into ``summary`` and return the table.
 
         ``needed`` is ``rows`` cut down to the columns in use; Spark cannot prune a batch any more.
         ``summarise`` turns a batch and its number into partial summaries. ``merge`` makes one row
-        per key out of these and out of rows that it made earlier.
+        per key out of these and out of rows that it made earlier. If it needs each row's race, name
+        the ``parking_keys`` that tell rows apart. A feed without files gives no rows.
         """
+        parked = self.table("parked", parking_keys)
 
         def fold(batch: DataFrame, batch_no: int) -> None:
+            if parking_keys:
+                batch = self._without_unknown_races(batch, parked, batch_no)
             changed = merge(summarise(batch, batch_no))
             if batch_no > 0:
                 changed = checkpointed(changed)
                 changed = merge(changed.unionByName(summary.read(batch_no - 1, matching=changed)))
             summary.upsert(changed, batch_no)
 
-        self.drain(needed.writeStream.foreachBatch(fold))
+        released = self._stream(join_path(escape_glob(self._released), _RELEASES), needed.schema)
+        writer = (needed.union(released) if parking_keys else needed).writeStream.foreachBatch(fold)
+        self.drain(writer)
+        if parked.version() >= 0 and self._release(parked):
+            self.drain(writer)
+        if summary.version() < 0:
+            return merge(summarise(small_frame(self.spark, [], needed.schema.toDDL()), NO_BATCH))
         return summary.read()
 
+    def _stream(self, pattern: str, schema: StructType | str) -> DataFrame:
+        reader = self.spark.readStream.options(maxFilesPerTrigger=self._files_per_batch, maxFileAge=_ANY_AGE)
+        return reader.schema(schema).parquet(pattern)
+
+    def _without_unknown_races(self, batch: DataFrame, parked: KeyedTable, batch_no: int) -> DataFrame:
+        """What was parked decides, so a replay skips the same rows even if their race has come meanwhile."""
+        unknown = lookup_by_id(batch, self._raw.replacing(results=batch), self._raw.races.select("race_id"), "anti")
+        waiting = parked.upsert(unknown.dropDuplicates(parked.keys), batch_no)
+        return lookup(batch, key_set(waiting, ["race_id"]), ["race_id"], "anti")
+
+    def _release(self, parked: KeyedTable) -> bool:
+        """Write out the parked rows whose race has come, unless an earlier run has. Tells if there were any."""
+        due = lookup(parked.read(), self._raw.races.select("race_id"), ["race_id"], "semi")
+        if earlier := matching_paths(self.spark, self._released, _RELEASES):
+            due = due.join(self.spark.read.schema(due.schema).parquet(*map(escape_glob, earlier)), parked.keys, "anti")
+        if due.isEmpty():
+            return False
+        with staged_folder(self.spark, self._released, _RELEASES.replace("*", uuid.uuid4().hex)) as staging:
+            due.write.parquet(staging)
+        return True
+
 
 def first_sightings(seen: KeyedTable, distinct_rows: DataFrame, batch_no: int) -> DataFrame:
     """The rows whose key no earlier batch had, which are also added to ``seen``."""
@@ -74,4 +117,4 @@ def first_sightings(seen: KeyedTable, distinct_rows: DataFrame, batch_no: int) -
         distinct_rows = checkpointed(distinct_rows)
         earlier = seen.read(batch_no - 1, matching=distinct_rows)
         distinct_rows = lookup(distinct_rows, earlier.select(*seen.keys), seen.keys, "anti", EVEN)
-    return seen.upsert(distinct_rows, batch_no)
+    return distinct_rows if batch_no == NO_BATCH else seen.upsert(distinct_rows, batch_no)

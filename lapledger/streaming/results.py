@@ -70,7 +70,7 @@ def stream_constructor_season_totals(
         return sums.withColumns({name: F.try_divide(*ratio) for name, ratio in _SEASON_MEANS.items()})
 
     needed = typed_results(feed.rows).select(*ID_COLUMNS, *_SEASON_INPUTS)
-    stored = feed.maintain(feed.table("table", ENTRY), needed, summarise, merge)
+    stored = feed.maintain(feed.table("table", ENTRY), needed, summarise, merge, ["result_id"])
     return stored.select(*ENTRY, "result_count", "race_count", *_SEASON_MEANS, "unique_drivers")
 
 
@@ -100,4 +100,4 @@ def stream_driver_recent_form(
         return with_earlier_seconds(form.withColumns({"last_race_date": F.col("recent")[0]["race_date"], **finishes}))
 
     needed = typed_results(feed.rows).select("result_id", "race_id", "driver_id", "finish_position")
-    return feed.maintain(feed.table("table", ["driver_id"]), needed, summarise, merge).drop("recent")
+    return feed.maintain(feed.table("table", ["driver_id"]), needed, summarise, merge, ["result_id"]).drop("recent")

@@ -26,5 +26,5 @@ def stream_latest_standings(
         return standings.groupBy(*ENTRY).agg(latest.alias("latest")).select(*ENTRY, "latest.*")
 
     needed = feed.rows.select(*CONSTRUCTOR_IN_RACE, *_STANDING)
-    stored = feed.maintain(feed.table("table", ENTRY), needed, summarise, merge)
+    stored = feed.maintain(feed.table("table", ENTRY), needed, summarise, merge, CONSTRUCTOR_IN_RACE)
     return stored.select(*ENTRY, "race_id", "race_round", *_STANDING)

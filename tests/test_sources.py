@@ -6,13 +6,16 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from lapledger.errors import InputError
+from lapledger.plans.drivers.tables import driver_form_features
 from lapledger.plans.exchange.archive import ARCHIVE_LAYOUT, archive_header, csv_archive_import
 from lapledger.plans.exchange.ingest import races_csv_ingest, results_csv_ingest
 from lapledger.plans.exchange.listings import results_csv_export
+from lapledger.plans.exchange.upsert import results_upsert
 from lapledger.session import run_together
 from lapledger.sources.csv_files import read_csv, read_numbered_lines, write_csv
 from lapledger.sources.database import Database
@@ -23,7 +26,7 @@ from lapledger.sources.run_log import Run, read_run_log
 from lapledger.sources.schemas import RAW_COLUMNS
 from lapledger.sources.tables import replace_table, small_frame
 from tests.comparing import assert_same_rows
-from tests.records import AWKWARD_TEXTS, BIG, RACE_HEADER, RESULT_HEADER, odd_records
+from tests.records import AWKWARD_TEXTS, BIG, RACE_HEADER, RESULT_HEADER, odd_records, write_tables
 from tests.sessions import as_on_a_cluster
 
 PAIR = "id bigint, text string"
@@ -73,6 +76,40 @@ def test_a_table_replaces_the_earlier_one(spark, tmp_path):
     assert replace_table(spark.range(1), str(tmp_path), "table").collect() == [(0,)]
 
 
+def test_a_failed_write_leaves_the_earlier_table_readable(spark, tmp_path):
+    replace_table(spark.range(5), str(tmp_path), "table")
+    with pytest.raises(PySparkException, match="stopped by the test"):
+        replace_table(spark.range(5).where("assert_true(id < 3, 'stopped by the test') IS NULL"), tmp_path, "table")
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 5
+
+
+def test_a_missing_column_is_an_error_and_not_a_column_of_nulls(spark, tmp_path):
+    path = Path(write_tables(tmp_path / "odd name", odd_records()), "results.parquet", "part-0.parquet")
+    pq.write_table(pq.read_table(path).drop_columns("finish_position"), path)
+    with pytest.raises(InputError, match="table results lacks column finish_position"):
+        driver_form_features(spark, str(tmp_path / "odd name"))
+
+
+def test_a_small_batch_reads_one_bucket_and_folding_leaves_the_full_copy_alone(spark, tmp_path):
+    session = as_on_a_cluster(spark, {"spark.sql.shuffle.partitions": 64})
+    table = KeyedTable(session, tmp_path, ["id"], max_open_changes=2)
+    table.replace(small_frame(session, [], PAIR))
+    assert KeyedTable(spark, tmp_path, ["id"]).read().columns == ["id", "text"]
+    table.replace(session.range(1000).selectExpr("id", "'old' AS text"))
+    for no in (1, 2, 3):
+        table.upsert(small_frame(session, [(no, "new")], PAIR))
+    assert len(list(tmp_path.glob("*-full*"))) == len(list(tmp_path.glob("*-merged*"))) == 2
+    assert dict(table.read().groupBy("text").count().collect()) == {"old": 997, "new": 3}
+
+    # Every file that the lookup should not need is spoilt on purpose.
+    unneeded = [file for folder in table.superseded_folders(4) for file in Path(folder).rglob("*.parquet")]
+    unneeded += [file for file in tmp_path.glob("*1-full-4/*/*.parquet") if 2 not in pq.read_table(file)[0].to_pylist()]
+    for file in unneeded:
+        file.write_bytes(b"spoilt")
+    assert len(table.superseded_folders(4)) == 4 and sum("1-full" in str(file) for file in unneeded) == 3
+    assert table.read(matching=session.range(2, 3)).collect() == [(2, "new")]
+
+
 def test_upserts_win_by_key_and_earlier_versions_stay_readable(spark, tmp_path):
     table, expected = KeyedTable(spark, tmp_path / "a [odd] name", ["id"], max_open_changes=3), [{}]
     for changes in ({1: "a", 2: "b"}, {2: None, 3: "c"}, {3: "d"}, {}, {1: "e", 4: "f"}):
@@ -124,7 +161,9 @@ def test_exported_files_have_headers_and_count_up_in_name_order(cluster, odd_dir
 
 def test_lines_keep_their_numbers_when_files_are_read_in_pieces(spark, tmp_path):
     files = {"b.csv": [f"line {no}" * (no % 4) for no in range(1, 400)], "a.csv": ["header", "", "last"], "c.csv": []}
+    files |= {"day=1/a.csv": ["one"], "day=2/a.csv": ["two", "more"], "é 100%+/deep/a.csv": ["nested"]}
     for name, lines in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text("\r\n".join(lines))
     session = as_on_a_cluster(spark, {"spark.sql.files.maxPartitionBytes": 700})
     in_order = [(name, no, text) for name in sorted(files) for no, text in enumerate(files[name], start=1)]
@@ -132,6 +171,23 @@ def test_lines_keep_their_numbers_when_files_are_read_in_pieces(spark, tmp_path)
     assert numbered == [(line_id, *line) for line_id, line in enumerate(in_order, start=1)]
 
 
+def test_later_deliveries_win_whatever_their_folders_and_names(spark, empty_dir, tmp_path):
+    def points_after(folder, files):
+        for name, points in files.items():
+            (tmp_path / folder / name).parent.mkdir(parents=True, exist_ok=True)
+            # A made-up amendment of result 5.
+            (tmp_path / folder / name).write_text(f"{RESULT_HEADER}\n5,1,2,3,4,1,1,{points},7,,,,,1")
+        (row,) = results_upsert(spark, empty_dir, str(tmp_path / "out"), str(tmp_path / folder)).collect()
+        return row.points
+
+    assert points_after("first", {"r.csv": 1}) == 1
+    assert points_after("second", {"r.csv": 2}) == 2
+    assert points_after("first again", {"r.csv": 1}) == 2
+    assert points_after("second", {"a.csv": 3}) == 3
+    assert points_after("third", {"day=1/r.csv": 4, "day=2/r.csv": 5}) == 5
+    assert points_after("third", {"deep/down/r.csv": 6}) == 6
+
+
 def test_delivered_result_files_are_split_into_table_and_quarantine(spark, tmp_path):
     # Made-up lines: a good one, an empty one, a cut one and one with a word for a number.
     lines = ["5,1,2,3,4,\\N,20,0.5,7,,\\N,\\N,\\N,5", "", "6,1,2", "7,1,2,3,pole,1,1,25,50,1,1,1,1,1"]
@@ -194,6 +250,17 @@ def test_a_write_with_doubled_rows_is_repeated(spark, monkeypatch):
     assert next(counts, None) is None
 
 
+def test_a_failed_publication_leaves_the_earlier_rows_and_a_later_one_may_change_the_columns(spark, monkeypatch):
+    database = Database.in_process(spark)
+    database.overwrite(spark.range(3), "published")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="does not hold"):
+        patch.setattr(Database, "_count", lambda *_: -1)
+        database.overwrite(spark.range(9), "published")
+    assert database.read(spark, "published", "id", 0, 9).count() == 3
+    database.overwrite(spark.range(1).selectExpr("id", "7 AS more"), "published")
+    assert database.read(spark, "published", "id", 0, 9).collect() == [(0, 7)]
+
+
 def test_a_cluster_needs_connection_settings_and_they_are_never_shown():
     with pytest.raises(InputError, match="connection settings"):
         Database.in_process(cluster_stub({}))
