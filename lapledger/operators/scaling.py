@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators.groups import with_group_aggregates
+from lapledger.operators.skew import Skew
 
 
-def min_max_by_group(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def min_max_by_group(rows: DataFrame, by: Sequence[str], columns: Sequence[str], skew: Skew | None = None) -> DataFrame:
     """Scale each column to 0..1 within its group.
 
     A null stays null, except that a group with a single value gives 0 to all of its rows.
@@ -22,7 +23,8 @@ def min_max_by_group(rows: DataFrame, by: Sequence[str], columns: Sequence[str])
         low, high = F.col(f"_low_{name}").cast("double"), F.col(f"_high_{name}")
         return F.when(low == high, 0.0).otherwise((F.col(name) - low) / (high - low))
 
-    return with_group_aggregates(rows, by, limits).withColumns({name: scaled(name) for name in columns}).drop(*limits)
+    bounded = with_group_aggregates(rows, by, limits, skew)
+    return bounded.withColumns({name: scaled(name) for name in columns}).drop(*limits)
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lapledger.operators.scaling import Scaler
 from lapledger.plans.common import ENTRY, in_training_years, with_time_split
 from lapledger.plans.constructors.steps import (
+    by_series,
     champions,
     entry_results,
     in_study_years,
@@ -37,9 +38,9 @@ PREDICTIVE_FEATURES = (
 SELECTION_FEATURES = (*EXPLANATORY_FEATURES, "lag1_ptc", "lag1_pst", "lag2_pst", "avg_fastestspeed", "avg_fastestlap")
 
 
-def model_ready(panel: DataFrame, features: Sequence[str]) -> DataFrame:
+def model_ready(panel: DataFrame, raw: RawTables, features: Sequence[str]) -> DataFrame:
     """``panel`` with ``features`` scaled within their season and their gaps as 0."""
-    return scale_by_season(panel, features).fillna(0, subset=list(features))
+    return scale_by_season(panel, raw, features).fillna(0, subset=list(features))
 
 
 def explanatory_entries(raw: RawTables) -> DataFrame:
@@ -47,9 +48,10 @@ def explanatory_entries(raw: RawTables) -> DataFrame:
 
     These need no season positions, so unlike the whole panel they shuffle only the leaders' standings.
     """
-    entries = with_history(result_features(entry_results(raw).where(in_study_years())), ["lag1_avg"])
-    scaled = model_ready(entries.select(*ENTRY, *EXPLANATORY_FEATURES), EXPLANATORY_FEATURES)
-    return with_entry_facts(scaled, champions(raw).select(*ENTRY, F.lit(1).alias(LABEL))).fillna({LABEL: 0})
+    entries = result_features(entry_results(raw).where(in_study_years()))
+    labelled = with_entry_facts(entries, champions(raw).select(*ENTRY, F.lit(1).alias(LABEL))).fillna({LABEL: 0})
+    panel = with_history(by_series(labelled, raw), ["lag1_avg"]).select(*ENTRY, *EXPLANATORY_FEATURES, LABEL)
+    return model_ready(panel, raw, EXPLANATORY_FEATURES)
 
 
 def selection_entries(raw: RawTables) -> DataFrame:

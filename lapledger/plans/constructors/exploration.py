@@ -53,8 +53,9 @@ def constructor_single_win_counts(spark: SparkSession, data_dir: str) -> DataFra
 def constructor_feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how seven constructor features are distributed before and after scaling by season."""
     copies = {f"{scaling}_{name}": F.col(name) for scaling in ("raw", "scaled") for name in PLOTTED_FEATURES}
-    panel = season_panel(RawTables(spark, data_dir)).withColumns(copies)
-    bins = histograms(scale_by_season(panel, [f"scaled_{name}" for name in PLOTTED_FEATURES]), list(copies))
+    raw = RawTables(spark, data_dir)
+    panel = season_panel(raw).withColumns(copies)
+    bins = histograms(scale_by_season(panel, raw, [f"scaled_{name}" for name in PLOTTED_FEATURES]), list(copies))
     parts = F.split("column_name", "_", 2)
     return bins.select(parts[0].alias("scaling"), parts[1].alias("feature"), *bins.columns[1:])
 

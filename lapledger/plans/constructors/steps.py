@@ -122,10 +122,10 @@ def champions(raw: RawTables) -> DataFrame:
 
 
 def final_standings(raw: RawTables) -> DataFrame:
-    """The standings of each season's last round that has any. Copies may remain."""
+    """The positions after each season's last round that has any."""
     races = raw.races.select("race_id", *SEASON, "race_round")
     finales = latest_in_group(having_match(races, raw.constructor_standings, ["race_id"]), SEASON, "race_round")
-    return standings_after(finales, raw.constructor_standings)
+    return standings_after(finales, raw.constructor_standings.select(*CONSTRUCTOR_IN_RACE, "standing_position"))
 
 
 def with_entry_facts(entries: DataFrame, facts: DataFrame) -> DataFrame:
@@ -144,6 +144,11 @@ def with_season_outcome(entries: DataFrame, raw: RawTables) -> DataFrame:
     return with_entry_facts(entries, outcomes).withColumn("champion", flag(F.col("season_position") == 1))
 
 
+def by_series(entries: DataFrame, raw: RawTables) -> DataFrame:
+    """Bring each series' entries together, so that lags and season scaling share one shuffle; not if one is hot."""
+    return entries.repartition("series_id") if raw.series_skew() == EVEN else entries
+
+
 def with_history(entries: DataFrame, lags: Iterable[str] = tuple(LAGS)) -> DataFrame:
     """Add values of the constructor's two entries before, skipping years it sat out.
 
@@ -155,7 +160,7 @@ def with_history(entries: DataFrame, lags: Iterable[str] = tuple(LAGS)) -> DataF
 def with_circuit_wins(entries: DataFrame, raw: RawTables) -> DataFrame:
     """Add ``gp_<circuit>``: season-to-date wins after racing there, averaged over the visits."""
     races = raw.races.where(in_study_years()).select("race_id", *SEASON, "circuit_id")
-    visits = standings_after(races, raw.constructor_standings.select(*CONSTRUCTOR_IN_RACE, "wins")).distinct()
+    visits = standings_after(races, raw.constructor_standings.select(*CONSTRUCTOR_IN_RACE, "wins"))
     return with_entry_facts(entries, pivot_mean(visits, ENTRY, "circuit_id", "wins", CIRCUIT_COLUMNS))
 
 
@@ -165,7 +170,7 @@ def season_panel(raw: RawTables, results: DataFrame | None = None) -> DataFrame:
     Pass a stored ``result_info`` table as ``results`` to save typing and joining the raw ones again.
     """
     results = entry_results(raw) if results is None else results
-    return with_history(with_season_outcome(result_features(results.where(in_study_years())), raw))
+    return with_history(by_series(with_season_outcome(result_features(results.where(in_study_years())), raw), raw))
 
 
 def widen_panel(panel: DataFrame, raw: RawTables) -> DataFrame:
@@ -179,6 +184,6 @@ def season_features(raw: RawTables, results: DataFrame | None = None) -> DataFra
     return widen_panel(season_panel(raw, results), raw)
 
 
-def scale_by_season(panel: DataFrame, features: Sequence[str] = ERA_DEPENDENT_FEATURES) -> DataFrame:
+def scale_by_season(panel: DataFrame, raw: RawTables, features: Sequence[str] = ERA_DEPENDENT_FEATURES) -> DataFrame:
     """Bring features to 0..1 within each season, so that eras with different rules compare."""
-    return min_max_by_group(panel, SEASON, features)
+    return min_max_by_group(panel, SEASON, features, raw.series_skew())

@@ -17,7 +17,6 @@ from lapledger.plans.common import (
     typed_results,
     with_time_split,
 )
-from lapledger.plans.drivers.steps import DRIVER_STANDING_COLUMNS, distinct_standings
 from lapledger.plans.forecasts.calls import hit_rates, with_second_place_calls
 from lapledger.plans.lookups import lookup_by_id, lookup_in_race, standings_after, with_race
 from lapledger.sources.folders import checkpointed
@@ -76,8 +75,9 @@ def _points_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both large tables are cut down to the test years before they meet."""
     raw = RawTables(spark, data_dir)
     races = raw.races.where(in_test_years() & (F.col("race_round") > 0)).select("race_id", "race_year", "race_round")
-    results, standings = lookup_by_id(raw.results, raw, races, "inner"), standings_after(races, raw.driver_standings)
-    standings = distinct_standings(standings, DRIVER_IN_RACE, DRIVER_STANDING_COLUMNS)
+    totals = raw.driver_standings.select(*DRIVER_IN_RACE, F.col("points").alias("driver_season_points"))
+    results = lookup_by_id(raw.results, raw, races, "inner")
+    standings = standings_after(races.select("race_id"), totals)
     season_average = F.try_divide("driver_season_points", "race_round").alias("prediction")
     ranked = lookup_in_race(results, raw, standings, DRIVER_IN_RACE, "inner")
     return ranked.select("result_id", "race_year", "points", season_average)

@@ -34,12 +34,12 @@ def driver_names(raw: RawTables) -> DataFrame:
 
 
 def standings_after(races: DataFrame, standings: DataFrame) -> DataFrame:
-    """The standings of ``races`` with the columns of both. Copies may remain.
+    """Each standing of ``races`` once, with the columns of both.
 
-    Copies have no id to salt them by, so if they would overload a task they are merged first.
+    Copies have no id to salt them by, so if they would overload a task they are merged before the join.
     """
     if fits_broadcast(races) or measure_skew(standings, RACE) == EVEN:
-        return lookup(standings, races, RACE, "inner", EVEN)
+        return lookup(standings, races, RACE, "inner", EVEN).distinct()
     return lookup(standings.distinct(), races, RACE, "inner")
 
 

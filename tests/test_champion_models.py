@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from lapledger.learning.kernel import LANDMARKS
 from lapledger.learning.linear import LinearModel
 from lapledger.plans.champion import models, selection
 from lapledger.plans.champion.sql import CHAMPION_FIXED_SCORES
@@ -143,12 +144,16 @@ def test_the_support_vector_search_matches_exact_fits(spark, medium_dir, unscale
     assert_search(report, x, y, brute_force.support_vector_weights, rows_off=1)
 
 
-def test_the_kernel_search_matches_machines_with_the_full_kernel(spark, odd_dir):
-    table = entries(odd_dir, CONSTRUCTOR_SEASON_FEATURES)
+@pytest.mark.parametrize("folder, needs_landmarks", [("odd_dir", False), ("medium_dir", True)])
+def test_the_kernel_search_matches_machines_with_the_full_kernel(spark, request, folder, needs_landmarks):
+    data_dir = request.getfixturevalue(folder)
+    table = entries(data_dir, CONSTRUCTOR_SEASON_FEATURES)
     x, y = arrays(table[table.race_year <= 2010], SELECTION)
     strengths, directions = np.linalg.eigh(brute_force.radial_kernel(x, 1 / (len(SELECTION) * x.var())))
-    report = selection.champion_kernel_svm_search(spark, odd_dir)
-    assert_search(report, directions * np.sqrt(strengths.clip(0)), y, brute_force.support_vector_weights, rows_off=1)
+    assert (len(np.unique(x, axis=0)) > LANDMARKS) == needs_landmarks
+    report, real = selection.champion_kernel_svm_search(spark, data_dir), strengths > 1e-12
+    full_kernel_features = directions[:, real] * np.sqrt(strengths[real])
+    assert_search(report, full_kernel_features, y, brute_force.support_vector_weights, rows_off=1)
 
 
 def test_the_comparison_picks_the_better_model_on_the_test_years(spark, medium_dir, unscaled):
