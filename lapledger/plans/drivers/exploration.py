@@ -7,11 +7,13 @@ from lapledger.operators.groups import with_group_aggregates
 from lapledger.operators.partitioning import local_keys
 from lapledger.operators.profiling import correlation_matrix, histograms, measure_columns, summary_statistics
 from lapledger.plans.common import RACE, UNCLASSIFIED
-from lapledger.plans.drivers.steps import JOINED_COLUMNS, READABLE_COLUMNS, impute, ranked_results
+from lapledger.plans.drivers.steps import JOINED_COLUMNS, READABLE_COLUMNS, add_names, impute, ranked_results
+from lapledger.plans.drivers.tables import current_form_features
 from lapledger.plans.lookups import race_skew
 from lapledger.sources.raw import RawTables
 
 RESULTS_VIEW = "prepared_driver_results"
+FEATURES_VIEW, READABLE_VIEW = "driver_features", "driver_readable"
 
 
 def register_results_view(raw: RawTables, name: str = RESULTS_VIEW) -> None:
@@ -36,6 +38,23 @@ def zero_point_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """)
 
 
+def driver_sql_views(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Offer the feature and the readable table as SQL views, and show each result's names beside its form.
+
+    Both views read the stored feature table, so the caller's own queries do not join the standings again.
+    """
+    raw = RawTables(spark, data_dir)
+    features = current_form_features(raw, out_dir)
+    features.createOrReplaceTempView(FEATURES_VIEW)
+    add_names(features, raw).createOrReplaceTempView(READABLE_VIEW)
+    return spark.sql(f"""
+        SELECT result_id, r.race_id, race_name, r.race_year, race_round, driver_name, constructor_name,
+               r.position_order, driver_id, f.finish_position, f.points, second_place,
+               finish_rm1, finish_rm2, finish_rm3, second_rm1, second_rm2, second_rm3
+        FROM {READABLE_VIEW} r JOIN {FEATURES_VIEW} f USING (result_id)
+    """)
+
+
 def result_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give count, mean, deviation and range of every measure of the readable driver table."""
     readable = _readable(spark, data_dir)

@@ -62,6 +62,14 @@ FROM ({DRIVER_RESULTS_IMPUTED}) r
 LEFT JOIN races USING (race_id) LEFT JOIN drivers USING (driver_id) LEFT JOIN constructors USING (constructor_id)
 """
 
+DRIVER_SQL_VIEWS = f"""
+SELECT result_id, race_id, race_name, f.race_year, race_round, forename || surname AS driver_name, constructor_name,
+       position_order, driver_id, finish_position, points, second_place,
+       finish_rm1, finish_rm2, finish_rm3, second_rm1, second_rm2, second_rm3
+FROM ({DRIVER_FORM_FEATURES}) f
+JOIN races USING (race_id) LEFT JOIN drivers USING (driver_id) LEFT JOIN constructors USING (constructor_id)
+"""
+
 DRIVER_TABLES_RUN = f"""
 SELECT stage, race_year, count(*) AS row_count, sum(points) AS points_total,
        count(*) - count(finish_position) AS null_positions, count(*) - count(race_duration) AS null_durations

@@ -89,6 +89,15 @@ def ranked_results(raw: RawTables, with_pit_stops: bool = False) -> DataFrame:
     return lookup_in_race(rows, raw, pits, DRIVER_IN_RACE)
 
 
+def up_to_last_of(raw: RawTables, wanted_races: Column) -> RawTables:
+    """The records without the races held after the last wanted one. Form looks only back, so it stays the same.
+
+    The cut goes by date, as careers do, and reaches the scan below all joins and windows.
+    """
+    (last_date,) = raw.races.where(wanted_races).agg(F.max("race_date").cast("string")).first()
+    return raw.replacing(races=raw.races.where(F.col("race_date") <= F.lit(last_date).cast("date")))
+
+
 def join_results(raw: RawTables) -> DataFrame:
     """The joined table: each ranked result with its pit stop summary, gaps left as nulls."""
     return ranked_results(raw, with_pit_stops=True).select(*JOINED_COLUMNS)

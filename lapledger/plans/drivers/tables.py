@@ -25,8 +25,9 @@ IMPUTED_TABLE = "driver_results_imputed"
 READABLE_TABLE = "driver_results_readable"
 FEATURE_TABLE = "driver_form_features"
 
-_INPUTS = ("results", "races", "driver_standings", "constructor_standings", "pit_stops")
-_READABLE_INPUTS = (*_INPUTS, "drivers", "constructors")
+RANKED_INPUTS = ("results", "races", "driver_standings", "constructor_standings")
+FEATURE_INPUTS = (*RANKED_INPUTS, "pit_stops")
+READABLE_INPUTS = (*FEATURE_INPUTS, "drivers", "constructors")
 
 
 def driver_results_joined(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -53,8 +54,8 @@ def driver_form_features(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def current_form_features(raw: RawTables, out_dir: str | None) -> DataFrame:
-    """The feature table in ``out_dir``. It is built only if no chain or model job has done so from this input."""
-    return Stages(raw, _INPUTS, out_dir).table(FEATURE_TABLE, lambda: form_features(raw))
+    """The feature table in ``out_dir``. It is built only if no other job has done so from this input."""
+    return Stages(raw, FEATURE_INPUTS, out_dir).table(FEATURE_TABLE, lambda: form_features(raw))
 
 
 def driver_tables_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,7 +65,7 @@ def driver_tables_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     raw = RawTables(spark, data_dir)
     out_dir = output_folder(spark, out_dir)
-    named_stages, stages = Stages(raw, _READABLE_INPUTS, out_dir), Stages(raw, _INPUTS, out_dir)
+    named_stages, stages = Stages(raw, READABLE_INPUTS, out_dir), Stages(raw, FEATURE_INPUTS, out_dir)
     joined = stages.table(JOINED_TABLE, lambda: join_results(raw))
     imputed = stages.table(IMPUTED_TABLE, lambda: impute(joined, raw))
     readable, features = run_together(

@@ -8,9 +8,9 @@ from lapledger.learning.curves import precision_recall_curve, rank_scores, roc_a
 from lapledger.learning.explanation import marginal_effects
 from lapledger.learning.linear import LinearModel
 from lapledger.learning.metrics import binary_metrics
-from lapledger.plans.common import in_training_years, with_time_split
+from lapledger.plans.common import with_time_split
 from lapledger.plans.drivers.steps import EARLIER_SECONDS
-from lapledger.plans.second_place.inputs import LABEL, labelled_results
+from lapledger.plans.second_place.inputs import LABEL, labelled_results, training_results
 from lapledger.sources.raw import RawTables
 
 # The published log-odds of a second place, per unit of the unscaled features.
@@ -74,8 +74,7 @@ def second_place_marginal_effects(
     spark: SparkSession, data_dir: str, model: LinearModel = PUBLISHED_MODEL
 ) -> DataFrame:
     """Turn the model's log-odds into mean changes of the chance of a second place, over the years to 2010."""
-    results = labelled_results(RawTables(spark, data_dir)).where(in_training_years())
-    return marginal_effects(results, model, flags=EARLIER_SECONDS)
+    return marginal_effects(training_results(RawTables(spark, data_dir)), model, flags=EARLIER_SECONDS)
 
 
 def _ranked_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,12 @@ from lapledger.operators.ordering import with_lags, with_row_numbers
 from lapledger.operators.partitioning import co_partition, is_co_partitioned, local_keys
 from lapledger.operators.skew import EVEN, measure_skew
 from lapledger.plans.champion.inputs import explanatory_entries
+from lapledger.plans.champion.published import champion_fixed_scores
 from lapledger.plans.constructors.tables import constructor_features_scaled
 from lapledger.plans.drivers.steps import form_features
 from lapledger.plans.forecasts.baselines import points_regression_metrics
 from lapledger.plans.lookups import standings_after, with_race
-from lapledger.plans.second_place.inputs import labelled_results
+from lapledger.plans.second_place.inputs import labelled_results, training_results
 from lapledger.sources.raw import RawTables
 from tests.comparing import assert_same_rows
 from tests.sessions import as_on_a_cluster, plan_of
@@ -108,6 +109,7 @@ def test_races_are_broadcast_while_small_and_salted_only_if_hot(spark, cluster,
 def test_a_mass_of_copied_standings_is_merged_before_it_is_shuffled(cluster):
     standings = cluster.range(ROWS).selectExpr("if(id < 100, id, 0) AS race_id")
     assert standings_after(cluster.range(50).toDF("race_id"), standings).count() == 50
+    assert standings_after(cluster.range(50).toDF("race_id"), standings.limit(200)).count() == 50
 
 
 @pytest.mark.parametrize("hashed_rows, join, partitions", [(500, "ShuffledHashJoin", "6"), (10, "SortMergeJoin", "3")])
@@ -156,3 +158,18 @@ def test_scaling_by_season_does_not_scan_the_results_again(cluster, small_dir):
 def test_the_test_years_reach_the_scan_of_the_races(cluster, small_dir):
     plan = plan_of(points_regression_metrics(cluster, small_dir), "formatted")
     assert "GreaterThanOrEqual(race_year,2011), LessThanOrEqual(race_year,2017)" in plan
+
+
+def test_the_last_training_day_reaches_the_scan_of_the_races(cluster, small_dir):
+    plan = plan_of(training_results(RawTables(cluster, small_dir)), "formatted")
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(race_date,2010-", plan)
+
+
+@pytest.mark.parametrize("job, most_shuffles", [(champion_fixed_scores, 11), (constructor_features_scaled, 12)])
+def test_lags_and_season_scaling_share_one_shuffle(cluster, small_dir, job, most_shuffles):
+    plan = plan_of(job(cluster, small_dir))
+    assert plan.count("Window [lag(") == 1 and plan.count("Exchange") <= most_shuffles
+
+
+def test_a_hot_season_is_scaled_without_a_window(cluster, crowded_dir):
+    assert "Window [min(" not in plan_of(champion_fixed_scores(cluster, crowded_dir))
