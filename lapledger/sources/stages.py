@@ -1,7 +1,10 @@
 """Chains of stored tables that pick up where a stopped run left off."""
 
+import hashlib
 import logging
 from collections.abc import Callable, Sequence
+from copy import copy
+from typing import Self, TypeVar
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +14,8 @@ from lapledger.sources.tables import read_table, replace_table
 
 _log = logging.getLogger(__name__)
 
+Built = TypeVar("Built")
+
 
 class Stages:
     """The stage tables that are built in ``out_dir`` from the raw tables named in ``inputs``.
@@ -22,15 +27,32 @@ class Stages:
     def __init__(self, raw: RawTables, inputs: Sequence[str], out_dir: str | None):
         raw.require(inputs)
         self._spark = raw.spark
-        self._out_dir = output_folder(raw.spark, out_dir)
-        self._marker = f"_FINISHED_{fingerprint(raw.spark, [raw.path(table) for table in inputs])}"
+        self.out_dir = output_folder(raw.spark, out_dir)
+        self.state = fingerprint(raw.spark, [raw.path(table) for table in inputs])
+
+    def depending_on(self, settings: object) -> Self:
+        """The stages that are outdated by other ``settings`` too."""
+        stages = copy(self)
+        stages.state = short_digest((self.state, settings))
+        return stages
+
+    def once(self, names: Sequence[str], build: Callable[[], Built]) -> Built | None:
+        """Call ``build``, which writes the folders ``names``, and seal them. None if all were finished already."""
+        markers = [join_path(self.out_dir, name, f"_FINISHED_{self.state}") for name in names]
+        if all(exists(self._spark, marker) for marker in markers):
+            _log.info("finished already in %s: %s", self.out_dir, ", ".join(names))
+            return None
+        built = build()
+        for marker in markers:
+            create_marker(self._spark, marker)
+        return built
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table ``name``; ``build`` is called only if it is not finished."""
-        path = join_path(self._out_dir, name)
-        if exists(self._spark, join_path(path, self._marker)):
-            _log.info("%s is finished already", path)
-            return read_table(self._spark, path)
-        stored = replace_table(build(), self._out_dir, name)
-        create_marker(self._spark, join_path(path, self._marker))
-        return stored
+        stored = self.once([name], lambda: replace_table(build(), self.out_dir, name))
+        return read_table(self._spark, join_path(self.out_dir, name)) if stored is None else stored
+
+
+def short_digest(settings: object) -> str:
+    """A text for folder names that differs whenever the printed form of ``settings`` does."""
+    return hashlib.sha256(repr(settings).encode()).hexdigest()[:16]

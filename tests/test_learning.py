@@ -4,16 +4,16 @@ import numpy as np
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
-from lapledger.errors import InputError
+from lapledger.errors import ConvergenceError
 from lapledger.learning.curves import precision_recall_curve, rank_scores, roc_area, roc_curve, thinned_roc_curve
 from lapledger.learning.explanation import dependence_grid, feature_ranking
-from lapledger.learning.forest import ForestSettings, chance_of, grow_forest, training_rows
+from lapledger.learning.forest import Forest, ForestSettings, chance_of, grow_forest, training_rows
 from lapledger.learning.joint_fit import HINGE, LOGISTIC, Candidate, TrainingSet
 from lapledger.learning.kernel import default_gamma, radial_feature_map
 from lapledger.learning.linear import LinearModel
 from lapledger.learning.logistic import fit_lasso, fit_logistic
 from lapledger.learning.metrics import binary_metrics, class_weighted_metrics, regression_metrics
-from lapledger.learning.residuals import smooth_residuals, with_line_residuals
+from lapledger.learning.residuals import residual_trend, smooth_residuals, with_line_residuals
 from lapledger.learning.validation import Trial, search_report
 from lapledger.sources.tables import small_frame
 from tests import brute_force
@@ -79,6 +79,24 @@ def test_logistic_fits_without_a_unique_optimum_still_reach_the_lowest_loss(spar
     assert all(model.coefficients[name] == 0 for name, spread in zip(FEATURES, np.ptp(x, axis=0)) if not spread)
 
 
+def test_a_fit_that_has_not_settled_is_an_error_unless_it_has_a_budget(spark, sample, monkeypatch):
+    monkeypatch.setattr("lapledger.learning.joint_fit.MAX_PASSES", 2)
+    monkeypatch.setattr("lapledger.learning.logistic.MAX_LASSO_ITERATIONS", 2)
+    training = TrainingSet(labelled(spark, *sample), FEATURES, "label")
+    assert training.fit([Candidate(LOGISTIC)], budget=2).any()
+    with pytest.raises(ConvergenceError, match="hinge"):
+        training.fit([Candidate(HINGE, 10.0)])
+    with pytest.raises(ConvergenceError, match="lasso"):
+        fit_lasso(labelled(spark, *sample), FEATURES, "label", 0.01)
+
+
+def test_penalised_fits_of_one_class_settle(spark, sample):
+    x, y = sample
+    candidates = [Candidate(HINGE, 1.0), Candidate(LOGISTIC, 1.0)]
+    fitted = TrainingSet(labelled(spark, x, 0 * y), FEATURES, "label").fit(candidates)
+    assert [brute_force.accuracy(x, 0 * y, weights) for weights in fitted] == [1, 1]
+
+
 def test_z_values_do_not_depend_on_the_unit_of_a_feature(spark, sample):
     x, y = sample
     plain, stretched = (
@@ -185,6 +203,37 @@ def test_the_smooth_matches_row_by_row_lowess(spark, case):
     assert {row.x: row.smooth_residual for row in smooth} == pytest.approx(expected, abs=1e-9)
 
 
+def test_the_smooth_takes_any_number_of_values_however_far_apart(spark, monkeypatch):
+    monkeypatch.setattr("lapledger.learning.smoothing.ROBUSTNESS_RENEWALS", 0)
+    rng = np.random.default_rng(9)
+    x = np.append(rng.choice(10**6, 25_000, replace=False), 2**31 - 1)
+    y = np.sin(x / 1e5) + rng.normal(size=len(x))
+    smooth = smooth_residuals(small_frame(spark, zip(x.tolist(), y), "x int, y double"), "x", "y")
+    smooth, residuals = dict(smooth.drop("row_count").collect()), y - np.polyval(np.polyfit(x, y, 1), x)
+    assert len(smooth) == len(x)
+    for point in x[:-1:500]:
+        distance = np.abs(x - point)
+        weight = np.maximum(1 - (distance / np.sort(distance)[2 * len(x) // 3 - 1]) ** 3, 0) ** 3
+        assert smooth[point] == pytest.approx(np.polyfit(x - point, residuals, 1, w=weight**0.5)[1], abs=1e-9)
+
+
+@pytest.mark.parametrize("kind", ["int", "double"])
+def test_a_residual_trend_bins_the_residuals_and_follows_their_smooth(spark, kind):
+    rng = np.random.default_rng(3)
+    x = np.append(rng.exponential(2, 300), 40).astype(kind)
+    y = np.sqrt(x) + rng.normal(0, 0.3, len(x))
+    trend = sorted(residual_trend(small_frame(spark, zip(x.tolist(), y), f"x {kind}, y double"), "x", "y").collect())
+    bins, smooth = np.minimum((20 * (x - x.min()) / np.ptp(x) + 1e-9) // 1, 19), brute_force.smoothed_residuals(x, y)
+    residuals = y - np.polyval(np.polyfit(x, y, 1), x)
+    assert [row[:2] for row in trend] == [(no, (bins == no).sum()) for no in range(20)]
+    for row in trend:
+        if (own := bins == row.bin_no).any():
+            assert row[2:6] == pytest.approx((x[own].min(), x[own].mean(), y[own].mean(), residuals[own].mean()))
+            assert row.smooth_residual == pytest.approx(smooth[x[own].min()], abs=0.005 * residuals.std())
+        else:
+            assert set(row[2:]) == {None}
+
+
 def test_a_classifying_forest_pools_its_groves_and_answers_in_the_labels_it_saw(spark, sample):
     x, _ = sample
     rows = labelled(spark, x, np.select([x[:, 0] < -0.5, x[:, 0] < 0.5], [-3, 20], 999_999_999))
@@ -205,11 +254,29 @@ def test_a_seed_gives_the_same_forest_however_the_rows_are_stored(spark, sample)
     assert regression_metrics(one.predict(rows), "target", "prediction").first().r2 > 0.8
 
 
-def test_forests_cope_with_one_class_and_refuse_no_rows(spark, sample):
+def test_forests_cope_with_one_class_and_with_no_rows(spark, sample):
     x, y = sample
     rows = labelled(spark, x, 0 * y)
     forest = grow_forest(training_rows(rows, "id"), ForestSettings("label", tuple(FEATURES), classify=True, trees=3))
     assert forest.predict(rows).select("prediction", chance_of(1)).distinct().collect() == [(0, 0)]
     assert set(forest.importances().values()) == {0}
-    with pytest.raises(InputError, match="needs training rows"):
-        training_rows(rows.limit(0), "id")
+    bare = grow_forest(training_rows(rows.limit(0), "id"), forest.settings)
+    assert bare.importances() == dict.fromkeys(FEATURES, 0)
+    assert bare.predict(rows).select("prediction", chance_of(1)).distinct().collect() == [(None, 0)]
+
+
+def test_a_forest_takes_over_a_thousand_classes(spark):
+    rows = spark.range(2400).selectExpr("id", "id AS a", "int(if(id < 1200, -1, id)) AS label")
+    forest = grow_forest(training_rows(rows, "id"), ForestSettings("label", ("a",), classify=True, trees=12, depth=3))
+    calls = forest.predict(rows.where("id < 1000 AND id % 50 = 0")).select("prediction").distinct().collect()
+    assert (len(forest.classes), len(forest.groves), calls) == (1201, 2, [(-1,)])
+
+
+@pytest.mark.parametrize("classify", [True, False])
+def test_a_loaded_forest_predicts_like_the_saved_one(spark, sample, tmp_path, classify):
+    rows = labelled(spark, *sample)
+    forest = grow_forest(training_rows(rows, "id"), ForestSettings("label", tuple(FEATURES), classify, trees=51))
+    forest.save(spark, str(tmp_path / "forest"))
+    loaded = Forest.load(spark, str(tmp_path / "forest"))
+    assert loaded.predict(rows).orderBy("id").collect() == forest.predict(rows).orderBy("id").collect()
+    assert loaded.settings == forest.settings and loaded.importances() == pytest.approx(forest.importances())
