@@ -6,6 +6,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from lapledger.plans import study
 from lapledger.plans.champion import inputs as champion_inputs
 from lapledger.plans.champion import models as champion_models
 from lapledger.plans.champion import published as champion_published
@@ -17,7 +18,7 @@ from lapledger.plans.drivers import exploration as driver_exploration
 from lapledger.plans.drivers import late_merge
 from lapledger.plans.drivers import tables as driver_tables
 from lapledger.plans.exchange import archive, ingest, listings, upsert
-from lapledger.plans.forecasts import baselines, forests, preparation
+from lapledger.plans.forecasts import baselines, diagnostics, forests, preparation
 from lapledger.plans.records import audits, counts
 from lapledger.plans.second_place import inputs as second_place_inputs
 from lapledger.plans.second_place import models as second_place_models
@@ -46,7 +47,8 @@ JOBS_BY_AREA = {
     "Constructor tables": _jobs_in([constructor_tables, refresh, constructor_exploration]),
     "Champion models": _jobs_in([champion_inputs, champion_models, selection, champion_published]),
     "Second-place model": _jobs_in([second_place_inputs, second_place_models, second_place_published]),
-    "Race forecasts": _jobs_in([preparation, baselines, forests]),
+    "Race forecasts": _jobs_in([preparation, baselines, forests, diagnostics]),
+    "The whole study": _jobs_in([study]),
     "Streams": _jobs_in([results, standings, timing]),
 }
 
