@@ -41,7 +41,7 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     setting = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression="zstd")
     finally:
         spark.conf.set(_FREE_SHUFFLES, setting)
     return read_table(spark, path, rows.schema)
