@@ -28,7 +28,8 @@ from lapledger.streaming import results, standings, timing
 Job = Callable[..., DataFrame]
 
 
-def _jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """The jobs that ``modules`` define."""
     return {
         name: member
         for module in modules
@@ -41,15 +42,15 @@ def _jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
 
 
 JOBS_BY_AREA = {
-    "Files in and out": _jobs_in([archive, ingest, upsert, listings]),
-    "Audits and counts of the records": _jobs_in([audits, counts]),
-    "Driver tables": _jobs_in([driver_tables, late_merge, driver_exploration]),
-    "Constructor tables": _jobs_in([constructor_tables, refresh, constructor_exploration]),
-    "Champion models": _jobs_in([champion_inputs, champion_models, selection, champion_published]),
-    "Second-place model": _jobs_in([second_place_inputs, second_place_models, second_place_published]),
-    "Race forecasts": _jobs_in([preparation, baselines, forests, diagnostics]),
-    "The whole study": _jobs_in([study]),
-    "Streams": _jobs_in([results, standings, timing]),
+    "Files in and out": jobs_in([archive, ingest, upsert, listings]),
+    "Audits and counts of the records": jobs_in([audits, counts]),
+    "Driver tables": jobs_in([driver_tables, late_merge, driver_exploration]),
+    "Constructor tables": jobs_in([constructor_tables, refresh, constructor_exploration]),
+    "Champion models": jobs_in([champion_inputs, champion_models, selection, champion_published]),
+    "Second-place model": jobs_in([second_place_inputs, second_place_models, second_place_published]),
+    "Race forecasts": jobs_in([preparation, baselines, forests, diagnostics]),
+    "The whole study": jobs_in([study]),
+    "Streams": jobs_in([results, standings, timing]),
 }
 
 JOBS = {name: job for jobs in JOBS_BY_AREA.values() for name, job in jobs.items()}

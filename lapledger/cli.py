@@ -4,19 +4,21 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import is_dataclass, replace
 from datetime import datetime
 from functools import partial
 from pathlib import Path
 
-from lapledger.catalog import JOBS, JOBS_BY_AREA, Job, purpose
+from lapledger.catalog import JOBS_BY_AREA, Job, purpose
 from lapledger.errors import InputError
 from lapledger.session import build_session
 from lapledger.sources.database import Database
 
 SHOWN_ROWS = 20
 
+Areas = Mapping[str, Mapping[str, Job]]
+
 
 def database_file(path: str) -> Database:
     """Read ``url`` and further JDBC options from a JSON file, which keeps passwords off the command line."""
@@ -51,11 +53,11 @@ _OPTION_HINTS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs_by_area: Areas = JOBS_BY_AREA) -> argparse.ArgumentParser:
     """The parser of all subcommands. Its help lists the jobs by area."""
     areas = (
         "\n".join([f"{area}:", *(f"  {name}\n      {purpose(job)}" for name, job in jobs.items())])
-        for area, jobs in JOBS_BY_AREA.items()
+        for area, jobs in jobs_by_area.items()
     )
     parser = argparse.ArgumentParser(
         prog="lapledger",
@@ -64,16 +66,18 @@ def build_parser() -> argparse.ArgumentParser:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True, help="one of the jobs below")
-    for name, job in JOBS.items():
-        _add_options(commands.add_parser(name, description=inspect.getdoc(job)), job)
+    for jobs in jobs_by_area.values():
+        for name, job in jobs.items():
+            _add_options(commands.add_parser(name, description=inspect.getdoc(job)), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs_by_area: Areas = JOBS_BY_AREA) -> None:
     """Run one job, then save or show the rows that it returns."""
-    parser = build_parser()
+    parser = build_parser(jobs_by_area)
     options = vars(parser.parse_args(arguments))
-    job, master, result_dir = JOBS[options.pop("job")], options.pop("master"), options.pop("result_dir")
+    name, master, result_dir = options.pop("job"), options.pop("master"), options.pop("result_dir")
+    job = next(jobs[name] for jobs in jobs_by_area.values() if name in jobs)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
