@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.numbers import flag, sigmoid
 from lapledger.operators.scaling import Scaler
+from lapledger.sources.folders import split_path, staged_folder
 from lapledger.sources.tables import read_table, small_frame
 
 INTERCEPT = "intercept"
@@ -39,7 +40,8 @@ class LinearModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model with its feature list, in place of any earlier one."""
         saved = [(list(self.coefficients), list(self.coefficients.values()), self.intercept)]
-        small_frame(spark, saved, _SAVED_SCHEMA).write.mode("overwrite").parquet(folder)
+        with staged_folder(spark, *split_path(folder)) as staging:
+            small_frame(spark, saved, _SAVED_SCHEMA).write.parquet(staging)
 
     def terms(self) -> dict[str, float]:
         """The coefficients followed by the intercept."""

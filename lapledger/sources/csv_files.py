@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from lapledger.operators.groups import with_group_aggregates
 from lapledger.operators.joins import lookup
 from lapledger.operators.ordering import with_running_totals
-from lapledger.sources.folders import checkpointed, depth_of, escape_glob
+from lapledger.sources.folders import checkpointed, depth_of, escape_glob, split_path, staged_folder
 
 # Quotes are doubled and nothing is trimmed or escaped. A null and an empty text are both an empty field.
 _DIALECT = {
@@ -24,8 +24,9 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write one file with a header per partition, in place of any earlier files."""
-    rows.write.mode("overwrite").options(**_DIALECT).csv(folder)
+    """Write one file with a header per partition, in place of any earlier files once all are written."""
+    with staged_folder(rows.sparkSession, *split_path(folder)) as staging:
+        rows.write.options(**_DIALECT).csv(staging)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

@@ -17,6 +17,12 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def split_path(location: str) -> tuple[str, str]:
+    """The parent folder and the last name of a local path or a URI."""
+    parent, slash, name = str(location).rstrip("/").rpartition("/")
+    return parent if slash else ".", name
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
