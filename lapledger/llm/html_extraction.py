@@ -1,6 +1,5 @@
 """Extracting the article of each web page: what remains in the main slot of its host's template."""
 
-from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -16,6 +15,8 @@ from lapledger.operators.joins import MAX_BROADCAST_KEYS, lookup
 
 # An element is the article's own if its loose paragraphs weigh this share of its heaviest container.
 MIN_FLOW_SHARE = 0.25
+# The container with the title wins against one with up to this many times its prose, such as long comments.
+TITLE_BONUS = 4
 # A container or list with this many characters in links per other character is a menu.
 MENU_LINK_RATIO = 4
 
@@ -63,7 +64,7 @@ def _article(outline: Outline, template: Mapping[int, _Part]) -> list[Block]:
     links = outline.subtree_sums((block.element, block.link_chars) for block in blocks)
     parts = {own: template.get(own.token) or _Part(SLOT, prose[own], links[own], None) for own in outline.elements}
 
-    main = _main_slot(outline, parts)
+    main = _main_slot(outline, blocks, parts)
     kept = {main}
     for element in outline.elements:
         part = parts[element]
@@ -78,18 +79,25 @@ def _article(outline: Outline, template: Mapping[int, _Part]) -> list[Block]:
     return body if any(block.element.tag == "h1" for block in body) else titles + body
 
 
-def _main_slot(outline: Outline, parts: Mapping[Element, _Part]) -> Element:
+def _main_slot(outline: Outline, blocks: list[Block], parts: Mapping[Element, _Part]) -> Element:
     """Follow the most prose down the template until it spreads over paragraphs or like containers."""
-    weights = Counter({element: part.prose for element, part in parts.items()})
+    block_counts = outline.subtree_sums((block.element, 1) for block in blocks)
+    titles = outline.subtree_sums((own.element, 1) for own in blocks if own.element.tag == "h1" and not own.link_chars)
+
+    def is_one_of_many(element: Element) -> bool:
+        """Unnamed siblings are different parts of the layout if all pages have them and they are no mere paragraphs."""
+        if not element.label.endswith("]") or element.parent is outline.elements[0]:
+            return element.count > 1
+        alike = [own for own in element.parent.children.values() if own.tag == element.tag and own.label.endswith("]")]
+        are_paragraphs = element.tag == "div" and all(block_counts[own] == 1 and not own.children for own in alike)
+        return are_paragraphs or len({parts[own].class_id for own in alike}) > 1
+
     slot = outline.elements[0]
     while slot.tag != "article" and (inner := [own for own in slot.children.values() if own.tag in CONTAINERS]):
-        heaviest = max(inner, key=weights.__getitem__)
-        beside = (own for own in slot.children.values() if own.tag in CONTAINERS | HEADINGS)
-        flow = weights[slot] - sum(weights[own] for own in beside)
-        # Unnamed siblings are different parts of the layout only if every page has the same ones.
-        unnamed = {parts[own].class_id for own in inner if own.tag == heaviest.tag and own.label.endswith("]")}
-        one_of_many = heaviest.count > 1 or (heaviest.label.endswith("]") and len(unnamed) > 1 and slot.parent)
-        if one_of_many or flow >= MIN_FLOW_SHARE * weights[heaviest] or weights[heaviest] <= 0:
+        heaviest = max(inner, key=lambda own: parts[own].prose * (TITLE_BONUS if titles[own] else 1))
+        beside = (own for own in slot.children.values() if own.tag in CONTAINERS or own.tag in HEADINGS)
+        prose, flow = parts[heaviest].prose, parts[slot].prose - sum(parts[own].prose for own in beside)
+        if prose <= 0 or flow >= MIN_FLOW_SHARE * prose or is_one_of_many(heaviest):
             break
         slot = heaviest
     return slot

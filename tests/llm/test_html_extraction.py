@@ -13,13 +13,14 @@ from tests.llm.samples import assert_clashing_columns_survive, assert_same_bag,
 
 PAGES = "url string, html string, article string"
 
-# No tag or name in the first three layouts says what a part is for, so only their templates can tell.
+# No tag or name in the first four layouts says what a part is for, so only their templates can tell.
 LAYOUTS = {
     "named": '<div class="k">{menu}</div><div class="w"><div class="m"><h1>{title}</h1>{body}<p>{notice}</p>'
     '<div class="s">Pass it on!</div><ul class="r">{menu}</ul>{comments}</div><div class="t">{teaser}</div></div>',
     "unnamed": "<div>{menu}</div><div><div><p>{teaser}</p></div><div><h1>{title}</h1><div>{body}</div></div></div>"
     "<div>{notice} {notice} {notice} {notice} {notice}</div>",
     "table": "<table><tr><td>{menu}<td><h2>{title}</h2>{body}<td>{teaser}<tr><td>{notice}</table><div>{comments}</div>",
+    "soup": '<div class="a"><div class="b"><h1>{title}</h1>{loose}</div><div class="c">{thread}</div></div>',
     "semantic": "<form><header><h1>Site</h1></header><nav>{menu}</nav><main><article><header><h1>{title}</h1></header>"
     '{body}<div class="x ad-slot">{teaser}</div></article><section id="comments">{comments}</section></main></form>',
 }
@@ -35,6 +36,8 @@ def site(layout, pages=12):
             "menu": "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(f"{seed}m", 3 + no % 3).split()),
             "title": blocks[0],
             "body": "".join(f"<p>{block}</p>" for block in blocks[1:]),
+            "loose": "".join(f"<div>{block}</div>" for block in blocks[1:]),
+            "thread": "".join(f"<p>{prose(f'{seed}r{own}', 80)}" for own in range(3 + no % 5)),
             "notice": prose("notice", 60),
             "teaser": prose(f"{seed}t", 25),
             "comments": "".join(f'<div class="e"><div class="u">{comment}</p></div>' for comment in comments),
@@ -51,7 +54,7 @@ def assert_extracts(pages, templates=None):
 
 
 @pytest.mark.parametrize("broadcast_tokens", [0, html_extraction.MAX_BROADCAST_KEYS])
-def test_articles_of_four_layouts(cluster, monkeypatch, broadcast_tokens):
+def test_articles_of_five_layouts(cluster, monkeypatch, broadcast_tokens):
     monkeypatch.setattr(html_extraction, "MAX_BROADCAST_KEYS", broadcast_tokens)
     assert_extracts(documents(cluster, [page for layout in LAYOUTS for page in site(layout)], PAGES))
 
