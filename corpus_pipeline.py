@@ -1,13 +1,15 @@
 """From raw documents to a tokenised training mix, in five stages.
 
-Each stage takes the documents that the one before kept. All but the last return the same columns.
+Each stage takes the documents that the one before kept. All but the last return the same columns,
+whatever their names; where a stage can shorten texts, it also renews ``n_chars``. Texts of any length
+are read whole, a null id comes after all others, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.llm import bpe, quality
-from lapledger.llm.corpus import WORD
+from lapledger.llm.corpus import WORD, packed, unpacked
 from lapledger.llm.line_dedup import remove_repeated_lines
 from lapledger.llm.mixing import mix_documents
 from lapledger.llm.queries import load_vocabulary, read_corpus_table
@@ -17,23 +19,33 @@ from lapledger.sources.tables import replace_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the multilingual quality policy rejects, null and empty ones among them."""
-    return _restored(quality.apply_policy(quality.with_ledger(_set_aside(docs))).where("kept"))
+    """Drop the rows that the multilingual quality policy rejects, null and empty texts among them."""
+    ledger = quality.with_ledger(packed(docs, text=F.col("text")))
+    return unpacked(quality.apply_policy(ledger).where("kept"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of repeated runs of lines, and the documents that thereby lose their last word."""
+    """Delete later copies of repeated runs of lines, and the documents that thereby lose their last word.
+
+    Null and empty texts pass, and the rows of a repeated document all stay or all go.
+    """
     shortened = remove_repeated_lines(_set_aside(docs))
     return _restored(shortened.where((F.size("removed_runs") == 0) | F.col("text").rlike(WORD)))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the first document, of each group of near duplicates."""
+    """Keep one row, that of the first document, of each group of near duplicates.
+
+    A repeated row stays once at most, and all texts without words are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, leave out and cut documents until each source has its share of the words."""
+    """Repeat, leave out and cut documents until each source has its share of the words.
+
+    Null is a source, a repeated row counts each time, and texts without words are left out.
+    """
     return _restored(mix_documents(_set_aside(docs, "source")))
 
 

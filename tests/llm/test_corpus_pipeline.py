@@ -1,5 +1,8 @@
 """The five stages, one after the other."""
 
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -33,6 +36,24 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert len(tokens) == len(mix) and all(row.is_lossless and row.n_tokens == len(row.ids) > 0 for row in tokens)
 
 
+@pytest.mark.parametrize(
+    "name, expected",
+    [
+        ("quality_rules", {3: 1, 4: 2, None: 1}),
+        ("line_dedup", {1: 1, 2: 1, 3: 1, 4: 2}),
+        ("simhash_near_dedup", {1: 1, 3: 1, 4: 1}),
+        ("source_mixing", {3: 2, 4: 4, None: 2}),
+        ("bpe_encoding", {1: 1, 2: 1, 3: 1, 4: 2, None: 1}),
+    ],
+)
+def test_each_stage_by_itself_on_odd_rows(spark, name, expected):
+    twice = (4, prose(4, 40), None, None, None)
+    rows = [(1, None, "en", "a", 0), (2, "", "en", "a", 0), (3, ODD_TEXTS[6], "en", "a", 0), twice, twice]
+    table = with_clashing_columns(documents(spark, [*rows, (None, *twice[1:])], SCHEMA))
+    kept = dict(corpus_pipeline.STAGES)[name](spark, table.withColumn("tags", F.expr("map('k', 1)")), "unused")
+    assert Counter(row.doc_id for row in kept.collect()) == expected
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     documents(spark, [], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
