@@ -22,7 +22,7 @@ from lapledger.operators.ordering import with_row_numbers
 from lapledger.sources.folders import checkpointed
 
 HASH_BITS = 32
-MISS_CHANCE = 0.1
+MISS_CHANCE = 0.05
 
 _QUERIES_AT_ONCE, _VECTORS_AT_ONCE = 64, 1_024
 
@@ -68,6 +68,12 @@ class PrefixForest:
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
+    def recall(self, queries: DataFrame, k: int, miss_chance: float = MISS_CHANCE) -> DataFrame:
+        """Per ``query_id``, the share of an exhaustive search's ``k`` best that ``search`` finds."""
+        found = self.search(queries, k, miss_chance).select("query_id", "vec_id", F.lit(1).alias("found"))
+        compared = self.search(queries, k, 0).join(found, ["query_id", "vec_id"], "left")
+        return compared.groupBy("query_id").agg((F.count("found") / F.count("*")).alias("recall"))
+
 
 def build_forest(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> PrefixForest:
     """Index rows of ``vec_id`` and ``embedding``. Nothing is fitted, and shards hold vectors of like length.

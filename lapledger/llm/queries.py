@@ -101,6 +101,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_forest(vectors).search(vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), NEIGHBOURS)
 
 
+def neighbour_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure for each query of ``nearest_embeddings`` what share of its true neighbours the index finds."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings", "vec_id", "embedding")
+    return build_forest(vectors).recall(vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), NEIGHBOURS)
+
+
 def read_corpus_table(session: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
     """The named ``columns`` of a table in a data folder, or all of them."""
     path = join_path(folder, f"{table}.parquet")
