@@ -17,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapledger.llm.arrays import group_starts, ranges
+from lapledger.llm.arrays import group_starts, offsets_of, ranges
 from lapledger.operators.ordering import with_row_numbers
 from lapledger.sources.folders import checkpointed
 
 HASH_BITS = 32
 MISS_CHANCE = 0.05
 
+# A list tells where the prefixes of this many bits begin.
+_LISTED_BITS = 13
 _QUERIES_AT_ONCE, _VECTORS_AT_ONCE = 64, 1_024
 
 
@@ -143,6 +145,8 @@ class _Trees:
         self._shortest, self._longest = lengths.min(), lengths.max()
         rows = np.argsort(strings.T, axis=1)
         self._strings, self._rows = np.take_along_axis(strings.T, rows, 1).ravel(), rows.ravel().astype(np.int32)
+        sizes = np.bincount(self._strings >> HASH_BITS - _LISTED_BITS, minlength=len(rows) << _LISTED_BITS)
+        self._listed_starts = offsets_of(sizes).astype(np.int32)
 
     def search(self, ids: np.ndarray, vectors: np.ndarray, strings: np.ndarray, k: int, miss_chance: float) -> pa.Table:
         lows, matched = self._descend(strings)
@@ -168,15 +172,14 @@ class _Trees:
 
     def _descend(self, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each string would stand, and the longest prefix that it shares with a neighbour there."""
-        places = np.searchsorted(self._strings, strings.T).T
+        places = self._starts(strings.ravel(), HASH_BITS).reshape(strings.shape)
         differences = np.minimum(*(self._strings.take(place, mode="clip") ^ strings for place in (places - 1, places)))
         return places, HASH_BITS - np.frexp(differences)[1]
 
     def _ascend(self, strings, lows, highs, rising: tuple[np.ndarray, np.ndarray], depth: int, seen: np.ndarray):
         """Widen the ``rising`` (query, tree) ranges to prefixes of ``depth`` bits; per query, the rows not yet seen."""
-        free_bits = (1 << HASH_BITS - depth) - 1
-        low = np.searchsorted(self._strings, strings[rising] & ~free_bits)
-        high = np.searchsorted(self._strings, strings[rising] | free_bits, "right")
+        prefixes = strings[rising] >> HASH_BITS - depth
+        low, high = self._starts(prefixes, depth), self._starts(prefixes + 1, depth)
         starts, sizes = np.append(low, highs[rising]), np.append(lows[rising] - low, high - highs[rising])
         lows[rising], highs[rising] = low, high
 
@@ -187,6 +190,18 @@ class _Trees:
         firsts = np.flatnonzero(group_starts(queries))
         return zip(queries[firsts], np.split(rows, firsts[1:]))
 
+    def _starts(self, prefixes: np.ndarray, depth: int) -> np.ndarray:
+        """Where prefixes of ``depth`` bits begin. Longer ones are searched for within their listed range only."""
+        if depth <= _LISTED_BITS:
+            return self._listed_starts[prefixes << _LISTED_BITS - depth]
+        listed, wanted = prefixes >> depth - _LISTED_BITS, prefixes << HASH_BITS - depth
+        low, high = self._listed_starts[listed], self._listed_starts.take(listed + 1, mode="clip")
+        while len(undecided := np.flatnonzero(low < high)):
+            middle = (low[undecided] + high[undecided]) // 2
+            beyond = self._strings[middle] < wanted[undecided]
+            low[undecided[beyond]], high[undecided[~beyond]] = middle[beyond] + 1, middle[~beyond]
+        return low
+
     def _bit_agreement(self, queries: np.ndarray, scores: np.ndarray) -> np.ndarray:
         """The least chance that a bit of the query equals that of a vector of this shard with such a score."""
         lengths = np.linalg.norm(queries, axis=1) * np.where(scores > 0, self._longest, self._shortest)
