@@ -6,6 +6,10 @@ parent, and a search follows only the edges that the triangle inequality leaves
 One tree over random fingerprints prunes too little, so there are many small ones. The bits are cut
 into blocks, of which near fingerprints differ in at most ``radius``. For each choice of the other
 blocks, fingerprints that agree on them share a tree, and so every near pair shares at least one.
+
+A large group of near copies would fill a tree beyond one task, so it is cut into pieces. These are
+first searched each by itself, which already connects most of the group. Only the fingerprints left
+outside the largest component then search the other pieces (after Sutton et al., 2018).
 """
 
 from collections.abc import Iterator
@@ -19,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.llm.arrays import group_starts, ranges
-from lapledger.llm.components import local_roots
-from lapledger.operators.joins import broadcast_if_few, lookup
+from lapledger.llm.components import connected_components, local_roots
+from lapledger.operators.joins import broadcast_if_few, key_set, lookup
+from lapledger.operators.ordering import with_row_numbers
 from lapledger.sources.folders import checkpointed
 
 BITS = 64
@@ -33,6 +38,7 @@ MAX_BLOCK_CHOICES = 500
 # An edge is stored as parent * _EDGE_STRIDE + distance, with room for the radius on either side.
 _EDGE_STRIDE = 4 * BITS
 _NO_EDGE = -_EDGE_STRIDE
+_SHARD, _UNCUT = ["bucket", "piece"], -1
 
 
 def near_links(fingerprints: DataFrame, radius: int, shard_nodes: int = SHARD_NODES) -> DataFrame:
@@ -45,15 +51,19 @@ def near_links(fingerprints: DataFrame, radius: int, shard_nodes: int = SHARD_NO
     count = fingerprints.count()
     masks = tree_masks(count, radius, shard_nodes // 4)
     members = _shard_members(fingerprints, masks, ceil(2 * count / shard_nodes) or 1, shard_nodes)
-    schema = "bucket long, piece long, pieces long, keys array<long>, prints array<long>, edges array<long>"
-    shards = checkpointed(members.groupBy("bucket", "piece", "pieces").applyInArrow(_plant_shard, schema))
+    schema = "bucket long, piece long, keys array<long>, prints array<long>, edges array<long>"
+    shards = checkpointed(_spread(members).groupBy(*_SHARD).applyInArrow(_plant_shard, schema))
+    trees = F.broadcast(shards) if count * len(masks) <= MAX_BROADCAST_NODES else shards.hint("merge")
+
+    def links_of(askers: DataFrame) -> DataFrame:
+        asked = _spread(askers.select(*_SHARD, F.struct("keys", "prints").alias("asked")))
+        return asked.join(trees, _SHARD).mapInArrow(partial(_search_shards, radius), "left long, right long")
 
-    # A piece searches itself and half of the others of its bucket, so any two pieces meet.
-    partner = F.expr("explode(transform(sequence(0, pieces div 2), step -> (piece + step) % pieces))")
-    askers = shards.select("bucket", partner.alias("piece"), F.struct("keys", "prints").alias("asked"))
-    trees = shards.drop("pieces")
-    trees = F.broadcast(trees) if count * len(masks) <= MAX_BROADCAST_NODES else trees.hint("merge")
-    return askers.join(trees, ["bucket", "piece"]).mapInArrow(partial(_search_shards, radius), "left long, right long")
+    pieces = shards.where(F.col("piece") != _UNCUT)
+    if pieces.isEmpty():
+        return links_of(shards)
+    roots = connected_components(links_of(shards))
+    return links_of(_stragglers(pieces, roots, shard_nodes)).union(roots)
 
 
 def tree_masks(count: int, radius: int, tree_nodes: int) -> list[int]:
@@ -89,13 +99,18 @@ def search(trees: tuple[np.ndarray, ...], keys: np.ndarray, prints: np.ndarray,
     root_keys = node_keys[edges == _NO_EDGE]
     askers = np.flatnonzero(np.isin(keys, root_keys))
     nodes, hits = np.searchsorted(root_keys, keys[askers]), [(askers[:0], askers[:0])]
+    # For every possible edge, moved up by the radius, the first node that hangs on it or a later one.
+    steps = np.diff(np.maximum(edges + radius + 1, 0), prepend=0, append=len(edges) * _EDGE_STRIDE)
+    first_from = np.repeat(np.arange(len(steps), dtype=np.int32), steps)
     while len(askers):
         distances = _distance(prints[askers], node_prints[nodes])
-        hits.append((askers[distances <= radius], nodes[distances <= radius]))
+        near = np.flatnonzero(distances <= radius)
+        hits.append((askers[near], nodes[near]))
         straight_on = nodes * _EDGE_STRIDE + distances
-        firsts = np.searchsorted(edges, straight_on - radius)
-        children = np.searchsorted(edges, straight_on + radius, "right") - firsts
-        askers, nodes = np.repeat(askers, children), ranges(firsts, children)
+        firsts = first_from[straight_on]
+        children = first_from[2 * radius + 1 :][straight_on] - firsts
+        going = np.flatnonzero(children > 0)
+        askers, nodes = np.repeat(askers[going], children[going]), ranges(firsts[going], children[going])
     return [np.concatenate(side) for side in zip(*hits)]
 
 
@@ -108,14 +123,50 @@ def _shard_members(fingerprints: DataFrame, masks: list[int], buckets: int, shar
     members = fingerprints.select("fingerprint", F.posexplode(F.lit(masks).cast("array<long>")).alias("no", "mask"))
     members = members.withColumn("key", F.expr("fingerprint & mask"))
     members = members.selectExpr("fingerprint", "key", f"no * {buckets}L + pmod(xxhash64(key), {buckets}) AS bucket")
-    crowded = members.groupBy("bucket").agg(F.ceil(F.count("*") / shard_nodes).alias("pieces")).where("pieces > 1")
-    members = lookup(members, broadcast_if_few(checkpointed(crowded)), ["bucket"]).fillna({"pieces": 1})
-    return members.withColumn("piece", F.expr("pmod(hash(fingerprint), pieces)"))
+    crowded = key_set(members.groupBy("bucket").count().where(F.col("count") > shard_nodes), ["bucket"])
+    uncut = members.withColumn("piece", F.lit(_UNCUT).cast("long"))
+    if crowded.isEmpty():
+        return uncut
+    cut = _in_pieces(lookup(members, crowded, ["bucket"], "semi"), shard_nodes)
+    return lookup(uncut, crowded, ["bucket"], "anti").unionByName(cut)
+
+
+def _in_pieces(members: DataFrame, size: int) -> DataFrame:
+    """Sorting keeps near fingerprints in one ``piece``. Each bucket starts at another bit, so their cuts differ."""
+    rotated = F.expr("shiftleft(fingerprint, hash(bucket)) | shiftrightunsigned(fingerprint, -(hash(bucket) & 63))")
+    numbered, _ = with_row_numbers(members, ["bucket", "key", rotated], "piece")
+    return numbered.withColumn("piece", F.expr(f"piece div {size}"))
+
+
+def _stragglers(pieces: DataFrame, roots: DataFrame, block_size: int) -> DataFrame:
+    """The fingerprints outside their bucket's largest component, in blocks, once for each piece that has their keys.
+
+    Any other two of a bucket are connected already, so no link between them can matter.
+    """
+    members = pieces.select("bucket", F.inline(F.arrays_zip("keys", "prints")).alias("key", "fingerprint"))
+    members = lookup(members, roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"])
+    members = checkpointed(members.withColumn("root", F.coalesce("root", "fingerprint")))
+    sizes = members.groupBy("bucket", "root").count()
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
+    outside = lookup(members, broadcast_if_few(checkpointed(largest)), ["bucket", "root"], "anti")
+
+    keys = pieces.select(*_SHARD, F.explode(F.array_distinct("keys")).alias("key")).groupBy("bucket", "key")
+    spans = keys.agg(F.min("piece").alias("first"), F.max("piece").alias("last")).where("first < last")
+    outside = lookup(outside, broadcast_if_few(checkpointed(spans)), ["bucket", "key"], "inner")
+    blocks = _in_pieces(outside, block_size).groupBy(*_SHARD, "key", "first", "last")
+    return blocks.agg(F.collect_list("fingerprint").alias("prints")).selectExpr(
+        "bucket", "explode(sequence(first, last)) AS piece", "array_repeat(key, size(prints)) AS keys", "prints"
+    )
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """Deal rows to all tasks by shard. Spark would merge partitions by their bytes, but these are few and costly."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_SHARD)
 
 
 def _plant_shard(members: pa.Table) -> pa.Table:
     trees = plant(members["key"].to_numpy(), members["fingerprint"].to_numpy())
-    shard = members.select(["bucket", "piece", "pieces"])[:1].to_pydict()
+    shard = members.select(_SHARD)[:1].to_pydict()
     return pa.table(shard | {name: [values] for name, values in zip(("keys", "prints", "edges"), trees)})
 
 

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from lapledger.llm import bk_trees
-from lapledger.llm.components import connected_components
+from lapledger.llm.components import connected_components, local_roots
 from lapledger.llm.queries import simhash_groups
 from lapledger.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.samples import (
@@ -60,11 +60,12 @@ def clustered_prints():
     return sorted(prints)
 
 
-def test_a_tree_search_finds_exactly_the_nodes_within_the_radius():
+@pytest.mark.parametrize("radius", [0, 4, 63])
+def test_a_tree_search_finds_exactly_the_nodes_within_the_radius(radius):
     prints = np.array(clustered_prints())
     trees = bk_trees.plant(prints & 1, prints)
-    askers, nodes = bk_trees.search(trees, prints & 1, prints, 4)
-    expected = [(a, b) for a in prints.tolist() for b in prints.tolist() if a & 1 == b & 1 and distance(a, b) <= 4]
+    askers, nodes = bk_trees.search(trees, prints & 1, prints, radius)
+    expected = [(a, b) for a in prints.tolist() for b in prints.tolist() if a & 1 == b & 1 and distance(a, b) <= radius]
     assert_same_bag(zip(prints[askers].tolist(), trees[1][nodes].tolist()), expected)
 
 
@@ -88,6 +89,24 @@ def test_links_connect_what_all_pairs_connect_also_across_pieces(cluster, monkey
     assert lowest_reachable(prints, lambda *pair: frozenset(pair) in found) == expected
 
 
+def test_few_of_a_large_group_of_near_copies_search_beyond_their_piece(cluster, monkeypatch):
+    draw, asked, stragglers = np.random.default_rng(1), [], bk_trees._stragglers
+    votes = draw.standard_normal(64) + 0.2 * draw.standard_normal((4_000, 64))
+    prints = np.unique(np.packbits(votes > 0).view(np.int64))
+
+    def counted(*arguments):
+        blocks = stragglers(*arguments)
+        asked.append(blocks.selectExpr("sum(size(prints))").first()[0])
+        return blocks
+
+    monkeypatch.setattr(bk_trees, "_stragglers", counted)
+    links = bk_trees.near_links(documents(cluster, zip(prints.tolist()), "fingerprint long"), 4, shard_nodes=128)
+    found = np.searchsorted(prints, np.array(links.collect()).T)
+    all_pairs = np.nonzero(np.bitwise_count((prints[:, None] ^ prints).view(np.uint64)) <= 4)
+    assert np.array_equal(local_roots(len(prints), *found), local_roots(len(prints), *all_pairs))
+    assert 0 < asked[0] < len(prints) / 4
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(1).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((9_999, leaf) for leaf in range(200, 6_200)), (-5, -5)]
