@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapledger.llm.arrays import group_starts, offsets_of, ranges
+from lapledger.llm.arrays import group_starts, offsets_of, ranges, slices_by_weight
 from lapledger.operators.ordering import with_row_numbers
 from lapledger.sources.folders import checkpointed
 
@@ -26,7 +26,7 @@ MISS_CHANCE = 0.05
 
 # A list tells where the prefixes of this many bits begin.
 _LISTED_BITS = 13
-_QUERIES_AT_ONCE, _VECTORS_AT_ONCE = 64, 1_024
+_QUERIES_AT_ONCE, _VECTORS_AT_ONCE, _ENTRIES_AT_ONCE = 64, 1_024, 1 << 18
 
 
 @dataclass(frozen=True)
@@ -183,10 +183,14 @@ class _Trees:
         starts, sizes = np.append(low, highs[rising]), np.append(lows[rising] - low, high - highs[rising])
         lows[rising], highs[rising] = low, high
 
-        cells = np.repeat(np.tile(rising[0], 2) * len(self._ids), sizes) + self._rows[ranges(starts, sizes)]
-        cells = np.sort(cells[~seen.ravel()[cells]])
+        # Copies of a vector fill the same range of every tree, so the ranges are read a few at a time.
+        askers, known, added = np.tile(rising[0], 2) * len(self._ids), seen.ravel(), [np.zeros(0, np.int64)]
+        for part in slices_by_weight(sizes, _ENTRIES_AT_ONCE):
+            cells = np.repeat(askers[part], sizes[part]) + self._rows[ranges(starts[part], sizes[part])]
+            added.append(cells[~known[cells]])
+            known[added[-1]] = True
+        cells = np.sort(np.concatenate(added))
         queries, rows = np.divmod(cells[group_starts(cells)], len(self._ids))
-        seen[queries, rows] = True
         firsts = np.flatnonzero(group_starts(queries))
         return zip(queries[firsts], np.split(rows, firsts[1:]))
 
