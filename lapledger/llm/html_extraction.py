@@ -11,7 +11,7 @@ from lapledger.llm.arrays import decoded
 from lapledger.llm.corpus import packed, text_or_empty, unpacked
 from lapledger.llm.html_templates import RECORDS, SLOT, deduce_templates, host_of
 from lapledger.llm.outline import CONTAINERS, HEADINGS, Block, Element, Outline
-from lapledger.operators.joins import MAX_BROADCAST_KEYS, lookup
+from lapledger.operators.joins import MAX_BROADCAST_KEYS, lookup, salted_lookup
 
 # An element is the article's own if its loose paragraphs weigh this share of its heaviest container.
 MIN_FLOW_SHARE = 0.25
@@ -36,11 +36,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     Character references are decoded and white space inside a block becomes one space. Without stored
     ``templates`` they are deduced from these pages. Where a page or a part of it is in no template,
     that page's own amounts of text stand in for the host's. Null or empty HTML gives an empty text.
-    Few templates are broadcast; beyond that pages are shuffled by host, and Spark splits a large one.
+    Few templates are broadcast; beyond that pages are shuffled by host, and a large host is salted.
     """
     templates = deduce_templates(pages) if templates is None else templates
-    by_host = templates.groupBy("host").agg(F.collect_list(F.struct("token", *_Part._fields)).alias("template"))
-    by_host = F.broadcast(by_host) if templates.count() <= MAX_BROADCAST_KEYS else by_host
 
     @F.arrow_udf("string")
     def main_texts(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -53,10 +51,19 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
                 texts.append("\n".join(block.text for block in _article(Outline(html, host), known[host])))
             yield pa.array(texts, pa.string())
 
-    rows = lookup(packed(pages, host=host_of(F.col("url"))), by_host, ["host"])
+    rows = _with_templates(pages, templates)
     return unpacked(rows, text=main_texts("host", text_or_empty("row.html").cast("binary"), "template"))
 
 
+def _with_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """The ``packed`` pages with their ``host`` and its ``template``. Measuring the hosts reads only the addresses."""
+    rows = packed(pages, host=host_of(F.col("url")), page=F.xxhash64("url", "html"))
+    by_host = templates.groupBy("host").agg(F.collect_list(F.struct("token", *_Part._fields)).alias("template"))
+    if templates.count() <= MAX_BROADCAST_KEYS:
+        return lookup(rows, F.broadcast(by_host), ["host"])
+    return salted_lookup(rows, by_host, ["host"], "left", "page")
+
+
 def _article(outline: Outline, template: Mapping[int, _Part]) -> list[Block]:
     """The blocks that are no fixed text and lie in the main slot, and the title above them."""
     blocks = [block for block in outline.blocks if not block.element.is_furniture and block.token not in template]

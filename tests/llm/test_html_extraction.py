@@ -4,6 +4,7 @@ import html
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapledger.llm import html_extraction
 from lapledger.llm.html_extraction import extract_main_text
@@ -59,6 +60,15 @@ def test_articles_of_five_layouts(cluster, monkeypatch, broadcast_tokens):
     assert_extracts(documents(cluster, [page for layout in LAYOUTS for page in site(layout)], PAGES))
 
 
+def test_a_large_host_is_spread_over_tasks_when_templates_are_not_broadcast(cluster, monkeypatch):
+    monkeypatch.setattr(html_extraction, "MAX_BROADCAST_KEYS", 0)
+    pages = documents(cluster, site("named"), PAGES)
+    many = pages.withColumn("url", F.expr("explode(transform(sequence(1, 500), no -> concat(url, '?', no)))"))
+    extracted = extract_main_text(many, deduce_templates(pages)).withColumn("task", F.spark_partition_id())
+    right = [count for _, count in extracted.groupBy("task").agg(F.expr("count_if(text = article)")).collect()]
+    assert sum(right) == 6_000 and len(right) > 2
+
+
 def test_classes_nest_and_a_stored_template_serves_a_new_page(spark):
     *known, new = site("named", 13)
     templates = deduce_templates(documents(spark, known, PAGES))
