@@ -71,14 +71,15 @@ def champion_partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame
     """Show how the chosen model's mean title probability follows finished races and last season's points."""
     training = checkpointed(selection_entries(RawTables(spark, data_dir)).where(in_training_years()))
     scaler = Scaler.standardising(training, SELECTION_FEATURES)
-    (weights,) = TrainingSet(scaler.apply(training), SELECTION_FEATURES, LABEL).fit([Candidate(LOGISTIC, LOGISTIC_C)])
+    examples = TrainingSet(scaler.apply(training), SELECTION_FEATURES, LABEL, stored=True)
+    (weights,) = examples.fit([Candidate(LOGISTIC, LOGISTIC_C)])
     model = LinearModel.from_weights(SELECTION_FEATURES, weights).on_unscaled(scaler)
     grids = run_together(spark, *(partial(dependence_grid, training, name) for name in EXPLANATORY_FEATURES))
     return partial_dependence(training, model, dict(zip(EXPLANATORY_FEATURES, grids, strict=True)))
 
 
 def _era_folds(entries: DataFrame) -> DataFrame:
-    """The training entries, cut in order of time into five folds."""
+    """The training entries, stored and cut in order of time into five folds."""
     return with_contiguous_folds(entries.where(in_training_years()), ["race_year", "series_id", "constructor_id"])
 
 
@@ -87,4 +88,4 @@ def _assess(training: DataFrame, test: DataFrame, loss: str, c_value: float) ->
 
 
 def _training_set(rows: DataFrame, **options) -> TrainingSet:
-    return TrainingSet(rows, SELECTION_FEATURES, LABEL, fold="fold_no", **options)
+    return TrainingSet(rows, SELECTION_FEATURES, LABEL, fold="fold_no", stored=True, **options)
