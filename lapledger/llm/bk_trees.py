@@ -38,7 +38,9 @@ MAX_BLOCK_CHOICES = 500
 # An edge is stored as parent * _EDGE_STRIDE + distance, with room for the radius on either side.
 _EDGE_STRIDE = 4 * BITS
 _NO_EDGE = -_EDGE_STRIDE
-_SHARD, _UNCUT = ["bucket", "piece"], -1
+_SHARD, _TREE = ["bucket", "piece"], ["bucket", "key"]
+# The piece number of a bucket that fits one shard.
+_UNCUT = -1
 
 
 def near_links(fingerprints: DataFrame, radius: int, shard_nodes: int = SHARD_NODES) -> DataFrame:
@@ -139,20 +141,20 @@ def _in_pieces(members: DataFrame, size: int) -> DataFrame:
 
 
 def _stragglers(pieces: DataFrame, roots: DataFrame, block_size: int) -> DataFrame:
-    """The fingerprints outside their bucket's largest component, in blocks, once for each piece that has their keys.
+    """The fingerprints outside the largest component of a tree that was cut, in blocks, once for each of its pieces.
 
-    Any other two of a bucket are connected already, so no link between them can matter.
+    Any other two of that tree are connected already, so no link between them can matter.
     """
+    keys = pieces.select(*_SHARD, F.explode(F.array_distinct("keys")).alias("key")).groupBy(*_TREE)
+    spans = keys.agg(F.min("piece").alias("first"), F.max("piece").alias("last")).where("first < last")
     members = pieces.select("bucket", F.inline(F.arrays_zip("keys", "prints")).alias("key", "fingerprint"))
+    members = lookup(members, broadcast_if_few(checkpointed(spans)), _TREE, "inner")
     members = lookup(members, roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"])
     members = checkpointed(members.withColumn("root", F.coalesce("root", "fingerprint")))
-    sizes = members.groupBy("bucket", "root").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
-    outside = lookup(members, broadcast_if_few(checkpointed(largest)), ["bucket", "root"], "anti")
 
-    keys = pieces.select(*_SHARD, F.explode(F.array_distinct("keys")).alias("key")).groupBy("bucket", "key")
-    spans = keys.agg(F.min("piece").alias("first"), F.max("piece").alias("last")).where("first < last")
-    outside = lookup(outside, broadcast_if_few(checkpointed(spans)), ["bucket", "key"], "inner")
+    sizes = members.groupBy(*_TREE, "root").count()
+    largest = sizes.groupBy(*_TREE).agg(F.max(F.struct("count", "root"))["root"].alias("root"))
+    outside = lookup(members, broadcast_if_few(checkpointed(largest)), [*_TREE, "root"], "anti")
     blocks = _in_pieces(outside, block_size).groupBy(*_SHARD, "key", "first", "last")
     return blocks.agg(F.collect_list("fingerprint").alias("prints")).selectExpr(
         "bucket", "explode(sequence(first, last)) AS piece", "array_repeat(key, size(prints)) AS keys", "prints"
