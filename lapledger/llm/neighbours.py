@@ -27,11 +27,16 @@ MISS_CHANCE = 0.05
 # A list tells where the prefixes of this many bits begin.
 _LISTED_BITS = 13
 _QUERIES_AT_ONCE, _VECTORS_AT_ONCE, _ENTRIES_AT_ONCE = 64, 1_024, 1 << 18
+# With this many pairs of a shard and a block for each task, the tasks come out about even.
+_PAIRS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """More ``trees`` and larger shards mean fewer candidates for the same recall, and more memory per task."""
+    """More ``trees`` and larger shards mean fewer candidates for the same recall, and more memory per task.
+
+    A block holds ``block_queries`` queries, and in large searches up to ``shard_rows``.
+    """
 
     trees: int = 96
     shard_rows: int = 16_384
@@ -57,10 +62,11 @@ class PrefixForest:
         if k < 1 or not 0 <= miss_chance < 1:
             raise ValueError("k must be at least 1, and miss_chance at least 0 and below 1")
         asked, count = with_row_numbers(_usable(queries, self.dimension), ["vec_id"], "no")
-        asked = asked.selectExpr("vec_id", "embedding", f"int(no div {self.settings.block_queries}) AS block")
+        block_size = self.block_size(count)
+        asked = asked.selectExpr("vec_id", "embedding", f"int(no div {block_size}) AS block")
         asked = asked.withColumn("hashes", _hashes(self.dimension, self.settings))
         blocks = asked.withColumn("shard", _each(self.shards)).groupBy("shard", "block")
-        shards = self.rows.withColumn("block", _each(ceil(count / self.settings.block_queries)))
+        shards = self.rows.withColumn("block", _each(ceil(count / block_size)))
 
         def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
             return _search_shard(shard, block, k, miss_chance)
@@ -70,6 +76,15 @@ class PrefixForest:
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
+    def block_size(self, queries: int) -> int:
+        """How many of the ``queries`` travel together; their results do not depend on it.
+
+        The index is shuffled once per block, so blocks grow as soon as all tasks have enough work.
+        """
+        tasks = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        even_share = queries * self.shards // (_PAIRS_PER_TASK * tasks)
+        return max(self.settings.block_queries, min(even_share, self.settings.shard_rows))
+
     def recall(self, queries: DataFrame, k: int, miss_chance: float = MISS_CHANCE) -> DataFrame:
         """Per ``query_id``, the share of an exhaustive search's ``k`` best that ``search`` finds."""
         found = self.search(queries, k, miss_chance).select("query_id", "vec_id", F.lit(1).alias("found"))
