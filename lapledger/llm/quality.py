@@ -5,7 +5,7 @@ bit. A policy is only a mask over those bits, so trying another policy, or askin
 costs, never needs the texts again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -111,7 +111,7 @@ def _measurements(text: Column) -> Column:
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": F.when(F.size(words) > WINDOW_WORDS, let(_windows(words), _covered_words)).otherwise(0),
+            "n_repeat_words": F.when(F.size(words) > WINDOW_WORDS, _repeat_words(words)).otherwise(0),
             "n_lines": F.size(lines),
             "n_stutters": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
             "n_letters": F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")),
@@ -126,24 +126,40 @@ def _measurements(text: Column) -> Column:
     return let(words_of(text), lambda words: let(worded_lines, lambda lines: measure(words, lines)))
 
 
-def _windows(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS)))
+def _repeat_words(words: Column) -> Column:
+    """How many words lie in a window that occurs twice.
 
+    Spelling a window out costs several times as much as hashing it. So hashes rule out most windows,
+    and only the rest are compared as text.
+    """
 
-def _covered_words(windows: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting puts equal windows side by side."""
-
-    def repeated_starts(by_text: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            return (window.text == F.get(by_text, place - 1).text) | (window.text == F.get(by_text, place + 1).text)
+    def hashed(start: Column) -> Column:
+        return F.xxhash64(*(F.get(words, start + shift) for shift in range(WINDOW_WORDS)))
 
-        return F.sort_array(F.filter(by_text, has_twin).start)
+    def spelt_out(start: Column) -> Column:
+        return F.concat_ws(" ", F.slice(words, start + 1, WINDOW_WORDS))
 
     def covered(starts: Column) -> Column:
         gains = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(WINDOW_WORDS)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    by_text = F.sort_array(F.transform(windows, lambda text, start: F.struct(text.alias("text"), start.alias("start"))))
-    any_twice = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(any_twice, let(let(by_text, repeated_starts), covered)).otherwise(0)
+    def count(hashes: Column) -> Column:
+        repeated = _with_twin(_with_twin(all_starts, lambda start: F.get(hashes, start)), spelt_out)
+        any_twice = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(any_twice, let(F.sort_array(repeated), covered)).otherwise(0)
+
+    all_starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
+    return let(F.transform(all_starts, hashed), count)
+
+
+def _with_twin(starts: Column, key_of: Callable[[Column], Column]) -> Column:
+    """The ``starts`` whose key another one has too. Sorting puts equal keys side by side."""
+
+    def twins(by_key: Column) -> Column:
+        def has_twin(own: Column, place: Column) -> Column:
+            return (own.key == F.get(by_key, place - 1).key) | (own.key == F.get(by_key, place + 1).key)
+
+        return F.filter(by_key, has_twin).start
+
+    keyed = F.transform(starts, lambda start: F.struct(key_of(start).alias("key"), start.alias("start")))
+    return let(F.sort_array(keyed), twins)

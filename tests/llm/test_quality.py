@@ -1,6 +1,10 @@
 """The quality ledger, its policies and their ablations."""
 
+import random
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from lapledger.llm import quality, sql
 from lapledger.llm.queries import quality_rule_ablations, quality_verdicts
@@ -20,6 +24,19 @@ def test_measurements_of_a_text_worked_by_hand(spark):
     assert (row.n_lines, row.n_stutters, row.n_letters, row.n_capitals) == (4, 1, 19, 1)
 
 
+@pytest.mark.parametrize("window_hash", [F.xxhash64, lambda first, *others: F.length(first)], ids=["real", "colliding"])
+def test_repeated_windows_equal_brute_force_whatever_the_hash(spark, monkeypatch, window_hash):
+    monkeypatch.setattr(F, "xxhash64", window_hash)
+    draw = random.Random(1)
+    texts = [" ".join(draw.choices(["a", "b", "ab"], k=size)) for size in range(60)]
+    for row in quality.with_ledger(documents(spark, enumerate([*texts, "a a a a a a"]))).collect():
+        words = row.text.split()
+        windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+        counts = Counter(windows)
+        covered = {start + shift for start, own in enumerate(windows) if counts[own] > 1 for shift in range(5)}
+        assert row.n_repeat_words == len(covered), row.text
+
+
 def test_each_kind_of_junk_fails_its_own_rule(spark):
     words = prose(1, 60).split()
     # Deliberately spoilt texts, made up for the test.
