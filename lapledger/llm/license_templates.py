@@ -30,8 +30,10 @@ published by the Free Software Foundation, either version {version} of the Licen
 version."""
 
 _GNU_LICENSES = {
+    "GPL-1.0": ("GNU General Public License", "1"),
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
@@ -54,9 +56,12 @@ _WORDINGS = {
     "BSD-2-Clause": [*_named("BSD 2-Clause License"), _BSD],
     "BSD-3-Clause": [*_named("BSD 3-Clause License"), f"{_BSD} {_NO_ENDORSEMENT}", _NO_ENDORSEMENT],
     "Apache-2.0": [*_named("Apache License, Version 2.0"), _APACHE],
+    "PSF-2.0": _named("Python Software Foundation License, Version 2"),
+    "MPL-1.1": _named("Mozilla Public License, Version 1.1"),
     "MPL-2.0": [*_named("Mozilla Public License, Version 2.0"), _MOZILLA],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
-    "CC0-1.0": _named("CC0 1.0 Universal Public Domain Dedication"),
+    "CC0-1.0": _named("CC0 1.0 Universal", "CC0 1.0 Universal Public Domain Dedication"),
+    **{f"GFDL-{version}": _named(f"GNU Free Documentation License, Version {version}") for version in ("1.2", "1.3")},
     **{
         spdx_id: [*_named(f"{name}, version {version}"), _GNU.format(name=name, version=version)]
         for spdx_id, (name, version) in _GNU_LICENSES.items()

@@ -18,7 +18,7 @@ MIN_SIMILARITY = 0.5
 UNRECOGNISED = "NOASSERTION"
 
 # A passage is worth comparing if it holds one of these, in lower case.
-CUES = ("licens", "licenc", "copyright", "rights reserved", "permission", "redistribut", "public domain", "cc by")
+CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "public domain", "cc by", "cc0 1")
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/]*|\.(txt|md|rst|lesser))?$"
 # A line with nothing but comment marks, and the end of a sentence or line.
@@ -31,8 +31,9 @@ def scan_licenses(
     """The rows of ``path`` and ``text``, without the text, with ``license``, ``similarity`` and ``license_path``.
 
     ``license_path`` is the file that states the licence, and ``inherited`` tells whether that is
-    another one. Notices are found anywhere in a text. The most similar template wins, the first by
-    name on a tie, but "all rights reserved" yields to any licence in the same file or directory.
+    another one. Notices are found anywhere in a text. The most similar template wins. A tie goes to
+    the earlier paragraph, since the notices of bundled code follow a project's own, and then to the
+    first name. "All rights reserved" yields to any licence in the same file or directory.
     A licence file like no template gives ``NOASSERTION`` and still hides those further up. All four
     columns are null if nothing applies. A null text has no notice, and a null path no ancestors.
     """
@@ -76,7 +77,7 @@ def _passages(text: Column, is_license_file: Column) -> Column:
 
 def _stated_licenses(rows: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float) -> DataFrame:
     """What files say themselves, as a struct ``own`` of which the lowest is the best."""
-    passages = rows.select("file", "directory", "is_license_file", F.explode("passages").alias("passage"))
+    passages = rows.select("file", "directory", "is_license_file", F.posexplode("passages").alias("place", "passage"))
     passages = passages.withColumn("digest", F.unhex(F.md5("passage")))
     # A header that a million files share is compared once.
     scores = _similarities(passages.select("digest", "passage").dropDuplicates(["digest"]), templates)
@@ -87,7 +88,8 @@ def _stated_licenses(rows: DataFrame, templates: Mapping[str, Sequence[str]], mi
     unknown = F.when(F.col("is_license_file"), unknown)
     matched = lookup(passages.drop("passage"), matches, ["digest"]).withColumn("match", F.coalesce("match", unknown))
     by_file = matched.dropna(subset="match").groupBy("file", "directory", "is_license_file")
-    return by_file.agg(F.min(F.col("match").withField("path", F.col("file.path"))).alias("own"))
+    best = F.min_by("match", F.struct("match.weakness", "match.distance", "place"))
+    return by_file.agg(best.withField("path", F.col("file.path")).alias("own"))
 
 
 def _similarities(passages: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -3,7 +3,7 @@
 import math
 import re
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +37,9 @@ def test_other_wordings_and_texts_that_only_mention_licences(spark):
     expected = {
         f"{prose(2, 9000)}\n# Distributed under the MIT licence": "MIT",
         "Available under the GNU General Public License v2.0": "GPL-2.0",
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\nStatement of Purpose": "CC0-1.0",
+        "GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991": "LGPL-2.0",
+        "MOZILLA PUBLIC LICENSE\nVersion 1.1": "MPL-1.1",
         "You need a driving license to rent a car.": None,
         "See the license.": None,
         "Ask for permission before you enter.": None,
@@ -45,6 +48,13 @@ def test_other_wordings_and_texts_that_only_mention_licences(spark):
     assert [row.license for row in sorted(rows)] == list(expected.values())
 
 
+def test_a_project_s_own_licence_wins_a_tie_with_that_of_bundled_code(spark):
+    titles = {name: TEMPLATES[name][0] for name in ("Apache-2.0", "BSD-3-Clause", "MIT")}
+    rows = [(own, f"{titles[own]}\n\nBundled code:\n\n{titles[other]}") for own, other in permutations(titles, 2)]
+    found = scan_licenses(documents(spark, rows, FILES)).collect()
+    assert len(found) == len(rows) and all(row.license == row.path for row in found)
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     templates = {"A": ["license one one for all"], "B": ["license two for some"], "C": ["three"]}
     text = "license one for all all of us"
