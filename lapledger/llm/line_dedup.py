@@ -1,7 +1,7 @@
 """Removing later copies of repeated runs of lines, by a suffix array over line ids.
 
-Judging whole runs removes a footer or a pasted passage together with its short lines, while the
-same short lines stay wherever they stand by themselves.
+A run of any length goes, from a one-word footer to a pasted passage. Callers who want short lines
+to stay where they stand by themselves, such as the braces of source code, can set a least size.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +12,7 @@ from lapledger.llm.prefix_doubling import common_prefixes, longest_earlier_match
 from lapledger.operators.joins import lookup, salted_lookup
 from lapledger.sources.folders import checkpointed
 
-MIN_LINES, MIN_CHARS = 1, 50
+MIN_LINES, MIN_CHARS = 1, 0
 
 _BLANKS = " \t\x0b\x0c\r"
 _DIGEST = ["digest_high", "digest_low"]
@@ -22,9 +22,9 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES, min_
     """Delete from ``text`` each maximal run of lines that also starts earlier, and list the ``removed_runs``.
 
     Earlier means in an earlier document or higher up in the same one. A run must have ``min_lines``
-    lines and ``min_chars`` characters. Lines are compared by 128-bit hashes, without the blanks
-    around them. Blank lines are skipped, and go only from inside a run. Runs never cross documents,
-    are judged on the input and may overlap; each has its ``first_line`` and ``last_line``, from 0.
+    lines and ``min_chars`` characters, which by default every run has. Lines are compared by 128-bit hashes,
+    without the blanks around them. Blank lines are skipped, and go only from inside a run. Runs never cross
+    documents, are judged on the input and may overlap; each has its ``first_line`` and ``last_line``, from 0.
     The first occurrence of a line always stays. A null text stays null, and a whole copy becomes empty.
     """
     rows = keyed(documents)

@@ -54,6 +54,14 @@ def test_each_stage_by_itself_on_odd_rows(spark, name, expected):
     assert Counter(row.doc_id for row in kept.collect()) == expected
 
 
+def test_a_short_footer_stays_only_in_the_first_document(spark):
+    texts = [f"{prose(no, 12)}\nThanks for reading!" for no in range(30)]
+    table = documents(spark, [(no, text, "en", "a", len(text)) for no, text in enumerate(texts)], SCHEMA)
+    kept = sorted(corpus_pipeline.drop_repeated_lines(spark, table, "unused").collect())
+    expected = [texts[0], *(prose(no, 12) for no in range(1, 30))]
+    assert [(row.text, row.n_chars) for row in kept] == [(text, len(text)) for text in expected]
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     documents(spark, [], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
