@@ -4,9 +4,12 @@ Notices and licence files are compared with templates by the cosine of sparse TF
 without a notice of its own inherits from the licence file in its nearest ancestor directory.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+import re
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapledger.llm.corpus import let, packed, text_or_empty, unpacked
@@ -17,8 +20,11 @@ from lapledger.sources.folders import checkpointed
 MIN_SIMILARITY = 0.5
 UNRECOGNISED = "NOASSERTION"
 
-# A passage is worth comparing if it holds one of these, in lower case.
-CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "public domain", "cc by", "cc0 1")
+# Cosines are rounded to nine places, so their bounds leave this much room.
+_ROUNDING = 1e-8
+# English words by how common they are, from 1 up.
+_COMMON_WORDS = "if you at from or are this not on by be with was as it for that is a in to and of the".split()
+_COMMONNESS = {word: rank for rank, word in enumerate(_COMMON_WORDS, 1)}
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/]*|\.(txt|md|rst|lesser))?$"
 # A line with nothing but comment marks, and the end of a sentence or line.
@@ -36,20 +42,23 @@ def scan_licenses(
     first name. "All rights reserved" yields to any licence in the same file or directory.
     A licence file like no template gives ``NOASSERTION`` and still hides those further up. All four
     columns are null if nothing applies. A null text has no notice, and a null path no ancestors.
+    Outside licence files an abbreviation by itself is no notice, since "MIT" is a German word too.
     """
+    index = checkpointed(_inverted_index(files.sparkSession, templates))
+    screen = _Screen(index.collect(), templates, min_similarity)
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     rows = packed(
         files,
         path=F.col("path"),
         variant=F.xxhash64("path", "text"),
         is_license_file=is_license_file,
-        passages=let(F.lower(text_or_empty()), lambda text: _passages(text, is_license_file)),
+        passages=let(F.lower(text_or_empty()), lambda text: _passages(text, is_license_file, screen)),
     )
     directory = F.regexp_replace(F.regexp_replace(F.concat(F.lit("/"), "path"), "/+", "/"), "/[^/]*$", "")
     rows = rows.withColumns({"row": F.col("row").dropFields("text"), "file": F.struct("path", "variant")})
     rows = checkpointed(rows.withColumn("directory", directory))
 
-    stated = checkpointed(_stated_licenses(rows, templates, min_similarity))
+    stated = checkpointed(_stated_licenses(rows, index, len(templates), min_similarity))
     inherited = _nearest_above(rows.select("directory").dropna().distinct(), stated.where("is_license_file"))
     rows = salted_lookup(rows.drop("passages"), inherited, ["directory"], "left", "variant")
     rows = lookup(rows, stated.select("file", "own"), ["file"]).withColumn("found", F.coalesce("own", "above"))
@@ -62,25 +71,107 @@ def scan_licenses(
     )
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """The paragraphs and sentences with a cue, and the whole: a licence file's text, or those sentences."""
+class _Screen:
+    """Rules out, before any shuffle, the passages whose cosine with every template is too low.
+
+    Abbreviations of up to three letters are ordinary words too. They count as template terms only
+    beside a distinctive one: a long word, a number, or the opening of a title such as "cc by".
+    """
+
+    def __init__(self, index: Sequence[Row], templates: Mapping[str, Sequence[str]], min_similarity: float):
+        self._least_square = max(min_similarity - _ROUNDING, 0) ** 2
+        # Inverse document frequencies, as shares of that of a term of no template.
+        self._rarity = {row.term: math.log(1 + len(templates) / row.licenses, 1 + len(templates)) for row in index}
+
+        wordings = [text for texts in templates.values() for text in texts]
+        in_mixed_case = " ".join(text for text in wordings if not text.isupper())
+        abbreviations = {word.lower() for word in re.findall(r"\b[A-Z]{2,3}\b", in_mixed_case)}
+        self._abbreviated = {term for term in self._rarity if abbreviations.intersection(term.split())}
+        titles = self._abbreviated & {" ".join(re.findall(r"[^\W_]+", text.lower())[:2]) for text in wordings}
+        words = (term for term in self._rarity if " " not in term)
+        self._distinctive = titles | {word for word in words if len(word) > 4 or not word.isalpha()}
+
+        cues = {max(term.split(), key=len) for term in self._distinctive}
+        self._cues = cues | _further_cues(index, cues | abbreviations, self._least_square)
+
+    def has_cue(self, words: Column) -> Column:
+        """Whether one of ``words`` is a cue. If none is, no part of their text can match."""
+        return F.arrays_overlap(words, _constant(self._cues))
+
+    def may_match(self, passage: Column) -> Column:
+        """Whether ``passage`` holds a cue word, and enough of its weight lies on template terms.
+
+        A cosine is at most the length of that part of the passage's unit vector.
+        """
+        rarity = F.map_from_arrays(_constant(self._rarity), _constant(self._rarity.values()).cast("array<double>"))
+
+        def unambiguous(known: Column) -> Column:
+            plain = F.array_except(known, _constant(self._abbreviated))
+            return F.when(F.arrays_overlap(known, _constant(self._distinctive)), known).otherwise(plain)
+
+        def is_familiar(terms: Column) -> Column:
+            def add_square(total: Column, term: Column) -> Column:
+                return total + ((1 + F.log(F.size(terms) - F.size(F.array_remove(terms, term)))) * rarity[term]) ** 2
+
+            def weigh_enough(known: Column) -> Column:
+                squares, least_others = F.aggregate(known, F.lit(0.0), add_square), F.size(F.array_except(terms, known))
+                return squares * (1 - self._least_square) >= least_others * self._least_square
+
+            return let(let(F.array_intersect(F.map_keys(rarity), terms), unambiguous), weigh_enough)
+
+        def has_chance(words: Column) -> Column:
+            return self.has_cue(words) & let(_terms(words), is_familiar)
+
+        return let(_words(passage), has_chance)
 
-    def has_cue(passage: Column) -> Column:
-        return F.exists(F.lit(list(CUES)), lambda cue: passage.contains(cue))
+
+def _constant(values: Iterable[object]) -> Column:
+    """An array as one literal; ``lit`` would make a call to the JVM for each element."""
+    return F.array_remove(F.split(F.lit(",".join(map(str, values))), ","), "")
+
+
+def _further_cues(index: Sequence[Row], covered: set[str], least_square: float) -> set[str]:
+    """The words to add to ``covered`` until no wording can be matched without one of either.
+
+    The squared weights of a wording's other terms then sum to less than ``least_square``, and that
+    sum bounds the squared cosine of a passage which shares only those terms.
+    """
+    squares, cues = defaultdict(dict), set(covered)
+    for row in index:
+        for posting in row.postings:
+            squares[posting.license, posting.wording][row.term] = posting.share**2
+
+    for _, own in sorted(squares.items()):
+        while left := {term: own[term] for term in sorted(own) if cues.isdisjoint(term.split())}:
+            if math.fsum(left.values()) < least_square:
+                break
+            weights = Counter()
+            for term, square in left.items():
+                weights.update(dict.fromkeys(term.split(), square))
+            # Any choice is right; a common word would only let more passages through.
+            cues.add(max(weights, key=lambda word: (-_COMMONNESS.get(word, 0), weights[word] * len(word))))
+    return cues - covered
+
+
+def _passages(text: Column, is_license_file: Column, screen: _Screen) -> Column:
+    """The paragraphs and sentences that may match, and the whole: a licence file's text, or those sentences."""
+
+    def parts(separator: str) -> Column:
+        return F.filter(F.split(text, separator), screen.may_match)
 
     def with_whole(sentences: Column) -> Column:
-        whole = F.when(is_license_file, text).otherwise(F.array_join(sentences, " "))
-        return F.array_distinct(F.concat(F.array(whole), F.filter(F.split(text, _PARAGRAPH_BREAK), has_cue), sentences))
+        whole = F.when(is_license_file, text).when(F.size(sentences) > 0, F.array_join(sentences, " "))
+        return F.array_distinct(F.array_compact(F.concat(F.array(whole), parts(_PARAGRAPH_BREAK), sentences)))
 
-    return F.when(is_license_file | has_cue(text), let(F.filter(F.split(text, _SENTENCE_BREAK), has_cue), with_whole))
+    return F.when(is_license_file | screen.has_cue(_words(text)), let(parts(_SENTENCE_BREAK), with_whole))
 
 
-def _stated_licenses(rows: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float) -> DataFrame:
+def _stated_licenses(rows: DataFrame, index: DataFrame, all_licenses: int, min_similarity: float) -> DataFrame:
     """What files say themselves, as a struct ``own`` of which the lowest is the best."""
     passages = rows.select("file", "directory", "is_license_file", F.posexplode("passages").alias("place", "passage"))
     passages = passages.withColumn("digest", F.unhex(F.md5("passage")))
     # A header that a million files share is compared once.
-    scores = _similarities(passages.select("digest", "passage").dropDuplicates(["digest"]), templates)
+    scores = _similarities(passages.select("digest", "passage").dropDuplicates(["digest"]), index, all_licenses)
     match = F.struct((F.col("license") == RESERVED).cast("int").alias("weakness"), "distance", "license")
     matches = scores.where(F.col("distance") <= -min_similarity).groupBy("digest").agg(F.min(match).alias("match"))
 
@@ -92,14 +183,13 @@ def _stated_licenses(rows: DataFrame, templates: Mapping[str, Sequence[str]], mi
     return by_file.agg(best.withField("path", F.col("file.path")).alias("own"))
 
 
-def _similarities(passages: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+def _similarities(passages: DataFrame, index: DataFrame, all_licenses: int) -> DataFrame:
     """``distance``, the negated cosine, between each passage and each template with which it shares a term.
 
     A term weighs by how few licences use it, so a file's result does not depend on the other files.
     """
-    index = F.broadcast(_inverted_index(passages.sparkSession, templates))
-    vectors = _term_frequencies(passages, ["digest"]).join(index, "term", "left")
-    products = _with_unit_weights(vectors, ["digest"], len(templates)).select("digest", "weight", F.inline("postings"))
+    vectors = _term_frequencies(passages, ["digest"]).join(F.broadcast(index), "term", "left")
+    products = _with_unit_weights(vectors, ["digest"], all_licenses).select("digest", "weight", F.inline("postings"))
     return products.groupBy("digest", "license", "wording").agg(F.expr("-round(sum(weight * share), 9) AS distance"))
 
 
@@ -116,16 +206,22 @@ def _inverted_index(spark: SparkSession, templates: Mapping[str, Sequence[str]])
     return _with_unit_weights(terms, ["license", "wording"], len(templates)).groupBy("term", "licenses").agg(postings)
 
 
-def _term_frequencies(passages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Terms are words and pairs of neighbouring words. "2" and "2.0", or "v3" and "version 3", are alike."""
-    spelt_alike = F.regexp_replace(F.replace("passage", F.lit("licenc"), F.lit("licens")), r"(?<=\d)\.0\b", "")
-    spelt_alike = F.regexp_replace(spelt_alike, r"\bv\.? ?(?=\d)", "version ")
-    words = F.regexp_extract_all(spelt_alike, F.lit(r"\d++(?:\.\d++)?|\p{L}[\p{L}\d]*+"), 0)
+def _words(text: Column) -> Column:
+    """The words of a text in lower case. "2" and "2.0", or "v3" and "version 3", are alike."""
+    # Patterns that start with a literal are searched much faster.
+    spelt_alike = F.regexp_replace(F.replace(text, F.lit("licenc"), F.lit("licens")), r"\.0(?<=\d\.0)\b", "")
+    spelt_alike = F.regexp_replace(spelt_alike, r"v(?<=\bv)\.? ?(?=\d)", "version ")
+    return F.regexp_extract_all(spelt_alike, F.lit(r"\d++(?:\.\d++)?|\p{L}[\p{L}\d]*+"), 0)
 
-    def with_pairs(words: Column) -> Column:
-        return F.concat(words, F.transform(words, lambda word, no: F.concat(word, F.lit(" "), F.get(words, no + 1))))
 
-    terms = passages.select(*keys, F.explode(let(words, with_pairs)).alias("term")).dropna(subset="term")
+def _terms(words: Column) -> Column:
+    """Terms are words and pairs of neighbouring words."""
+    pairs = F.transform(words, lambda word, no: F.concat(word, F.lit(" "), F.get(words, no + 1)))
+    return F.concat(words, F.array_compact(pairs))
+
+
+def _term_frequencies(passages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    terms = passages.select(*keys, F.explode(let(_words(F.col("passage")), _terms)).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("frequency"))
 
 

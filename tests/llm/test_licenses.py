@@ -1,6 +1,7 @@
 """Recognising licences and handing them down a file tree. All files are made up for the tests."""
 
 import math
+import random
 import re
 from collections import Counter
 from itertools import pairwise, permutations
@@ -48,6 +49,46 @@ def test_other_wordings_and_texts_that_only_mention_licences(spark):
     assert [row.license for row in sorted(rows)] == list(expected.values())
 
 
+def test_notices_that_never_say_licence_and_words_that_only_look_like_one(spark):
+    expected = {
+        "CC-BY-NC 4.0": "CC-BY-NC-4.0",
+        "cc-by-sa": "CC-BY-SA-4.0",
+        "Creative Commons Attribution-NonCommercial 4.0 International": "CC-BY-NC-4.0",
+        "Mit.": "ISC",
+        "DER!! MIT!! UND!!": "ISC",
+        "The by nd.": "ISC",
+    }
+    rows = [("LICENSE", "ISC License"), *((line, f"{prose(3, 90)}\n{line}\n{prose(4, 90)}") for line in expected)]
+    found = scan_licenses(documents(spark, rows, FILES)).select("path", "license").collect()
+    assert dict(found) == {"LICENSE": "ISC", **expected}
+
+
+@pytest.mark.parametrize("min_similarity", [0.2, 0.5, 1.0])
+def test_every_passage_that_is_similar_enough_to_a_caller_s_template_is_found(spark, min_similarity):
+    templates = {"A": ["do as you like with it"], "B": ["buy me a beer if you like"], "C": ["strictly internal use"]}
+    wordings, draw = [own for (own,) in templates.values()], random.Random(7)
+    words = " ".join([*wordings, prose(5, 4)]).split()
+    texts = [*wordings, *(" ".join(draw.choices(words, k=draw.randint(1, 6))) for _ in range(200))]
+    texts += [" ".join(words[start : start + size]) for start in range(len(words)) for size in range(1, 9)]
+
+    def terms(text):
+        return text.split() + list(map(" ".join, pairwise(text.split())))
+
+    def unit_vector(text):
+        users = Counter(term for own in wordings for term in set(terms(own)))
+        counts = Counter(terms(text))
+        vector = {term: (1 + math.log(n)) * math.log(1 + 3 / (users[term] or 1)) for term, n in counts.items()}
+        return {term: weight / math.hypot(*vector.values()) for term, weight in vector.items()}
+
+    def cosine(text, own):
+        return round(sum(weight * unit_vector(own).get(term, 0) for term, weight in unit_vector(text).items()), 9)
+
+    best = {text: max(cosine(text, own) for own in wordings) for text in texts}
+    scan = scan_licenses(documents(spark, [(text, text) for text in best], FILES), templates, min_similarity)
+    found = dict(scan.dropna(subset="license").select("path", "similarity").collect())
+    assert found == pytest.approx({text: value for text, value in best.items() if value >= min_similarity})
+
+
 def test_a_project_s_own_licence_wins_a_tie_with_that_of_bundled_code(spark):
     titles = {name: TEMPLATES[name][0] for name in ("Apache-2.0", "BSD-3-Clause", "MIT")}
     rows = [(own, f"{titles[own]}\n\nBundled code:\n\n{titles[other]}") for own, other in permutations(titles, 2)]
