@@ -16,6 +16,9 @@ from lapledger.sources.folders import checkpointed
 # This many keys of a few numbers each take about as much room as Spark broadcasts by itself.
 MAX_BROADCAST_KEYS = 200_000
 
+# More keys than that are broadcast as a Bloom filter of at most this many 64-bit words.
+FILTER_WORDS = 400_000
+
 _EXTRA_KEY = "_extra_key"
 
 
@@ -78,3 +81,36 @@ def broadcast_if_few(keys: DataFrame, most: int = MAX_BROADCAST_KEYS) -> DataFra
 def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct keys of ``rows``, computed once and ready to filter large tables by."""
     return broadcast_if_few(checkpointed(rows.select(*keys).distinct()))
+
+
+class SparseTable:
+    """A table with one row per ``key``, computed once, for lookups in which most rows find no match.
+
+    Up to ``most`` rows are broadcast. Beyond that a Bloom filter of bounded size is, and only the rows
+    that pass it are shuffled for the exact join. The key must have the same type on both sides.
+    """
+
+    def __init__(self, table: DataFrame, key: str, most: int = MAX_BROADCAST_KEYS):
+        self._table, self._key, self._filter = checkpointed(table), key, None
+        self._word = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)).alias("_word")
+        self._bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64({key}, {no}) & 63))" for no in range(3)))
+        if self._table.count() > most:
+            self._filter = checkpointed(self._table.groupBy(self._word).agg(F.bit_or(self._bits).alias("_bits")))
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """All ``rows`` that have a match and maybe some more, found without a shuffle."""
+        return self.lookup(rows, "semi") if self._filter is None else self._screened(rows, passed=True)
+
+    def lookup(self, rows: DataFrame, how: str, skew: Skew | None = None) -> DataFrame:
+        """The same rows as the function ``lookup`` gives. A ``left`` or ``anti`` join may read ``rows`` twice."""
+        if self._filter is None:
+            return lookup(rows, F.broadcast(self._table), [self._key], how, EVEN)
+        joined = lookup(self._screened(rows, passed=True), self._table, [self._key], how, skew)
+        if how in ("inner", "semi"):
+            return joined
+        return joined.unionByName(self._screened(rows, passed=False), allowMissingColumns=True)
+
+    def _screened(self, rows: DataFrame, passed: bool) -> DataFrame:
+        marked = rows.select("*", self._word).join(F.broadcast(self._filter), "_word", "left")
+        passes = F.col("_bits").bitwiseAND(self._bits).eqNullSafe(self._bits)
+        return marked.where(passes if passed else ~passes).drop("_word", "_bits")

@@ -5,13 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.operators.joins import MAX_BROADCAST_KEYS, key_set, lookup, lookup_large
+from lapledger.operators.joins import MAX_BROADCAST_KEYS, SparseTable
 from lapledger.operators.skew import EVEN, Skew, measure_skew
 from lapledger.plans.common import FIRST_LOAD_END, recorded_before
 from lapledger.plans.drivers.steps import (
     EARLIER_FINISHES,
     FEATURE_COLUMNS,
-    GAP_CODES,
     ID_COLUMNS,
     JOINED_COLUMNS,
     add_form,
@@ -31,8 +30,9 @@ _BY_RACE = ("races", "driver_standings", "constructor_standings", "pit_stops")
 
 
 def feature_store(spark: SparkSession, out_dir: str | None) -> KeyedTable:
-    """The driver feature table that takes merges."""
-    return KeyedTable(spark, join_path(output_folder(spark, out_dir), "driver_features_current"), ["result_id"])
+    """The driver feature table that takes merges. They find its rows by race and driver, never by key."""
+    path = join_path(output_folder(spark, out_dir), "driver_features_current")
+    return KeyedTable(spark, path, ["result_id"], bucketed=False)
 
 
 def build_features(store: KeyedTable, raw: RawTables) -> int:
@@ -52,17 +52,18 @@ def merge_results(store: KeyedTable, delivery: RawTables) -> DataFrame:
     all_ids = stored.select(*ID_COLUMNS).union(delivery.results.select(*ID_COLUMNS))
     by_race, by_driver = (measure_skew(all_ids, [key], "result_id") for key in ("race_id", "driver_id"))
 
-    delivery, races = _narrowed_to_its_races(delivery)
-    same_races = lookup(stored, races, ["race_id"], "semi", by_race)
-    delivered = _timed_results(delivery).select(*JOINED_COLUMNS, "timed_duration").fillna(GAP_CODES)
-    new = checkpointed(delivered.join(same_races, "result_id", "anti"))
-
-    drivers = key_set(new, ["driver_id"])
-    same_drivers = lookup(stored, drivers, ["driver_id"], "semi", by_driver)
-    careers = add_form(new.unionByName(same_drivers, allowMissingColumns=True), by_driver)
-    untimed_rivals = lookup(same_races.where(F.isnull("timed_duration")), drivers, ["driver_id"], "anti", by_driver)
-    whole_races = new.unionByName(same_races, allowMissingColumns=True)
-    repaired = _renew_durations(careers.unionByName(untimed_rivals), whole_races, by_race)
+    races = _sparse(delivery.results.select("race_id").distinct())
+    delivery = delivery.replacing(**{name: races.candidates(delivery.read(name)) for name in _BY_RACE})
+    same_races = races.lookup(stored, "semi", by_race)
+    held = _sparse(same_races.select("result_id").join(delivery.results, "result_id", "semi"))
+    unseen = held.lookup(_timed_results(delivery), "anti", EVEN)
+    new = checkpointed(impute(unseen, delivery).select(*JOINED_COLUMNS, "timed_duration"))
+
+    drivers, means = _sparse(new.select("driver_id").distinct()), _sparse(_shifted_means(new, same_races))
+    careers = new.unionByName(drivers.lookup(stored, "semi", by_driver), allowMissingColumns=True)
+    untimed_rivals = drivers.lookup(same_races.where(F.isnull("timed_duration")), "anti", by_driver)
+    careers, untimed_rivals = (_renew_durations(rows, means, by_race) for rows in (careers, untimed_rivals))
+    repaired = add_form(careers, by_driver).unionByName(untimed_rivals)
     changed = repaired.where(~F.struct(*_REPAIRABLE).eqNullSafe(F.col("before")))
     return store.upsert(changed.select(*_STORED_COLUMNS))
 
@@ -79,29 +80,30 @@ def driver_features_late_merge(
         build_features(store, raw.replacing(results=raw.results.where(recorded_before(first_load_end))))
     merge_results(store, raw.replacing(results=raw.results.where(~recorded_before(first_load_end))))
 
-    first_load = store.read(version=0).select("result_id", F.struct(*_REPAIRABLE).alias("before"))
     unchanged = F.struct(*_REPAIRABLE) == F.col("before")
     change_kind = F.when(F.isnull("before"), "inserted").when(unchanged, "kept").otherwise("updated")
-    return lookup_large(store.read(), first_load, ["result_id"], "left", EVEN).select(
+    return store.read_beside(0, _REPAIRABLE, "before").select(
         "result_id", "driver_id", "race_date", "finish_position", *_REPAIRABLE, change_kind.alias("change_kind")
     )
 
 
-def _narrowed_to_its_races(delivery: RawTables) -> tuple[RawTables, DataFrame]:
-    """The delivery and the ids of its races. If those are few, only their standings and stops get shuffled."""
-    races = checkpointed(delivery.results.select("race_id").distinct())
-    if races.count() > MAX_BROADCAST_KEYS:
-        return delivery, races
-    few = F.broadcast(races)
-    return delivery.replacing(**{name: delivery.read(name).join(few, "race_id", "semi") for name in _BY_RACE}), few
+def _sparse(table: DataFrame) -> SparseTable:
+    """A delivery touches a small part of the store, and only that part is to be shuffled."""
+    return SparseTable(table, table.columns[0], MAX_BROADCAST_KEYS)
 
 
 def _timed_results(raw: RawTables) -> DataFrame:
     return ranked_results(raw, with_pit_stops=True).withColumn("timed_duration", F.col("race_duration"))
 
 
-def _renew_durations(rows: DataFrame, whole_races: DataFrame, skew: Skew) -> DataFrame:
-    """Give the untimed ``rows`` the mean of their race, if it is among ``whole_races``."""
-    means = whole_races.groupBy("race_id").agg(F.avg("timed_duration").alias("mean_duration"))
+def _shifted_means(new: DataFrame, same_races: DataFrame) -> DataFrame:
+    """The mean duration of the races that have stored rows. In all others, the new rows are the whole race."""
+    whole_races = new.unionByName(same_races.withColumn("stored", F.lit(True)), allowMissingColumns=True)
+    measures = (F.avg("timed_duration").alias("mean_duration"), F.bool_or("stored").alias("stored"))
+    return whole_races.groupBy("race_id").agg(*measures).where("stored").drop("stored")
+
+
+def _renew_durations(rows: DataFrame, means: SparseTable, skew: Skew) -> DataFrame:
+    """Give the untimed ``rows`` the mean of their race, if it is among ``means``."""
     duration = F.coalesce("timed_duration", "mean_duration", "race_duration")
-    return lookup(rows, means, ["race_id"], "left", skew).withColumn("race_duration", duration)
+    return means.lookup(rows, "left", skew).withColumn("race_duration", duration)

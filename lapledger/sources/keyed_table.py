@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapledger.errors import InputError
-from lapledger.operators.joins import broadcast_if_few, lookup
+from lapledger.operators.joins import broadcast_if_few, lookup, lookup_large
 from lapledger.operators.skew import EVEN
 from lapledger.sources.folders import create_marker, join_path, matching_paths
 from lapledger.sources.tables import read_table
@@ -43,13 +43,24 @@ class _Part(NamedTuple):
 
 
 class KeyedTable:
-    """The table in folder ``path``, with one row per value of the non-null ``keys``."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_open_changes: int = MAX_OPEN_CHANGES):
+    """The table in folder ``path``, with one row per value of the non-null ``keys``.
+
+    One that is not looked up by key need not be ``bucketed``, which saves a shuffle of each full copy.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        max_open_changes: int = MAX_OPEN_CHANGES,
+        bucketed: bool = True,
+    ):
         self.spark = spark
         self.path = str(path)
         self.keys = list(keys)
         self._max_open_changes = max_open_changes
+        self._bucketed = bucketed
         self._schema = None
 
     def version(self) -> int:
@@ -83,6 +94,22 @@ class KeyedTable:
         untouched = lookup(load(base), latest.select(*self.keys), self.keys, "anti", EVEN)
         return latest.select(*self._schema.names).unionByName(untouched)
 
+    def read_beside(self, version: int, columns: Sequence[str], name: str) -> DataFrame:
+        """The latest rows, with a struct ``name`` of their ``columns`` as of ``version``; null if they are newer."""
+        earlier, live, before = self._live_parts(version), self._live_parts(), F.struct(*columns).alias(name)
+        old = self.read(version)
+        if live == earlier:
+            return old.select("*", before)
+        if live[: len(earlier)] != earlier:
+            return lookup_large(self.read(), old.select(*self.keys, before), self.keys, "left", EVEN)
+        # Only upserts have come since, so one join both applies them and sets them beside the old rows.
+        values = [column for column in old.columns if column not in self.keys]
+        changes = self._latest_of(live[len(earlier) :], self._load).withColumn("_changed", F.lit(True))
+        changes = changes.withColumnsRenamed({column: f"_new_{column}" for column in values})
+        latest = {own: F.when(F.col("_changed"), F.col(f"_new_{own}")).otherwise(F.col(own)) for own in values}
+        both = old.withColumn("_known", F.lit(True)).join(changes.hint("merge"), self.keys, "full")
+        return both.withColumns({**latest, name: F.when(F.col("_known"), before)}).select(*old.columns, name)
+
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table and return the new version."""
         return self._store(self.version() + 1, _FULL, rows).version
@@ -146,7 +173,7 @@ class KeyedTable:
 
     def _store(self, version: int, kind: str, rows: DataFrame) -> _Part:
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_BUCKET
-        part = _Part(version, kind, 1 if kind == _CHANGES else max(buckets, 1))
+        part = _Part(version, kind, 1 if kind == _CHANGES or not self._bucketed else max(buckets, 1))
         folder = self._folder(part)
         _log.info("writing %s", folder)
         if part.buckets == 1:
