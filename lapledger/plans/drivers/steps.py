@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.numbers import flag
 from lapledger.operators.groups import fill_with_group_mean
+from lapledger.operators.joins import fits_broadcast, lookup_large
 from lapledger.operators.ordering import with_lags
 from lapledger.operators.partitioning import co_partition, local_keys
 from lapledger.operators.skew import Skew
@@ -69,6 +70,7 @@ GAP_CODES = {
 }
 
 _RACE_COLUMNS = ("race_id", "race_name", "race_year", "race_round", "race_date")
+_ENTRANT = ("driver_id", "constructor_id")
 
 
 def ranked_results(raw: RawTables, with_pit_stops: bool = False) -> DataFrame:
@@ -103,6 +105,18 @@ def join_results(raw: RawTables) -> DataFrame:
     return ranked_results(raw, with_pit_stops=True).select(*JOINED_COLUMNS)
 
 
+def results_by_race(raw: RawTables) -> DataFrame:
+    """The joined table plus all else that takes a shuffle by race: its name, its round and ``filled_duration``."""
+    rows = ranked_results(raw, with_pit_stops=True).withColumn("filled_duration", F.col("race_duration"))
+    filled = fill_with_group_mean(rows, local_keys(rows, RACE), "filled_duration", race_skew(rows, raw))
+    return filled.select(*JOINED_COLUMNS, "race_name", "race_round", "filled_duration")
+
+
+def with_gaps_filled(by_race: DataFrame) -> DataFrame:
+    """What ``impute`` gives, but from ``results_by_race`` and so without a shuffle."""
+    return by_race.fillna(GAP_CODES).withColumn("race_duration", F.col("filled_duration"))
+
+
 def distinct_standings(standings: DataFrame, keys: tuple[str, ...], names: tuple[str, ...]) -> DataFrame:
     """One row per key, with position, points and wins under ``names``.
 
@@ -141,9 +155,16 @@ def imputed_results(raw: RawTables) -> DataFrame:
 
 
 def add_names(imputed: DataFrame, raw: RawTables) -> DataFrame:
-    """The readable table: names in place of driver and constructor ids."""
-    rows = with_race(imputed, raw, "race_name", "race_round", how="left")
-    return with_entrant_names(rows, raw).select(*READABLE_COLUMNS)
+    """The readable table from stored rows: names in place of driver and constructor ids.
+
+    Names that are too many to broadcast are first put beside the pairs of driver and constructor
+    that occur, so that the wide rows are shuffled once for both.
+    """
+    rows = imputed if "race_name" in imputed.columns else with_race(imputed, raw, "race_name", "race_round", how="left")
+    if fits_broadcast(raw.drivers) or fits_broadcast(raw.constructors):
+        return with_entrant_names(rows, raw).select(*READABLE_COLUMNS)
+    entrants = with_entrant_names(imputed.select(*_ENTRANT).distinct(), raw)
+    return lookup_large(rows, entrants, _ENTRANT, "left", raw.result_skew(*_ENTRANT)).select(*READABLE_COLUMNS)
 
 
 def readable_results(raw: RawTables) -> DataFrame:

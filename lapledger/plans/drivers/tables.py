@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.plans.drivers.steps import (
+    JOINED_COLUMNS,
     add_form,
     add_names,
     form_features,
@@ -13,9 +14,11 @@ from lapledger.plans.drivers.steps import (
     imputed_results,
     join_results,
     readable_results,
+    results_by_race,
+    with_gaps_filled,
 )
 from lapledger.session import run_together
-from lapledger.sources.folders import output_folder
+from lapledger.sources.folders import output_folder, scratch_folder
 from lapledger.sources.raw import RawTables
 from lapledger.sources.stages import Stages
 from lapledger.sources.tables import replace_table
@@ -61,16 +64,28 @@ def current_form_features(raw: RawTables, out_dir: str | None) -> DataFrame:
 def driver_tables_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build all four driver tables, skipping finished ones, and report their control totals by year.
 
-    Each stage reads the stored table before it, so the large joins run once.
+    All work by race is done in the first stage's shuffle and kept in a scratch table for the others.
+    A run that finds that stage finished goes on from the stored tables, so the large joins run once.
     """
     raw = RawTables(spark, data_dir)
     out_dir = output_folder(spark, out_dir)
     named_stages, stages = Stages(raw, READABLE_INPUTS, out_dir), Stages(raw, FEATURE_INPUTS, out_dir)
-    joined = stages.table(JOINED_TABLE, lambda: join_results(raw))
-    imputed = stages.table(IMPUTED_TABLE, lambda: impute(joined, raw))
+    filled = None
+
+    def join() -> DataFrame:
+        nonlocal filled
+        by_race = replace_table(results_by_race(raw), scratch_folder(spark), "results_by_race")
+        filled = with_gaps_filled(by_race)
+        return by_race.select(*JOINED_COLUMNS)
+
+    def fill() -> DataFrame:
+        return impute(joined, raw) if filled is None else filled.select(*JOINED_COLUMNS)
+
+    joined = stages.table(JOINED_TABLE, join)
+    imputed = stages.table(IMPUTED_TABLE, fill)
     readable, features = run_together(
         spark,
-        lambda: named_stages.table(READABLE_TABLE, lambda: add_names(imputed, raw)),
+        lambda: named_stages.table(READABLE_TABLE, lambda: add_names(imputed if filled is None else filled, raw)),
         lambda: stages.table(FEATURE_TABLE, lambda: add_form(imputed, raw.result_skew("driver_id"))),
     )
 
