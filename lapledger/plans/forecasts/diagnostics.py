@@ -10,6 +10,7 @@ from lapledger.learning.explanation import feature_ranking
 from lapledger.learning.forest import ForestSettings
 from lapledger.learning.residuals import residual_trend
 from lapledger.plans.forecasts.forests import FORESTS, POINTS_FOREST, ForestData
+from lapledger.plans.second_place.inputs import FEATURES
 from lapledger.plans.second_place.models import likeliest_model
 from lapledger.session import run_together
 from lapledger.sources.raw import RawTables
@@ -39,9 +40,10 @@ def driver_model_feature_comparison(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: ForestSettings = POINTS_FOREST
 ) -> DataFrame:
     """Set each feature's coefficient in the second-place model beside its importance in the points forest."""
-    raw = RawTables(spark, data_dir)
+    data = ForestData(RawTables(spark, data_dir), out_dir, forecasts=False, extra=FEATURES)
+    results = data.training_years(POINTS_FOREST)
     coefficients, importances = run_together(
-        spark, lambda: likeliest_model(raw).coefficients, lambda: ForestData(raw, out_dir).grow(settings).importances()
+        spark, lambda: likeliest_model(results).coefficients, lambda: data.grow(settings).importances()
     )
     known = {name: own for name, own in _COUNTERPARTS.items() if own in importances} | {own: own for own in importances}
     pairs = {name: known.get(name) for name in coefficients}
