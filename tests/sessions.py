@@ -2,9 +2,13 @@
 
 import contextlib
 import io
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
+# All threads share one standard output, so only one at a time may redirect it.
+_STDOUT_LOCK = threading.Lock()
+
 
 def with_settings(spark: SparkSession, settings: dict[str, object]) -> SparkSession:
     session = spark.newSession()
@@ -21,6 +25,6 @@ def as_on_a_cluster(spark: SparkSession, settings: dict[str, object] | None = No
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     """The physical plan; after ``rows.collect()``, as adaptive execution finally ran it."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
+    with _STDOUT_LOCK, contextlib.redirect_stdout(io.StringIO()) as printed:
         rows.explain(mode)
     return printed.getvalue().split("== Initial Plan ==")[0]
